@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_EPOCH_NTZ = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
+def _epoch_ntz() -> Column:
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def _col(c) -> Column:
@@ -36,7 +38,7 @@ def parse_date(c, fmt: str) -> Column:
 
 def epoch_to_utc_ntz(c) -> Column:
     """Unix seconds to the UTC wall time as ``timestamp_ntz``, whatever the session zone."""
-    return F.timestamp_add("SECOND", _col(c), _EPOCH_NTZ)
+    return F.timestamp_add("SECOND", _col(c), _epoch_ntz())
 
 
 def utc_date(c) -> Column:
@@ -44,6 +46,11 @@ def utc_date(c) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(_col(c)) / F.lit(86400)).cast("int"))
 
 
+def unix_micros_ntz(c) -> Column:
+    """Microseconds since 1970-01-01 00:00 of a ``timestamp_ntz`` wall time."""
+    return F.timestamp_diff("MICROSECOND", _epoch_ntz(), _col(c))
+
+
 def seconds_between(start, end) -> Column:
     """Seconds from ``start`` to ``end`` with microsecond precision, as a double."""
     return F.timestamp_diff("MICROSECOND", _col(start), _col(end)) / F.lit(1_000_000.0)

@@ -21,11 +21,14 @@ def fit_forest(
     seed: int = 42,
     max_depth: int = 20,
     max_bins: int = 32,
+    bootstrap: bool = True,
 ):
     """Random forest with sqrt-feature subsets per split, as in common defaults.
 
     Depth is bounded explicitly (MLlib's default of 5 underfits images); tree
-    training is distributed by MLlib over the training partitions.
+    training is distributed by MLlib over the training partitions.  With
+    ``bootstrap=False`` every tree sees all training rows and the trees differ
+    only by their random feature subsets, which helps on small training sets.
     """
     rf = RandomForestClassifier(
         labelCol=label,
@@ -36,7 +39,7 @@ def fit_forest(
         maxBins=max_bins,
         featureSubsetStrategy="sqrt",
         subsamplingRate=1.0,
-        bootstrap=True,
+        bootstrap=bootstrap,
         minInstancesPerNode=1,
     )
     return rf.fit(train.withColumn(label, F.col(label).cast("double")))

@@ -169,3 +169,106 @@ def bill_size_bands(spark: SparkSession, base_dir: str) -> DataFrame:
                         for i, (name, _, _) in enumerate(BANDS)])
     return wide.select(F.inline(entries))
 
+
+
+# ------------------------------------------------------------ reference SQL
+# DuckDB statements of the same results over a view named ``bills``; tests
+# compare each job with them.
+
+DAY_TIME_PIVOT_SQL = """
+WITH d AS (SELECT DISTINCT day FROM bills), t AS (SELECT DISTINCT time FROM bills),
+g AS (SELECT day, time, sum(total_bill) AS total, count(*) AS parties FROM bills GROUP BY day, time)
+SELECT d.day, t.time, g.total, coalesce(g.parties, 0)::BIGINT AS parties
+FROM d CROSS JOIN t LEFT JOIN g ON g.day = d.day AND g.time = t.time
+"""
+
+TIP_PER_GUEST_SQL = """
+SELECT day, time, sum(tip) AS tips, sum(size)::BIGINT AS guests,
+       sum(tip) / nullif(sum(size), 0) AS tip_per_guest
+FROM bills WHERE tip IS NOT NULL GROUP BY day, time
+"""
+
+BEST_DAY_BY_TIPS_SQL = """
+(SELECT 'day' AS grain, day, NULL::VARCHAR AS time, sum(tip) AS tips
+ FROM bills WHERE tip IS NOT NULL GROUP BY day ORDER BY tips DESC, day LIMIT 1)
+UNION ALL
+(SELECT 'day_time' AS grain, day, time, sum(tip) AS tips
+ FROM bills WHERE tip IS NOT NULL GROUP BY day, time ORDER BY tips DESC, day, time LIMIT 1)
+"""
+
+TIP_RATE_BY_GROUP_SQL = """
+SELECT sex, smoker, count(*) AS parties,
+       avg(CASE WHEN tip IS NOT NULL AND total_bill <> 0 THEN tip * 100.0 / total_bill END) AS mean_tip_pct
+FROM bills GROUP BY sex, smoker
+"""
+
+BILL_DUMMIES_SQL = """
+SELECT total_bill, tip, size,
+       coalesce(sex = 'Male', false)::INT AS sex_Male, coalesce(smoker = 'Yes', false)::INT AS smoker_Yes,
+       coalesce(day = 'Sat', false)::INT AS day_Sat, coalesce(day = 'Sun', false)::INT AS day_Sun,
+       coalesce(day = 'Thur', false)::INT AS day_Thur, coalesce(time = 'Lunch', false)::INT AS time_Lunch
+FROM bills
+"""
+
+BILL_HISTOGRAM_SQL = """
+WITH s AS (SELECT min(total_bill) AS a, max(total_bill) AS b FROM bills),
+e AS (SELECT CASE WHEN a = b THEN a - 0.5 ELSE a END AS lo, CASE WHEN a = b THEN b + 0.5 ELSE b END AS hi FROM s),
+edges AS (SELECT i, CASE WHEN i = 10 THEN hi ELSE i * ((hi - lo) / 10.0) + lo END AS edge
+          FROM e, range(0, 11) r(i)),
+binned AS (SELECT (SELECT count(*) FROM edges WHERE i BETWEEN 1 AND 9 AND x.total_bill >= edge) AS bin
+           FROM bills x WHERE total_bill IS NOT NULL)
+SELECT l.i::INT AS bin, l.edge AS lo, h.edge AS hi, (SELECT count(*) FROM binned WHERE binned.bin = l.i) AS parties
+FROM edges l JOIN edges h ON h.i = l.i + 1
+"""
+
+TIP_MEAN_INTERVAL_SQL = """
+SELECT day, count(*) AS n, avg(tip) AS mean, stddev_samp(tip) AS std,
+       avg(tip) - 1.96 * stddev_samp(tip) / sqrt(count(*)) AS ci_low,
+       avg(tip) + 1.96 * stddev_samp(tip) / sqrt(count(*)) AS ci_high
+FROM bills WHERE tip IS NOT NULL GROUP BY day
+"""
+
+DESCRIBE_BILLS_SQL = """
+SELECT 'total_bill' AS "column", count(total_bill) AS count, avg(total_bill) AS mean, stddev_samp(total_bill) AS std,
+       min(total_bill) AS min, quantile_cont(total_bill, 0.25) AS q25, quantile_cont(total_bill, 0.5) AS q50,
+       quantile_cont(total_bill, 0.75) AS q75, max(total_bill) AS max FROM bills
+UNION ALL
+SELECT 'tip', count(tip), avg(tip), stddev_samp(tip), min(tip), quantile_cont(tip, 0.25), quantile_cont(tip, 0.5),
+       quantile_cont(tip, 0.75), max(tip) FROM bills
+UNION ALL
+SELECT 'size', count(size), avg(size), stddev_samp(size), min(size)::DOUBLE, quantile_cont(size::DOUBLE, 0.25),
+       quantile_cont(size::DOUBLE, 0.5), quantile_cont(size::DOUBLE, 0.75), max(size)::DOUBLE FROM bills
+"""
+
+DESCRIBE_BILLS_BY_DAY_SQL = """
+SELECT day, count(total_bill) AS count, avg(total_bill) AS mean, stddev_samp(total_bill) AS std, min(total_bill) AS min,
+       quantile_cont(total_bill, 0.25) AS q25, quantile_cont(total_bill, 0.5) AS q50,
+       quantile_cont(total_bill, 0.75) AS q75, max(total_bill) AS max
+FROM bills GROUP BY day
+"""
+
+BILL_MEDIAN_BY_DAY_SQL = """
+SELECT day, count(*) AS n, quantile_cont(total_bill, 0.5) AS median FROM bills GROUP BY day
+"""
+
+BILL_CORRELATION_SQL = """
+WITH v AS (SELECT total_bill AS a, tip AS b, size::DOUBLE AS c FROM bills),
+p AS (
+  SELECT 'total_bill' AS var_a, 'tip' AS var_b, corr(a, b) AS r FROM v WHERE a IS NOT NULL AND b IS NOT NULL
+  UNION ALL SELECT 'total_bill', 'size', corr(a, c) FROM v WHERE a IS NOT NULL AND c IS NOT NULL
+  UNION ALL SELECT 'tip', 'size', corr(b, c) FROM v WHERE b IS NOT NULL AND c IS NOT NULL),
+d AS (
+  SELECT 'total_bill' AS var_a, CASE WHEN stddev_samp(a) > 0 THEN 1.0 END AS r FROM v
+  UNION ALL SELECT 'tip', CASE WHEN stddev_samp(b) > 0 THEN 1.0 END FROM v
+  UNION ALL SELECT 'size', CASE WHEN stddev_samp(c) > 0 THEN 1.0 END FROM v)
+SELECT var_a, var_b, r AS corr FROM p
+UNION ALL SELECT var_b, var_a, r FROM p
+UNION ALL SELECT var_a, var_a, r::DOUBLE FROM d
+"""
+
+BILL_SIZE_BANDS_SQL = """
+SELECT 'under_10' AS band, count_if(total_bill < 10)::BIGINT AS parties FROM bills
+UNION ALL SELECT '10_to_20', count_if(total_bill >= 10 AND total_bill < 20) FROM bills
+UNION ALL SELECT '20_to_30', count_if(total_bill >= 20 AND total_bill < 30) FROM bills
+UNION ALL SELECT '30_plus', count_if(total_bill >= 30) FROM bills
+"""

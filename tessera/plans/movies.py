@@ -139,3 +139,27 @@ def catalogue_csv_export(spark: SparkSession, base_dir: str) -> DataFrame:
     out = run_dir(spark, "catalogue_csv")
     write_csv(clean_catalogue(spark, base_dir), out)
     return read_csv(spark, out, schema=CATALOGUE_SCHEMA)
+
+
+# ------------------------------------------------------------ reference SQL
+# DuckDB statements of the same results over a view named ``movies``.
+
+_STRIP = "regexp_replace({0}, '^\\s+|\\s+$', '', 'g')"
+
+RELEASE_YEAR_COUNTS_SQL = """
+WITH t AS (SELECT """ + _STRIP.format("title") + """ AS t FROM movies)
+SELECT CASE WHEN regexp_matches(t, '\\((\\d{4})\\)\\z') THEN regexp_extract(t, '\\((\\d{4})\\)\\z', 1) ELSE '2050' END
+       AS year, count(*) AS titles
+FROM t GROUP BY 1
+"""
+
+GENRE_VOCABULARY_SQL = """
+WITH tags AS (SELECT DISTINCT movie_id, """ + _STRIP.format("g") + """ AS genre
+              FROM (SELECT movie_id, unnest(string_split(genres, '|')) AS g FROM movies))
+SELECT genre, count(*) AS titles FROM tags WHERE genre <> '' GROUP BY genre
+"""
+
+SEEDED_SAMPLE_SQL = """
+SELECT movie_id, title, genres FROM movies
+ORDER BY ('0x' || substr(md5('7:' || movie_id::VARCHAR), 1, 8))::UBIGINT, movie_id LIMIT 100
+"""

@@ -223,3 +223,44 @@ def approx_rating_quantiles(spark: SparkSession, base_dir: str, accuracy: int =
     q = v.agg(F.percentile_approx("rating", F.array(*[F.lit(p) for p in probs]), accuracy).alias("v"))
     return q.select(F.inline(F.arrays_zip(F.array(*[F.lit(p) for p in probs]).alias("q"), F.col("v").alias("value"))))
 
+
+
+# ------------------------------------------------------------ reference SQL
+# DuckDB statements of the same results over views named after the tables.
+
+_VALID = "rating IS NOT NULL AND rating BETWEEN 0.5 AND 5.0 AND rating * 2 = floor(rating * 2)"
+
+RATING_VALUE_COUNTS_SQL = """
+SELECT rating, count(*) AS ratings, (row_number() OVER (ORDER BY count(*) DESC, rating))::INT AS rank
+FROM ratings WHERE rating IS NOT NULL GROUP BY rating
+"""
+
+POPULAR_MOVIES_SQL = """
+WITH v AS (SELECT DISTINCT * FROM ratings WHERE """ + _VALID + """),
+c AS (SELECT movie_id, count(*) AS ratings FROM v GROUP BY movie_id),
+t AS (SELECT movie_id, ratings, row_number() OVER (ORDER BY ratings DESC, movie_id) AS rank FROM c)
+SELECT t.rank::INT AS rank, t.movie_id, regexp_replace(m.title, '^\\s+|\\s+$', '', 'g') AS title, t.ratings
+FROM t LEFT JOIN movies m USING (movie_id) WHERE t.rank <= 10
+"""
+
+ACTIVITY_PROFILE_SQL = """
+WITH v AS (SELECT DISTINCT * FROM ratings WHERE """ + _VALID + """),
+a AS (SELECT 'user' AS entity, count(*) AS n FROM v GROUP BY user_id
+      UNION ALL SELECT 'movie', count(*) FROM v GROUP BY movie_id)
+SELECT entity, count(*) AS entities, avg(n) AS mean, stddev_samp(n) AS std, min(n)::BIGINT AS min,
+       quantile_cont(n::DOUBLE, 0.25) AS q25, quantile_cont(n::DOUBLE, 0.5) AS q50,
+       quantile_cont(n::DOUBLE, 0.75) AS q75, max(n)::BIGINT AS max
+FROM a GROUP BY entity
+"""
+
+RATER_DRILLDOWN_SQL = """
+WITH v AS (SELECT DISTINCT * FROM ratings WHERE """ + _VALID + """),
+tm AS (SELECT movie_id FROM v GROUP BY movie_id ORDER BY count(*) DESC, movie_id LIMIT 1),
+tu AS (SELECT user_id FROM v WHERE movie_id = (SELECT movie_id FROM tm) ORDER BY rating, rated_epoch, user_id LIMIT 1),
+vals AS (SELECT i / 2.0 AS rating FROM range(1, 11) r(i))
+SELECT vals.rating::DOUBLE AS rating,
+       (SELECT count(*) FROM v WHERE v.rating = vals.rating AND v.user_id = (SELECT user_id FROM tu)) AS user_ratings,
+       (SELECT count(*) FROM v WHERE v.rating = vals.rating) AS all_ratings,
+       (SELECT movie_id FROM tm) AS movie_id, (SELECT user_id FROM tu) AS user_id
+FROM vals
+"""

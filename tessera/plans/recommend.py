@@ -126,3 +126,45 @@ def explain_prediction(spark: SparkSession, base_dir: str) -> DataFrame:
     tags = movie_tags(spark, base_dir)
     profile = rec.tag_profile(train, tags)
     return rec.explain_predictions(test, tags, profile, rec.global_mean(train))
+
+
+# ------------------------------------------------------------ reference SQL
+# DuckDB statements of the same results over views named after the tables.
+
+_SPLIT_CTE = """
+v AS (SELECT user_id, movie_id, rating FROM (SELECT DISTINCT * FROM ratings)
+      WHERE rating IS NOT NULL AND rating BETWEEN 0.5 AND 5.0 AND rating * 2 = floor(rating * 2)
+      UNION ALL
+      SELECT user_id, movie_id, rating FROM (SELECT DISTINCT * FROM manual_ratings)
+      WHERE rating IS NOT NULL AND rating BETWEEN 0.5 AND 5.0 AND rating * 2 = floor(rating * 2)),
+sp AS (SELECT *, CASE WHEN ('0x' || substr(md5('33:' || user_id::VARCHAR || ':' || movie_id::VARCHAR), 1, 8))::UBIGINT
+                           < 429496730 THEN 'test' ELSE 'train' END AS split FROM v),
+tr AS (SELECT * FROM sp WHERE split = 'train'),
+te AS (SELECT * FROM sp WHERE split = 'test')
+"""
+
+RATING_SPLIT_SQL = "WITH " + _SPLIT_CTE + " SELECT user_id, movie_id, rating, split FROM sp"
+
+COLD_START_COUNTS_SQL = "WITH " + _SPLIT_CTE + """
+, u AS (SELECT DISTINCT user_id FROM tr), i AS (SELECT DISTINCT movie_id FROM tr)
+SELECT count(*) AS test_rows,
+       count_if(u.user_id IS NULL) AS unseen_user_rows,
+       count_if(i.movie_id IS NULL) AS unseen_item_rows,
+       count_if(u.user_id IS NULL AND i.movie_id IS NULL) AS unseen_both_rows
+FROM te LEFT JOIN u USING (user_id) LEFT JOIN i USING (movie_id)
+"""
+
+BASELINE_PREDICTIONS_SQL = "WITH " + _SPLIT_CTE + """
+, g AS (SELECT avg(rating) AS g FROM tr),
+um AS (SELECT user_id, avg(rating) AS m FROM tr GROUP BY user_id),
+im AS (SELECT movie_id, avg(rating) AS m FROM tr GROUP BY movie_id)
+SELECT te.user_id, te.movie_id, te.rating, g.g AS pred_global, coalesce(um.m, g.g) AS pred_user,
+       coalesce(im.m, g.g) AS pred_item, um.m IS NOT NULL AS user_seen, im.m IS NOT NULL AS item_seen
+FROM te CROSS JOIN g LEFT JOIN um USING (user_id) LEFT JOIN im USING (movie_id)
+"""
+
+RATING_DISPERSION_SQL = "WITH " + _SPLIT_CTE + """
+, pu AS (SELECT user_id, stddev_samp(rating) AS sd FROM tr GROUP BY user_id)
+SELECT (SELECT stddev_samp(rating) FROM tr) AS overall_std, avg(sd) AS mean_user_std,
+       count(*) AS users, count(sd) AS users_with_std FROM pu
+"""

@@ -242,3 +242,118 @@ def customer_name_variants(spark: SparkSession, base_dir: str) -> DataFrame:
         F.count_distinct("customer_name").alias("spellings"),
         F.count_distinct("order_id").alias("orders"),
     )
+
+
+# ------------------------------------------------------------ reference SQL
+# DuckDB statements of the same results over views named after the tables.
+
+_SALES_CTE = """
+o AS (SELECT order_id, try_strptime(order_date, '%d-%m-%Y')::DATE AS d, customer_name
+      FROM (SELECT DISTINCT * FROM shop_orders)),
+l AS (SELECT DISTINCT * FROM order_details),
+s AS (SELECT l.*, o.d, o.customer_name FROM l JOIN o USING (order_id) WHERE o.d IS NOT NULL)
+"""
+
+ORDER_VALUES_SQL = """
+WITH l AS (SELECT DISTINCT * FROM order_details)
+SELECT order_id, count(*) AS lines, coalesce(sum(amount), 0)::BIGINT AS amount, sum(quantity)::BIGINT AS quantity
+FROM l GROUP BY order_id
+"""
+
+CATEGORY_REVENUE_SQL = """
+WITH l AS (SELECT DISTINCT * FROM order_details)
+SELECT category, sub_category, coalesce(sum(amount), 0)::BIGINT AS amount, sum(quantity)::BIGINT AS quantity,
+       count(*) AS lines, count(DISTINCT order_id) AS orders,
+       round_even(coalesce(sum(amount), 0)::DOUBLE / count(DISTINCT order_id), 0)::BIGINT AS amount_per_order
+FROM l GROUP BY category, sub_category
+"""
+
+ORDER_VALUE_ZSCORES_SQL = """
+WITH l AS (SELECT DISTINCT * FROM order_details),
+v AS (SELECT order_id, coalesce(sum(amount), 0)::BIGINT AS amount FROM l GROUP BY order_id),
+m AS (SELECT avg(amount) AS mu, stddev_pop(amount) AS sd FROM v)
+SELECT order_id, amount, CASE WHEN sd = 0 THEN NULL ELSE (amount - mu) / sd END AS z FROM v, m
+"""
+
+MONTHLY_CATEGORY_MIX_SQL = """
+WITH """ + _SALES_CTE + """,
+m AS (SELECT date_trunc('month', d)::DATE AS month, category, quantity FROM s),
+cal AS (SELECT unnest(generate_series((SELECT min(month) FROM m), (SELECT max(month) FROM m), INTERVAL 1 MONTH))::DATE AS month),
+cats AS (SELECT DISTINCT category FROM m),
+q AS (SELECT month, category, sum(quantity) AS quantity FROM m GROUP BY month, category),
+cells AS (SELECT cal.month, cats.category, coalesce(q.quantity, 0) AS quantity
+          FROM cal CROSS JOIN cats LEFT JOIN q ON q.month = cal.month AND q.category = cats.category),
+t AS (SELECT month, sum(quantity) AS month_total FROM cells GROUP BY month)
+SELECT month, category, quantity::BIGINT AS quantity, month_total::BIGINT AS month_total,
+       CASE WHEN month_total = 0 THEN NULL
+            ELSE round_even((quantity::DOUBLE * 100.0 / month_total::DOUBLE) * 100.0, 0) / 100.0 END AS pct
+FROM cells JOIN t USING (month)
+"""
+
+MONTHLY_DISTINCT_CUSTOMERS_SQL = """
+WITH o AS (SELECT try_strptime(order_date, '%d-%m-%Y')::DATE AS d,
+                  nullif(lower(regexp_replace(customer_name, '^\\s+|\\s+$', '', 'g')), '') AS customer
+           FROM (SELECT DISTINCT * FROM shop_orders)),
+p AS (SELECT date_trunc('month', d)::DATE AS month, customer FROM o WHERE d IS NOT NULL),
+cal AS (SELECT unnest(generate_series((SELECT min(month) FROM p), (SELECT max(month) FROM p), INTERVAL 1 MONTH))::DATE AS month),
+c AS (SELECT month, count(DISTINCT customer) AS customers FROM p GROUP BY month)
+SELECT cal.month, coalesce(c.customers, 0)::BIGINT AS customers FROM cal LEFT JOIN c USING (month)
+"""
+
+MONTHLY_AMOUNT_MONTH_END_SQL = """
+WITH """ + _SALES_CTE + """,
+m AS (SELECT date_trunc('month', d)::DATE AS month, amount FROM s),
+cal AS (SELECT unnest(generate_series((SELECT min(month) FROM m), (SELECT max(month) FROM m), INTERVAL 1 MONTH))::DATE AS month),
+a AS (SELECT month, sum(amount) AS amount, count(*) AS lines FROM m GROUP BY month)
+SELECT last_day(cal.month) AS month_end, coalesce(a.amount, 0)::BIGINT AS amount, coalesce(a.lines, 0)::BIGINT AS lines
+FROM cal LEFT JOIN a USING (month)
+"""
+
+TOP_CUSTOMERS_2018_SQL = """
+WITH """ + _SALES_CTE + """,
+c AS (SELECT nullif(lower(regexp_replace(customer_name, '^\\s+|\\s+$', '', 'g')), '') AS customer, amount
+      FROM s WHERE d >= DATE '2018-01-01' AND d < DATE '2019-01-01'),
+t AS (SELECT customer, coalesce(sum(amount), 0)::BIGINT AS amount FROM c WHERE customer IS NOT NULL GROUP BY customer)
+SELECT rank::INT AS rank, customer, amount FROM (
+  SELECT row_number() OVER (ORDER BY amount DESC, customer) AS rank, customer, amount FROM t) WHERE rank <= 5
+"""
+
+CUSTOMER_YEAR_SETS_SQL = """
+WITH o AS (SELECT year(try_strptime(order_date, '%d-%m-%Y')) AS y,
+                  nullif(lower(regexp_replace(customer_name, '^\\s+|\\s+$', '', 'g')), '') AS customer
+           FROM shop_orders)
+SELECT customer, bool_or(y = 2018) AS in_2018, bool_or(y = 2019) AS in_2019
+FROM o WHERE customer IS NOT NULL AND y IN (2018, 2019) GROUP BY customer
+"""
+
+CUSTOMER_NAME_VARIANTS_SQL = """
+WITH o AS (SELECT customer_name, order_id,
+                  nullif(lower(regexp_replace(customer_name, '^\\s+|\\s+$', '', 'g')), '') AS customer
+           FROM (SELECT DISTINCT * FROM shop_orders))
+SELECT customer, count(DISTINCT customer_name) AS spellings, count(DISTINCT order_id) AS orders
+FROM o WHERE customer IS NOT NULL GROUP BY customer
+"""
+
+DISTINCT_COUNTS_SQL = """
+SELECT 'order_id' AS "column", (count(DISTINCT order_id) + max((order_id IS NULL)::INT))::BIGINT AS "distinct",
+       bool_or(order_id IS NULL) AS has_null FROM order_details
+UNION ALL SELECT 'amount', count(DISTINCT amount) + max((amount IS NULL)::INT), bool_or(amount IS NULL) FROM order_details
+UNION ALL SELECT 'profit', count(DISTINCT profit) + max((profit IS NULL)::INT), bool_or(profit IS NULL) FROM order_details
+UNION ALL SELECT 'quantity', count(DISTINCT quantity) + max((quantity IS NULL)::INT), bool_or(quantity IS NULL) FROM order_details
+UNION ALL SELECT 'category', count(DISTINCT category) + max((category IS NULL)::INT), bool_or(category IS NULL) FROM order_details
+UNION ALL SELECT 'sub_category', count(DISTINCT sub_category) + max((sub_category IS NULL)::INT), bool_or(sub_category IS NULL) FROM order_details
+"""
+
+DESCRIBE_ORDERS_TEXT_SQL = """
+WITH u AS (
+  SELECT 0 AS pos, 'order_id' AS "column", order_id AS value FROM shop_orders
+  UNION ALL SELECT 1, 'order_date', order_date FROM shop_orders
+  UNION ALL SELECT 2, 'customer_name', customer_name FROM shop_orders
+  UNION ALL SELECT 3, 'state', state FROM shop_orders
+  UNION ALL SELECT 4, 'city', city FROM shop_orders),
+c AS (SELECT pos, "column", value, count(*) AS n FROM u WHERE value IS NOT NULL GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY "column" ORDER BY n DESC, value) AS k FROM c)
+SELECT "column", sum(n)::BIGINT AS count, count(*) AS "unique", max(CASE WHEN k = 1 THEN value END) AS top,
+       max(CASE WHEN k = 1 THEN n END)::BIGINT AS freq
+FROM r GROUP BY "column"
+"""

@@ -26,13 +26,13 @@ def shared_dir(spark: SparkSession) -> str:
     Jobs write their tables and streaming checkpoints below it, so every
     executor sees them and a lost executor never takes output with it.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
-        path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
-        )
+        # Unset: fall back to the session's warehouse, which a cluster keeps on
+        # shared storage, and register it so checkpoint() works too.
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        path = f"{warehouse}/_checkpoints"
+        spark.sparkContext.setCheckpointDir(path)
     return path.rstrip("/")
 
 

@@ -1,0 +1,86 @@
+"""Exactly-once incremental aggregates for Structured Streaming ``foreachBatch``.
+
+Each micro-batch writes its output under folders named by the batch id, and
+reads only state from earlier batch ids.  When a batch is replayed after a
+failure or restart, it overwrites its own folders with the same content, so
+the sink is idempotent and the query's checkpoint gives exactly-once results.
+
+State is a set of distinct rows (``seen``), kept as one Parquet folder per
+batch on shared storage.  A batch keeps only rows not seen before, finds the
+groups they touch, recomputes those groups from all seen rows and writes a new
+version of the result table in which only those groups changed (an upsert).
+"""
+
+from __future__ import annotations
+
+import re
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+
+from tessera.sources.versioned import _fs
+
+_BATCH = re.compile(r"^b-(\d{9})$")
+
+
+def _batches(spark: SparkSession, root: str) -> list[tuple[int, str]]:
+    fs, jroot = _fs(spark, root)
+    if not fs.exists(jroot):
+        return []
+    out = []
+    jvm = spark.sparkContext._jvm
+    for status in fs.listStatus(jroot):
+        m = _BATCH.match(status.getPath().getName())
+        if m and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            out.append((int(m.group(1)), f"{root.rstrip('/')}/{status.getPath().getName()}"))
+    return sorted(out)
+
+
+def _read(spark, paths: list[str], schema: T.StructType) -> DataFrame:
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*paths)
+
+
+def batch_path(root: str, batch_id: int) -> str:
+    return f"{root.rstrip('/')}/b-{batch_id:09d}"
+
+
+def latest_result(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
+    """The newest committed result version (empty before the first batch)."""
+    versions = _batches(spark, f"{root}/result")
+    return _read(spark, [versions[-1][1]] if versions else [], schema)
+
+
+def upsert_batch(
+    batch: DataFrame,
+    batch_id: int,
+    root: str,
+    group_cols: list[str],
+    aggregate: Callable[[DataFrame], DataFrame],
+    result_schema: T.StructType,
+) -> None:
+    """Apply one micro-batch of rows to the distinct-row state and the result table."""
+    spark = batch.sparkSession
+    rows = batch.distinct()
+    seen_schema = rows.schema
+    earlier = [p for b, p in _batches(spark, f"{root}/seen") if b < batch_id]
+    prior = _read(spark, earlier, seen_schema)
+    if earlier:
+        # Null-safe match: a repeated row with a null field is still a repeat.
+        same = [rows[c].eqNullSafe(prior[c]) for c in rows.columns]
+        fresh = rows.join(prior, same, "left_anti")
+    else:
+        fresh = rows
+    fresh.write.mode("overwrite").parquet(batch_path(f"{root}/seen", batch_id))
+    fresh = spark.read.schema(seen_schema).parquet(batch_path(f"{root}/seen", batch_id))
+
+    groups = fresh.select(*group_cols).distinct()
+    history = _read(spark, earlier + [batch_path(f"{root}/seen", batch_id)], seen_schema)
+    recomputed = aggregate(history.join(groups, group_cols, "left_semi"))
+    previous = [p for b, p in _batches(spark, f"{root}/result") if b < batch_id]
+    current = _read(spark, previous[-1:], result_schema)
+    kept = current.join(groups, group_cols, "left_anti")
+    merged = kept.unionByName(recomputed.select(*result_schema.fieldNames()))
+    merged.write.mode("overwrite").parquet(batch_path(f"{root}/result", batch_id))
