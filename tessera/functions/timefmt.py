@@ -14,6 +14,15 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# ISO-shaped formats are checked with a strict pattern and then cast, which is
+# several times faster than a pattern-driven parse and gives the same values.
+_ISO_SHAPES = {
+    "yyyy-MM-dd HH:mm:ss.SSSSSS": r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\.\d{6}$",
+    "yyyy-MM-dd HH:mm:ss": r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$",
+    "yyyy-MM-dd": r"^\d{4}-\d{2}-\d{2}$",
+}
+
+
 def parse_ntz(c, fmt: str) -> Column:
     """Text to ``timestamp_ntz`` read as written; null when it does not parse.
 
@@ -21,6 +30,8 @@ def parse_ntz(c, fmt: str) -> Column:
     rows that the tolerant ``try_to_timestamp`` accepts.
     """
     x = _col(c)
+    if fmt in _ISO_SHAPES:
+        return F.when(x.rlike(_ISO_SHAPES[fmt]), x.try_cast("timestamp_ntz"))
     return F.when(
         F.try_to_timestamp(x, F.lit(fmt)).isNotNull(), F.to_timestamp_ntz(x, F.lit(fmt))
     )
@@ -33,7 +44,10 @@ def parse_ntz_any(c, formats: list[str]) -> Column:
 
 def parse_date(c, fmt: str) -> Column:
     """Text to ``date``; null when it does not parse."""
-    return F.try_to_date(_col(c), fmt)
+    x = _col(c)
+    if fmt == "yyyy-MM-dd":
+        return F.when(x.rlike(_ISO_SHAPES[fmt]), x.try_cast("date"))
+    return F.try_to_date(x, fmt)
 
 
 def epoch_to_utc_ntz(c) -> Column:

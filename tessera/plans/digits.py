@@ -36,6 +36,11 @@ def _input_key(spark: SparkSession, base_dir: str) -> str:
     return f"{os.path.abspath(path)}|{stamp}|{spark.sparkContext.applicationId}"
 
 
+def clear_prediction_cache() -> None:
+    """Forget predictions written in this process, so the next call fits again."""
+    _WRITTEN.clear()
+
+
 def split_images(spark: SparkSession, base_dir: str) -> DataFrame:
     """Images with ``split``: 'train' / 'test' for labelled rows, 'score' for unlabelled ones."""
     img = read_table(spark, base_dir, "digit_images")

@@ -60,35 +60,55 @@ def _value_text() -> Column:
     return F.coalesce(F.col("string_value"), F.col("int_value").cast("string"))
 
 
+def _smallest_per_key(ordered: Column) -> Column:
+    """Map of each key to its smallest non-null value (null when it has none).
+
+    ``ordered`` is a sorted array of (key, missing, value) structs, so each
+    key's best entry comes first; one linear pass keeps entries whose key
+    differs from the previous one.  ``ordered`` must be a column reference:
+    the lambda reads it by position.
+    """
+    first = F.filter(ordered, lambda e, i: (i == 0) | (F.element_at(ordered, i)["key"] != e["key"]))
+    return F.map_from_arrays(first["key"], first["value"])
+
+
 def web_events_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fold parameters into one row per event and write it partitioned by event date.
 
     Rows whose times or date do not parse go to a quarantine.  Per event, each
     distinct key keeps its smallest non-null value as text; the attributes keep
-    their smallest value.  Folding is two grouped aggregates (event x key, then
-    event), so an event's parameters never need to sit in one place unaggregated.
+    their smallest value.  Folding is one hash aggregate per event followed by
+    a projection that picks each key's value, so it costs a single exchange.
     """
     out = run_dir(spark, "web_events")
-    parsed = params(spark, base_dir).select(
+    parsed = raw_params(spark, base_dir).select(
         "*",
         parse_ntz("event_timestamp_kst", TS_FORMAT).alias("event_ts"),
         parse_ntz("user_first_touch_timestamp_kst", TS_FORMAT).alias("first_touch_ts"),
         parse_date("event_date_kst", DATE_FORMAT).alias("event_date"),
     )
     ok = F.col("event_ts").isNotNull() & F.col("first_touch_ts").isNotNull() & F.col("event_date").isNotNull()
-    write_parquet(parsed.where(~ok).withColumn("reason", F.lit("time_unparsable")), f"{out}/quarantine")
-    keys = ["user_pseudo_id", "event_ts", "event_name"]
-    per_key = parsed.where(ok).groupBy(*keys, "key").agg(
-        F.min(_value_text()).alias("value"),
+    write_parquet(parsed.where(~ok).dropDuplicates().withColumn("reason", F.lit("time_unparsable")),
+                  f"{out}/quarantine")
+    # One hash aggregate per event, keyed by the raw event text (cheaper to hash
+    # than parsed values and equivalent to them).  The (key, value) pairs of an
+    # event (a few dozen at most) are gathered as a list and reduced to each
+    # key's smallest value; exact repeated rows thus fold away with no separate
+    # de-duplication pass and no sort-based string aggregate.
+    gathered = parsed.where(ok).groupBy(*EVENT_KEY).agg(
+        F.min("event_ts").alias("event_ts"),
         F.min("event_date").alias("event_date"),
         F.min("first_touch_ts").alias("first_touch_ts"),
+        F.collect_list(
+            F.struct(F.col("key"), _value_text().isNull().alias("missing"), _value_text().alias("value"))
+        ).alias("pairs"),
         *[F.min(a).alias(a) for a in ATTRIBUTES],
     )
-    folded = per_key.groupBy(*keys).agg(
-        F.min("event_date").alias("event_date"),
-        F.min("first_touch_ts").alias("first_touch_ts"),
-        F.map_from_entries(F.collect_list(F.struct("key", "value"))).alias("params"),
-        *[F.min(a).alias(a) for a in ATTRIBUTES],
+    # The sorted pairs are projected once, then read by position in the lambda.
+    folded = gathered.withColumn("pairs", F.array_sort("pairs")).select(
+        "user_pseudo_id", "event_ts", "event_name", "event_date", "first_touch_ts",
+        _smallest_per_key(F.col("pairs")).alias("params"),
+        *ATTRIBUTES,
     )
     write_parquet(folded, f"{out}/events", partition_by=["event_date"])
     return spark.read.parquet(f"{out}/events").select(
