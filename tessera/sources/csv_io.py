@@ -26,10 +26,23 @@ def write_csv(df: DataFrame, path: str) -> None:
 
 
 def read_csv(
-    spark: SparkSession, path: str, schema: T.StructType | None = None, infer: bool = False
+    spark: SparkSession,
+    path: str,
+    schema: T.StructType | None = None,
+    infer: bool = False,
+    date_format: str | None = None,
+    timestamp_format: str | None = None,
 ) -> DataFrame:
-    """Read headed CSV; pass ``schema`` in production, ``infer`` only for exploration."""
+    """Read headed CSV; pass ``schema`` in production, ``infer`` only for exploration.
+
+    ``date_format`` and ``timestamp_format`` give the text layout of the
+    schema's date and zone-free timestamp columns (for example ``dd-MM-yyyy``).
+    """
     reader = spark.read.options(**_CSV_OPTIONS)
+    if date_format:
+        reader = reader.option("dateFormat", date_format)
+    if timestamp_format:
+        reader = reader.option("timestampNTZFormat", timestamp_format)
     if schema is not None:
         reader = reader.schema(schema).option("enforceSchema", "false")
     elif infer:

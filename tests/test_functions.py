@@ -112,3 +112,24 @@ def test_seeded_u32_known_value(spark):
     assert got == [2039068170]
     assert all(0 <= v < 2 ** 32 for v in one(spark, [(i,) for i in range(50)], "k long", seeded_u32(7, "k")))
     assert not math.isnan(got[0])
+
+
+def test_csv_round_trip_with_dates_and_awkward_text(spark, scratch_dir):
+    from datetime import date
+
+    from pyspark.sql import types as T
+
+    from tessera.sources.csv_io import read_csv, write_csv
+
+    schema = T.StructType([T.StructField("id", T.LongType()), T.StructField("text", T.StringType()),
+                           T.StructField("day", T.DateType())])
+    # Made-up rows with commas, quotes, line breaks and non-ASCII text.
+    rows = [(1, 'a, "quoted"\nline', date(2018, 4, 7)), (2, "빈 값", None), (3, None, date(2019, 3, 1))]
+    write_csv(spark.createDataFrame(rows, schema), f"{scratch_dir}/out")
+    back = sorted(tuple(r) for r in read_csv(spark, f"{scratch_dir}/out", schema).collect())
+    assert back == rows
+    plain = f"{scratch_dir}/dates.csv"
+    with open(plain, "w", encoding="utf-8") as fh:
+        fh.write("id,text,day\n1,x,07-04-2018\n")
+    got = read_csv(spark, plain, schema, date_format="dd-MM-yyyy").first()
+    assert got.day == date(2018, 4, 7)
