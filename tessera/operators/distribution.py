@@ -51,7 +51,9 @@ def histogram(df: DataFrame, column: str, bins: int = 10, count_name: str = "cou
     ``bins``-row list of bins, so the result is exact at any scale.
     """
     vals = df.where(F.col(column).isNotNull()).select(F.col(column).cast("double").alias("x"))
-    lo, hi = _edges(vals.select(F.min("x")).scalar(), vals.select(F.max("x")).scalar())
+    # One struct-valued scalar subquery: both bounds come from a single scan.
+    b = vals.select(F.struct(F.min("x").alias("lo"), F.max("x").alias("hi"))).scalar()
+    lo, hi = _edges(b["lo"], b["hi"])
     counted = vals.select(bin_index(F.col("x"), lo, hi, bins).alias("bin")).groupBy("bin").agg(
         F.count(F.lit(1)).alias(count_name)
     )
@@ -72,8 +74,10 @@ def grid_counts(df: DataFrame, x: str, y: str, bins: int = 10, count_name: str =
     vals = df.where(F.col(x).isNotNull() & F.col(y).isNotNull()).select(
         F.col(x).cast("double").alias("x"), F.col(y).cast("double").alias("y")
     )
-    xlo, xhi = _edges(vals.select(F.min("x")).scalar(), vals.select(F.max("x")).scalar())
-    ylo, yhi = _edges(vals.select(F.min("y")).scalar(), vals.select(F.max("y")).scalar())
+    b = vals.select(F.struct(F.min("x").alias("xlo"), F.max("x").alias("xhi"),
+                             F.min("y").alias("ylo"), F.max("y").alias("yhi"))).scalar()
+    xlo, xhi = _edges(b["xlo"], b["xhi"])
+    ylo, yhi = _edges(b["ylo"], b["yhi"])
     return vals.select(
         bin_index(F.col("x"), xlo, xhi, bins).alias(f"{x}_bin"),
         bin_index(F.col("y"), ylo, yhi, bins).alias(f"{y}_bin"),
@@ -89,14 +93,14 @@ def gaussian_kde(df: DataFrame, column: str, points: int = 200) -> DataFrame:
     value and grid point, and summed per point with partial aggregation.
     """
     vals = df.where(F.col(column).isNotNull()).select(F.col(column).cast("double").alias("v"))
-    stats = vals.agg(
+    st = vals.select(F.struct(
         F.count(F.lit(1)).alias("n"), F.stddev_samp("v").alias("s"),
         F.min("v").alias("lo"), F.max("v").alias("hi"),
-    )
-    n = stats.select("n").scalar()
-    h = stats.select(F.col("s") * F.pow(F.col("n").cast("double"), F.lit(-0.2))).scalar()
-    start = stats.select("lo").scalar() - 3 * h
-    stop = stats.select("hi").scalar() + 3 * h
+    )).scalar()
+    n = st["n"]
+    h = st["s"] * F.pow(n.cast("double"), F.lit(-0.2))
+    start = st["lo"] - 3 * h
+    stop = st["hi"] + 3 * h
     step = (stop - start) / F.lit(float(points - 1))
     point = F.col("point")
     x = F.when(point == points - 1, stop).otherwise(point.cast("double") * step + start)
@@ -114,30 +118,31 @@ def gaussian_kde(df: DataFrame, column: str, points: int = 200) -> DataFrame:
 
 
 # -------------------------------------------------------------- box summary
-def box_summary(df: DataFrame, column: str, group_cols: list[str] | None = None) -> DataFrame:
+def box_summary(
+    df: DataFrame, column: str, group_cols: list[str] | None = None, approx_accuracy: int | None = None
+) -> DataFrame:
     """n, quartiles, whiskers (furthest values within 1.5 IQR) and outlier count.
 
-    Per group the quartiles come from an exact ``percentile`` aggregate; the
-    values are then matched with their group's fences in a second aggregate.
+    Quartiles come from an exact ``percentile`` aggregate per group (it keeps a
+    count per distinct value of the group); pass ``approx_accuracy`` to use the
+    mergeable ``percentile_approx`` sketch instead for very large groups.  The
+    per-group figures are joined back to the values for the whisker pass.
+    Without groups the whole input is one group under a constant key, so the
+    quartiles are computed once and joined, never recomputed per reference.
     """
-    group_cols = group_cols or []
+    if not group_cols:
+        keyed = df.withColumn("__all", F.lit(0))
+        return box_summary(keyed, column, ["__all"], approx_accuracy).drop("__all")
     v = F.col(column).cast("double")
     vals = df.where(v.isNotNull()).select(*group_cols, v.alias("v"))
-    quart = F.percentile("v", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
-    if group_cols:
-        stats = vals.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("n"), quart.alias("q"))
-        joined = vals.join(stats, group_cols)
-        q = F.col("q")
-        n = F.col("n")
-    else:
-        q = vals.select(quart).scalar()
-        n = vals.select(F.count(F.lit(1))).scalar()
-        joined = vals
-    q1, med, q3 = q[0], q[1], q[2]
+    probs = F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))
+    quart = F.percentile("v", probs) if approx_accuracy is None else F.percentile_approx("v", probs, approx_accuracy)
+    stats = vals.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("n"), quart.alias("q"))
+    q1, med, q3 = F.col("q")[0], F.col("q")[1], F.col("q")[2]
     low_fence = q1 - 1.5 * (q3 - q1)
     high_fence = q3 + 1.5 * (q3 - q1)
-    out = joined.groupBy(*group_cols).agg(
-        F.first(n).alias("n"),
+    out = vals.join(stats, group_cols).groupBy(*group_cols).agg(
+        F.first("n").alias("n"),
         F.first(q1).alias("q1"), F.first(med).alias("median"), F.first(q3).alias("q3"),
         F.min(F.when(F.col("v") >= low_fence, F.col("v"))).alias("low_whisker"),
         F.max(F.when(F.col("v") <= high_fence, F.col("v"))).alias("high_whisker"),

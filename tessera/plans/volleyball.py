@@ -7,7 +7,7 @@ the action; ``rosters`` lists each team's players and staff.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.operators.aggregate import best_per_group, rows_at_extreme, success_rate
@@ -36,28 +36,28 @@ def set_results(spark: SparkSession, base_dir: str) -> DataFrame:
     """Points, sets won and sets played per (match, team).
 
     A set is won by the team with strictly the most points in it.  Points are
-    counted per (match, set, team) first; everything after that works on those
-    small tables.
+    counted per (match, set, team) first; the set leader is then found with a
+    window over each (match, set), which holds only the teams of that set.
     """
     r = rallies(spark, base_dir)
     teams = r.select("match_id", F.col("point_team").alias("team")).unionByName(
         r.select("match_id", F.col("action_team").alias("team"))
     ).distinct()
+    # Distinct rally rows: rows sharing (match, set, rally) are copies, so each
+    # remaining row is one rally.
     set_points = r.groupBy("match_id", "set_no", F.col("point_team").alias("team")).agg(
-        F.count_distinct(*RALLY_KEY).alias("pts")
+        F.count(F.lit(1)).alias("pts")
     )
-    best = set_points.groupBy("match_id", "set_no").agg(F.max("pts").alias("top"))
-    top_counts = set_points.join(best, ["match_id", "set_no"]).where(F.col("pts") == F.col("top")).groupBy(
-        "match_id", "set_no"
-    ).agg(F.count(F.lit(1)).alias("n_top"), F.min("team").alias("winner"))
-    wins = top_counts.where(F.col("n_top") == 1).groupBy("match_id", F.col("winner").alias("team")).agg(
-        F.count(F.lit(1)).alias("sets_won")
+    in_set = Window.partitionBy("match_id", "set_no")
+    ranked = set_points.withColumn("top", F.max("pts").over(in_set)).withColumn(
+        "leaders", F.sum((F.col("pts") == F.col("top")).cast("int")).over(in_set)
+    )
+    per_team = ranked.groupBy("match_id", "team").agg(
+        F.sum("pts").alias("points"),
+        F.count_if((F.col("pts") == F.col("top")) & (F.col("leaders") == 1)).alias("sets_won"),
     )
-    points = set_points.groupBy("match_id", "team").agg(F.sum("pts").alias("points"))
     played = r.groupBy("match_id").agg(F.count_distinct("set_no").alias("sets_played"))
-    return teams.join(points, ["match_id", "team"], "left").join(wins, ["match_id", "team"], "left").join(
-        played, "match_id", "left"
-    ).select(
+    return teams.join(per_team, ["match_id", "team"], "left").join(played, "match_id", "left").select(
         "match_id", "team",
         F.coalesce("points", F.lit(0)).cast("long").alias("points"),
         F.coalesce("sets_won", F.lit(0)).cast("long").alias("sets_won"),
