@@ -41,6 +41,10 @@ def fit_forest(
         subsamplingRate=1.0,
         bootstrap=bootstrap,
         minInstancesPerNode=1,
+        # More nodes per pass over the data and cached node ids: fewer passes
+        # per tree level on deep trees.
+        maxMemoryInMB=1024,
+        cacheNodeIds=True,
     )
     return rf.fit(train.withColumn(label, F.col(label).cast("double")))
 
