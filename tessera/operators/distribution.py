@@ -128,7 +128,7 @@ def box_summary(
     mergeable ``percentile_approx`` sketch instead for very large groups.  The
     per-group figures are joined back to the values for the whisker pass.
     Without groups the whole input is one group under a constant key, so the
-    quartiles are computed once and joined, never recomputed per reference.
+    quartiles are computed once and joined back.
     """
     if not group_cols:
         keyed = df.withColumn("__all", F.lit(0))

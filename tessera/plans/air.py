@@ -44,7 +44,7 @@ def air_quality_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
                     (span - F.col("days")).alias("missing_days"))
 
 
-# ------------------------------------------------------------ reference SQL
+# ------------------------------------------------------- expected-result SQL
 # DuckDB statements of the same results over a view named ``air_quality``.
 
 AIR_QUALITY_DAILY_SQL = """

@@ -171,7 +171,7 @@ def bill_size_bands(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 
-# ------------------------------------------------------------ reference SQL
+# ------------------------------------------------------- expected-result SQL
 # DuckDB statements of the same results over a view named ``bills``; tests
 # compare each job with them.
 

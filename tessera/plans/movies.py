@@ -141,7 +141,7 @@ def catalogue_csv_export(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_csv(spark, out, schema=CATALOGUE_SCHEMA)
 
 
-# ------------------------------------------------------------ reference SQL
+# ------------------------------------------------------- expected-result SQL
 # DuckDB statements of the same results over a view named ``movies``.
 
 _STRIP = "regexp_replace({0}, '^\\s+|\\s+$', '', 'g')"

@@ -225,7 +225,7 @@ def approx_rating_quantiles(spark: SparkSession, base_dir: str, accuracy: int =
 
 
 
-# ------------------------------------------------------------ reference SQL
+# ------------------------------------------------------- expected-result SQL
 # DuckDB statements of the same results over views named after the tables.
 
 _VALID = "rating IS NOT NULL AND rating BETWEEN 0.5 AND 5.0 AND rating * 2 = floor(rating * 2)"

@@ -128,7 +128,7 @@ def explain_prediction(spark: SparkSession, base_dir: str) -> DataFrame:
     return rec.explain_predictions(test, tags, profile, rec.global_mean(train))
 
 
-# ------------------------------------------------------------ reference SQL
+# ------------------------------------------------------- expected-result SQL
 # DuckDB statements of the same results over views named after the tables.
 
 _SPLIT_CTE = """

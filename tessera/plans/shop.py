@@ -244,7 +244,7 @@ def customer_name_variants(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-# ------------------------------------------------------------ reference SQL
+# ------------------------------------------------------- expected-result SQL
 # DuckDB statements of the same results over views named after the tables.
 
 _SALES_CTE = """

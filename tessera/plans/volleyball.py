@@ -115,7 +115,7 @@ def tallest_players(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-# ------------------------------------------------------------ reference SQL
+# ------------------------------------------------------- expected-result SQL
 # DuckDB statements of the same results over views named after the tables.
 
 _RALLY_ID = "match_id::VARCHAR || ':' || set_no::VARCHAR || ':' || rally::VARCHAR"

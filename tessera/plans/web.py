@@ -65,7 +65,7 @@ def _smallest_per_key(ordered: Column) -> Column:
 
     ``ordered`` is a sorted array of (key, missing, value) structs, so each
     key's best entry comes first; one linear pass keeps entries whose key
-    differs from the previous one.  ``ordered`` must be a column reference:
+    differs from the previous one.  ``ordered`` must be a plain column:
     the lambda reads it by position.
     """
     first = F.filter(ordered, lambda e, i: (i == 0) | (F.element_at(ordered, i)["key"] != e["key"]))
@@ -318,7 +318,7 @@ def session_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-# ------------------------------------------------------------ reference SQL
+# ------------------------------------------------------- expected-result SQL
 # DuckDB statements of the same results over a view named ``web_event_params``.
 
 _TS = "try_strptime(event_timestamp_kst, '%Y-%m-%d %H:%M:%S.%f')"

@@ -1,4 +1,4 @@
-"""Every job that has a reference SQL statement, compared with DuckDB.
+"""Every job that has an expected-result SQL statement, compared with DuckDB.
 
 Run on the sf0.01 tables and on the small tables with nulls, repeated rows
 and repeated keys (``odd`` beside the scale folders, when present).
@@ -113,7 +113,7 @@ def tables(request, data_root):
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, tables, name):
+def test_matches_expected_sql(spark, tables, name):
     folder, con = tables
     job, sql = CASES[name]
     got = sorted((tuple(_norm(v) for v in r) for r in job(spark, folder).collect()), key=_sort_key)
