@@ -11,7 +11,7 @@ from __future__ import annotations
 import itertools
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.numeric import safe_div
@@ -123,31 +123,37 @@ def box_summary(
 ) -> DataFrame:
     """n, quartiles, whiskers (furthest values within 1.5 IQR) and outlier count.
 
-    Quartiles come from an exact ``percentile`` aggregate per group (it keeps a
-    count per distinct value of the group); pass ``approx_accuracy`` to use the
-    mergeable ``percentile_approx`` sketch instead for very large groups.  The
-    per-group figures are joined back to the values for the whisker pass.
-    Without groups the whole input is one group under a constant key, so the
-    quartiles are computed once and joined back.
+    Quartiles are exact (:func:`exact_quantiles`, linear interpolation) unless
+    ``approx_accuracy`` asks for the mergeable ``percentile_approx`` sketch.
+    The per-group quartiles are then joined back to the values for one more
+    aggregate that finds the whiskers and counts the outliers.  Without groups
+    the quartiles are one row, joined on a constant key.
     """
-    if not group_cols:
-        keyed = df.withColumn("__all", F.lit(0))
-        return box_summary(keyed, column, ["__all"], approx_accuracy).drop("__all")
+    keys = list(group_cols or [])
     v = F.col(column).cast("double")
-    vals = df.where(v.isNotNull()).select(*group_cols, v.alias("v"))
-    probs = F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))
-    quart = F.percentile("v", probs) if approx_accuracy is None else F.percentile_approx("v", probs, approx_accuracy)
-    stats = vals.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("n"), quart.alias("q"))
-    q1, med, q3 = F.col("q")[0], F.col("q")[1], F.col("q")[2]
+    vals = df.where(v.isNotNull()).select(*keys, v.alias("v"))
+    probs = [0.25, 0.5, 0.75]
+    if approx_accuracy is not None:
+        sketch = F.percentile_approx("v", F.array(*[F.lit(p) for p in probs]), approx_accuracy).alias("q")
+        quart = (vals.groupBy(*keys) if keys else vals.groupBy()).agg(sketch).select(
+            *keys, *[F.col("q")[i].alias(f"q{i}") for i in range(3)]
+        )
+    else:
+        quart = exact_quantiles(vals, "v", probs, keys or None)
+    if not keys:
+        vals, quart, keys = vals.withColumn("__all", F.lit(0)), quart.withColumn("__all", F.lit(0)), ["__all"]
+    q1, med, q3 = F.col("q0"), F.col("q1"), F.col("q2")
     low_fence = q1 - 1.5 * (q3 - q1)
     high_fence = q3 + 1.5 * (q3 - q1)
-    out = vals.join(stats, group_cols).groupBy(*group_cols).agg(
-        F.first("n").alias("n"),
+    out = vals.join(quart, keys).groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("n"),
         F.first(q1).alias("q1"), F.first(med).alias("median"), F.first(q3).alias("q3"),
         F.min(F.when(F.col("v") >= low_fence, F.col("v"))).alias("low_whisker"),
         F.max(F.when(F.col("v") <= high_fence, F.col("v"))).alias("high_whisker"),
         F.count_if((F.col("v") < low_fence) | (F.col("v") > high_fence)).alias("outliers"),
     )
+    if keys == ["__all"]:
+        out = out.drop("__all")
     return out.withColumn("n", F.col("n").cast("long"))
 
 
@@ -209,3 +215,72 @@ def correlation_matrix(df: DataFrame, columns: list[str], with_pairs: bool = Fal
                 fields.append(F.col(f"n_{min(i, j)}_{max(i, j)}").cast("long").alias("pairs"))
             entries.append(F.struct(*fields))
     return wide.select(F.inline(F.array(*entries)))
+
+
+# ------------------------------------------------------------ exact quantiles
+def exact_quantiles(
+    df: DataFrame,
+    column: str,
+    probs: list[float],
+    group_cols: list[str] | None = None,
+    buckets: int = 64,
+) -> DataFrame:
+    """Exact linearly-interpolated quantiles of ``column`` per group, with bounded task memory.
+
+    The value at fractional rank p(n-1) is interpolated between the values at
+    the neighbouring integer ranks.  Rows are first counted per distinct value
+    (map-side combined), then each value's rank range comes from a running sum
+    over the values in order, which is a sort that can spill, not an in-memory
+    map.  Without groups the values are additionally cut into ``buckets`` ranges
+    at approximate quantiles, so the running sums are computed in parallel and
+    stitched together with the bucket totals; a single hot group therefore
+    never lands in one task.  Returns the group columns and one column
+    ``q<i>`` per probability.
+    """
+    group_cols = list(group_cols or [])
+    vals = df.where(F.col(column).isNotNull()).select(*group_cols, F.col(column).cast("double").alias("v"))
+    if group_cols:
+        part = group_cols
+        counts = vals.groupBy(*group_cols, "v").agg(F.count(F.lit(1)).alias("c"))
+        w = Window.partitionBy(*part).orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        ranked = counts.withColumn("hi", F.sum("c").over(w))
+        totals = ranked.groupBy(*group_cols).agg(F.max("hi").alias("n"))
+        ranked = ranked.join(totals, group_cols)
+    else:
+        cut_probs = [i / buckets for i in range(1, buckets)]
+        cuts = vals.select(F.percentile_approx("v", [float(p) for p in cut_probs], 10_000)).scalar()
+        # Bucket = number of distinct cut points below the value: its position in
+        # the sorted union of the cuts and itself.  Monotone in the value, so
+        # every bucket is a contiguous value range.
+        counts = vals.groupBy("v").agg(F.count(F.lit(1)).alias("c")).withColumn(
+            "b", F.array_position(F.sort_array(F.array_union(cuts, F.array(F.col("v")))), F.col("v")) - 1
+        )
+        w = Window.partitionBy("b").orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        ranked = counts.withColumn("hi", F.sum("c").over(w))
+        per_bucket = ranked.groupBy("b").agg(F.max("hi").alias("size"))
+        # A window over the bucket table (at most ``buckets`` rows) gives each
+        # bucket's starting rank.
+        offsets = per_bucket.select(
+            "b", (F.sum("size").over(Window.orderBy("b")) - F.col("size")).alias("offset")
+        )
+        n = per_bucket.select(F.sum("size")).scalar()
+        ranked = ranked.join(offsets, "b").select(
+            "v", "c", (F.col("hi") + F.col("offset")).alias("hi"), n.alias("n")
+        )
+    lo = F.col("hi") - F.col("c")
+    exprs = []
+    for i, p in enumerate(probs):
+        pos = F.lit(float(p)) * (F.col("n") - 1)
+        k = F.floor(pos)
+        # Ranks [lo, hi) hold this value; pick the values at ranks k and k + 1.
+        exprs += [
+            F.max(F.when((lo <= k) & (k < F.col("hi")), F.col("v"))).alias(f"__a{i}"),
+            F.max(F.when((lo <= k + 1) & (k + 1 < F.col("hi")), F.col("v"))).alias(f"__b{i}"),
+            F.max(pos - k).alias(f"__f{i}"),
+        ]
+    picked = ranked.groupBy(*group_cols).agg(*exprs)
+    out = [
+        (F.col(f"__a{i}") + F.col(f"__f{i}") * (F.coalesce(F.col(f"__b{i}"), F.col(f"__a{i}")) - F.col(f"__a{i}"))).alias(f"q{i}")
+        for i in range(len(probs))
+    ]
+    return picked.select(*group_cols, *out)

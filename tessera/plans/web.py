@@ -81,24 +81,24 @@ def web_events_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     a projection that picks each key's value, so it costs a single exchange.
     """
     out = run_dir(spark, "web_events")
-    parsed = raw_params(spark, base_dir).select(
-        "*",
-        parse_ntz("event_timestamp_kst", TS_FORMAT).alias("event_ts"),
-        parse_ntz("user_first_touch_timestamp_kst", TS_FORMAT).alias("first_touch_ts"),
-        parse_date("event_date_kst", DATE_FORMAT).alias("event_date"),
+    raw = raw_params(spark, base_dir)
+    ok = (
+        parse_ntz("event_timestamp_kst", TS_FORMAT).isNotNull()
+        & parse_ntz("user_first_touch_timestamp_kst", TS_FORMAT).isNotNull()
+        & parse_date("event_date_kst", DATE_FORMAT).isNotNull()
     )
-    ok = F.col("event_ts").isNotNull() & F.col("first_touch_ts").isNotNull() & F.col("event_date").isNotNull()
-    write_parquet(parsed.where(~ok).dropDuplicates().withColumn("reason", F.lit("time_unparsable")),
+    write_parquet(raw.where(~ok).dropDuplicates().withColumn("reason", F.lit("time_unparsable")),
                   f"{out}/quarantine")
-    # One hash aggregate per event, keyed by the raw event text (cheaper to hash
-    # than parsed values and equivalent to them).  The (key, value) pairs of an
-    # event (a few dozen at most) are gathered as a list and reduced to each
-    # key's smallest value; exact repeated rows thus fold away with no separate
-    # de-duplication pass and no sort-based string aggregate.
-    gathered = parsed.where(ok).groupBy(*EVENT_KEY).agg(
-        F.min("event_ts").alias("event_ts"),
-        F.min("event_date").alias("event_date"),
-        F.min("first_touch_ts").alias("first_touch_ts"),
+    # One hash aggregate per event, keyed by the raw event text.  Times stay
+    # text until after the aggregate: the fixed-width ISO text sorts like the
+    # time it names, so the text minimum is the time minimum, and each value is
+    # parsed once per event instead of once per parameter row.  The (key,
+    # value) pairs of an event (a few dozen at most) are gathered as a list and
+    # reduced to each key's smallest value; exact repeated rows thus fold away
+    # with no separate de-duplication pass and no sort-based string aggregate.
+    gathered = raw.where(ok).groupBy(*EVENT_KEY).agg(
+        F.min("event_date_kst").alias("event_date_kst"),
+        F.min("user_first_touch_timestamp_kst").alias("first_touch_kst"),
         F.collect_list(
             F.struct(F.col("key"), _value_text().isNull().alias("missing"), _value_text().alias("value"))
         ).alias("pairs"),
@@ -106,7 +106,11 @@ def web_events_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     )
     # The sorted pairs are projected once, then read by position in the lambda.
     folded = gathered.withColumn("pairs", F.array_sort("pairs")).select(
-        "user_pseudo_id", "event_ts", "event_name", "event_date", "first_touch_ts",
+        "user_pseudo_id",
+        parse_ntz("event_timestamp_kst", TS_FORMAT).alias("event_ts"),
+        "event_name",
+        parse_date("event_date_kst", DATE_FORMAT).alias("event_date"),
+        parse_ntz("first_touch_kst", TS_FORMAT).alias("first_touch_ts"),
         _smallest_per_key(F.col("pairs")).alias("params"),
         *ATTRIBUTES,
     )

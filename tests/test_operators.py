@@ -209,3 +209,21 @@ def test_confusion_counts_has_every_cell(spark):
 def test_group_median_literal_cases(spark, values):
     df = spark.createDataFrame([("g", float(v)) for v in values], "k string, v double")
     assert df.groupBy("k").agg(F.median("v").alias("m")).first().m == float(np.median(values))
+
+
+@pytest.mark.parametrize("grouped", [False, True])
+def test_exact_quantiles_match_numpy(spark, grouped):
+    from tessera.operators.distribution import exact_quantiles
+
+    rng = np.random.default_rng(11)
+    vals = np.concatenate([rng.integers(0, 50, 700).astype(float), rng.normal(100, 30, 300).round(3)])
+    keys = rng.integers(0, 3, len(vals))
+    df = spark.createDataFrame([(int(k), float(v)) for k, v in zip(keys, vals)], "g long, v double")
+    probs = [0.0, 0.1, 0.25, 0.5, 0.75, 0.99, 1.0]
+    if grouped:
+        got = {r.g: [r[f"q{i}"] for i in range(len(probs))] for r in exact_quantiles(df, "v", probs, ["g"], 8).collect()}
+        for g in range(3):
+            assert np.allclose(got[g], np.percentile(vals[keys == g], [p * 100 for p in probs]))
+    else:
+        row = exact_quantiles(df, "v", probs, buckets=8).first()
+        assert np.allclose([row[f"q{i}"] for i in range(len(probs))], np.percentile(vals, [p * 100 for p in probs]))
