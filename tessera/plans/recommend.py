@@ -168,3 +168,50 @@ RATING_DISPERSION_SQL = "WITH " + _SPLIT_CTE + """
 SELECT (SELECT stddev_samp(rating) FROM tr) AS overall_std, avg(sd) AS mean_user_std,
        count(*) AS users, count(sd) AS users_with_std FROM pu
 """
+
+BASELINE_PREDICTOR_EVAL_SQL = "WITH " + _SPLIT_CTE + """
+, g AS (SELECT avg(rating) AS g FROM tr),
+um AS (SELECT user_id, avg(rating) AS m FROM tr GROUP BY user_id),
+im AS (SELECT movie_id, avg(rating) AS m FROM tr GROUP BY movie_id),
+p AS (SELECT te.rating, g.g AS pg, coalesce(um.m, g.g) AS pu, coalesce(im.m, g.g) AS pi,
+             um.m IS NULL AS user_cold, im.m IS NULL AS item_cold
+      FROM te CROSS JOIN g LEFT JOIN um USING (user_id) LEFT JOIN im USING (movie_id))
+SELECT 'constant_0_5' AS predictor, avg((rating - 0.5) ^ 2) AS mse, sqrt(avg((rating - 0.5) ^ 2)) AS rmse,
+       count(*) AS test_rows, 0::BIGINT AS fallback_rows FROM p
+UNION ALL SELECT 'constant_5', avg((rating - 5.0) ^ 2), sqrt(avg((rating - 5.0) ^ 2)), count(*), 0 FROM p
+UNION ALL SELECT 'global_mean', avg((rating - pg) ^ 2), sqrt(avg((rating - pg) ^ 2)), count(*), 0 FROM p
+UNION ALL SELECT 'user_mean', avg((rating - pu) ^ 2), sqrt(avg((rating - pu) ^ 2)), count(*), count_if(user_cold) FROM p
+UNION ALL SELECT 'item_mean', avg((rating - pi) ^ 2), sqrt(avg((rating - pi) ^ 2)), count(*), count_if(item_cold) FROM p
+"""
+
+_CONTENT_CTE = "WITH " + _SPLIT_CTE + """
+, tags AS (SELECT DISTINCT movie_id, regexp_replace(g, '^\\s+|\\s+$', '', 'g') AS genre
+           FROM (SELECT movie_id, unnest(string_split(genres, '|')) AS g FROM movies)
+           WHERE regexp_replace(g, '^\\s+|\\s+$', '', 'g') <> ''),
+ctr AS (SELECT * FROM tr WHERE movie_id IN (SELECT movie_id FROM movies)),
+cte AS (SELECT * FROM te WHERE movie_id IN (SELECT movie_id FROM movies)),
+prof AS (SELECT user_id, genre, avg(rating) AS score, count(*) AS ratings FROM ctr JOIN tags USING (movie_id)
+         GROUP BY user_id, genre),
+gm AS (SELECT avg(rating) AS g FROM ctr),
+pairs AS (SELECT DISTINCT user_id, movie_id FROM cte),
+ps AS (SELECT p.user_id, p.movie_id, t.genre, pr.score FROM pairs p JOIN tags t USING (movie_id)
+       LEFT JOIN prof pr ON pr.user_id = p.user_id AND pr.genre = t.genre),
+pp AS (SELECT user_id, movie_id, avg(score) AS p, count(score) AS used FROM ps GROUP BY user_id, movie_id),
+preds AS (SELECT cte.user_id, cte.movie_id, cte.rating, coalesce(pp.p, gm.g) AS prediction,
+                 coalesce(pp.used, 0)::INT AS tags_used
+          FROM cte CROSS JOIN gm LEFT JOIN pp USING (user_id, movie_id))
+"""
+
+USER_GENRE_PROFILE_SQL = _CONTENT_CTE + "SELECT user_id, genre, score, ratings FROM prof"
+
+CONTENT_BASED_PREDICTIONS_SQL = _CONTENT_CTE + "SELECT user_id, movie_id, rating, prediction, tags_used FROM preds"
+
+CONTENT_BASED_EVAL_SQL = _CONTENT_CTE + """
+SELECT count(*) AS test_rows, count_if(tags_used = 0) AS fallback_rows,
+       avg((rating - prediction) ^ 2) AS mse, sqrt(avg((rating - prediction) ^ 2)) AS rmse FROM preds
+"""
+
+EXPLAIN_PREDICTION_SQL = _CONTENT_CTE + """
+SELECT ps.user_id, ps.movie_id, ps.genre, ps.score, coalesce(pp.p, gm.g) AS prediction
+FROM ps JOIN pp USING (user_id, movie_id) CROSS JOIN gm
+"""

@@ -19,7 +19,7 @@ from tessera.operators.distribution import correlation_matrix, zscore
 from tessera.operators.profile import describe_text, distinct_counts
 from tessera.operators.reshape import pivot_long, vocabulary
 from tessera.operators.sets import membership
-from tessera.session import run_dir
+from tessera.session import cut_lineage, run_dir
 from tessera.sources.tables import read_table, write_parquet
 
 ORDER_DATE_FORMAT = "dd-MM-yyyy"
@@ -161,10 +161,17 @@ def monthly_category_mix(spark: SparkSession, base_dir: str, write: bool = True)
     sales become pivot levels (a checked, bounded list), the month calendar is
     joined to the pivoted months, and the table is returned long.
     """
-    sales = sales_lines(spark, base_dir).select(month_start("order_date").alias("month"), "category", "quantity")
-    levels = vocabulary(sales, "category")
-    monthly = pivot_long(sales, ["month"], "category", {"quantity": F.sum("quantity")}, levels)
-    cal = month_calendar(sales, "month")
+    # The join and the (month, category) aggregate run once; the result is
+    # small (months x categories) and is checkpointed, so the category list,
+    # the calendar bounds and the pivot all read it instead of the sales.
+    monthly_raw = cut_lineage(
+        sales_lines(spark, base_dir).groupBy(month_start("order_date").alias("month"), "category").agg(
+            F.sum("quantity").alias("quantity")
+        )
+    )
+    levels = vocabulary(monthly_raw, "category")
+    monthly = pivot_long(monthly_raw, ["month"], "category", {"quantity": F.sum("quantity")}, levels)
+    cal = month_calendar(monthly_raw, "month")
     cells = cal.join(monthly, "month", "left")
     # Calendar months without sales have no pivot row: give them every level.
     empty = F.array(*[F.lit(level) for level in levels])

@@ -413,3 +413,8 @@ TABLE_PROFILE_SQL = " UNION ALL ".join(
         ("geo_country", "string"), ("traffic_source_medium", "string"), ("traffic_source", "string"),
     ])
 )
+
+EVENT_KEY_CATALOGUE_SQL = """
+SELECT event_name, list_sort(list(DISTINCT key)) AS keys, count(DISTINCT key)::INT AS n_keys
+FROM web_event_params GROUP BY event_name
+"""

@@ -50,3 +50,14 @@ def stable_dir(spark: SparkSession, job: str, *inputs: str) -> str:
     ident = "|".join(os.path.abspath(p) if "://" not in p else p for p in inputs)
     digest = hashlib.sha1(ident.encode("utf-8")).hexdigest()[:16]
     return f"{shared_dir(spark)}/tessera/{job}/{digest}"
+
+
+def cut_lineage(df):
+    """Reliably checkpoint ``df`` into the shared folder and return the checkpointed plan.
+
+    Used for small intermediate results that several later steps read, so the
+    expensive plan behind them runs once and a lost executor cannot force its
+    recomputation.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

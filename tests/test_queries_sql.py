@@ -43,6 +43,11 @@ CASES = {
     "cold_start_counts": (recommend.cold_start_counts, recommend.COLD_START_COUNTS_SQL),
     "baseline_predictions": (recommend.baseline_predictions, recommend.BASELINE_PREDICTIONS_SQL),
     "rating_dispersion": (recommend.rating_dispersion, recommend.RATING_DISPERSION_SQL),
+    "baseline_predictor_eval": (recommend.baseline_predictor_eval, recommend.BASELINE_PREDICTOR_EVAL_SQL),
+    "user_genre_profile": (recommend.user_genre_profile, recommend.USER_GENRE_PROFILE_SQL),
+    "content_based_predictions": (recommend.content_based_predictions, recommend.CONTENT_BASED_PREDICTIONS_SQL),
+    "content_based_eval": (recommend.content_based_eval, recommend.CONTENT_BASED_EVAL_SQL),
+    "explain_prediction": (recommend.explain_prediction, recommend.EXPLAIN_PREDICTION_SQL),
     "order_values_report": (shop.order_values, shop.ORDER_VALUES_SQL),
     "category_revenue_summary": (shop.category_revenue_summary, shop.CATEGORY_REVENUE_SQL),
     "order_value_zscores": (shop.order_value_zscores, shop.ORDER_VALUE_ZSCORES_SQL),
@@ -72,6 +77,7 @@ CASES = {
     "click_domain_counts": (web.click_domain_counts, web.CLICK_DOMAIN_COUNTS_SQL),
     "session_summary": (web.session_summary, web.SESSION_SUMMARY_SQL),
     "table_profile": (web.table_profile_report, web.TABLE_PROFILE_SQL),
+    "event_key_catalogue": (web.event_key_catalogue, web.EVENT_KEY_CATALOGUE_SQL),
 }
 
 
@@ -84,6 +90,8 @@ def _norm(v):
         return v.replace(tzinfo=None)
     if isinstance(v, date):
         return v
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x) for x in v)
     return v
 
 
