@@ -44,6 +44,32 @@ def air_quality_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
                     (span - F.col("days")).alias("missing_days"))
 
 
+def air_quality_monthly(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monthly readings, mean, min and max per (station, pollutant), outage months kept.
+
+    Months run from the first to the last month in which the station reported
+    that pollutant at all (sentinel rows included), so a month-long outage
+    shows as a month with no readings and a null mean.  Each pair gets its own
+    calendar, generated from its bounds row.
+    """
+    r = readings(spark, base_dir).dropDuplicates().select(
+        "location", "parameter", F.trunc(utc_date("date_utc"), "month").alias("month"), "value"
+    )
+    valid = F.col("value").isNotNull() & (F.col("value") != MISSING_SENTINEL)
+    monthly = r.where(valid).groupBy("location", "parameter", "month").agg(
+        F.count(F.lit(1)).alias("readings"), F.avg("value").alias("mean"),
+        F.min("value").alias("min"), F.max("value").alias("max"),
+    )
+    bounds = r.groupBy("location", "parameter").agg(F.min("month").alias("lo"), F.max("month").alias("hi"))
+    calendar = bounds.select(
+        "location", "parameter", F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 MONTH"))).alias("month")
+    )
+    return calendar.join(monthly, ["location", "parameter", "month"], "left").select(
+        "location", "parameter", "month",
+        F.coalesce("readings", F.lit(0)).cast("long").alias("readings"), "mean", "min", "max",
+    )
+
+
 # ------------------------------------------------------- expected-result SQL
 # DuckDB statements of the same results over a view named ``air_quality``.
 
@@ -60,3 +86,14 @@ SELECT location, min(date_utc) AS first_ts, max(date_utc) AS last_ts, count(DIST
        (max(d) - min(d) + 1)::BIGINT AS span_days, (max(d) - min(d) + 1 - count(DISTINCT d))::BIGINT AS missing_days
 FROM a GROUP BY location
 """
+
+AIR_QUALITY_MONTHLY_SQL = """
+WITH a AS (SELECT location, parameter, date_trunc('month', (date_utc AT TIME ZONE 'UTC')::DATE)::DATE AS month, value
+           FROM (SELECT DISTINCT * FROM air_quality)),
+m AS (SELECT location, parameter, month, count(*) AS readings, avg(value) AS mean, min(value) AS min, max(value) AS max
+      FROM a WHERE value IS NOT NULL AND value <> -999 GROUP BY ALL),
+b AS (SELECT location, parameter, min(month) AS lo, max(month) AS hi FROM a GROUP BY ALL),
+cal AS (SELECT location, parameter, unnest(generate_series(lo, hi, INTERVAL 1 MONTH))::DATE AS month FROM b)
+SELECT cal.location, cal.parameter, cal.month, coalesce(m.readings, 0)::BIGINT AS readings, m.mean, m.min, m.max
+FROM cal LEFT JOIN m USING (location, parameter, month)
+"""

@@ -67,6 +67,7 @@ CASES = {
     "set_results": (volleyball.set_results, volleyball.SET_RESULTS_SQL),
     "air_quality_daily": (air.air_quality_daily, air.AIR_QUALITY_DAILY_SQL),
     "air_quality_coverage": (air.air_quality_coverage, air.AIR_QUALITY_COVERAGE_SQL),
+    "air_quality_monthly": (air.air_quality_monthly, air.AIR_QUALITY_MONTHLY_SQL),
     "daily_active_users": (web.daily_active_users, web.DAILY_ACTIVE_USERS_SQL),
     "event_date_coverage": (web.event_date_coverage, web.EVENT_DATE_COVERAGE_SQL),
     "event_name_share": (web.event_name_share, web.EVENT_NAME_SHARE_SQL),
