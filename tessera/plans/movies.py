@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.functions import release_year, strip_space, tag_set, tokens
-from tessera.operators.reshape import MAX_VOCABULARY, multi_hot, sorted_vocabulary_column
+from tessera.operators.reshape import multi_hot, sorted_vocabulary_column
 from tessera.operators.sampling import seeded_sample
 from tessera.session import run_dir
 from tessera.sources.csv_io import read_csv, write_csv
@@ -84,42 +84,53 @@ def multi_hot_genres(spark: SparkSession, base_dir: str) -> DataFrame:
     return m.select("movie_id", multi_hot(F.col("tags"), F.col("genres_sorted")).alias("flags"), "genres_sorted")
 
 
+#: Largest tag vocabulary for the dense correlation matrix (its square is
+#: accumulated per task and sent to the driver once).
+MAX_CORRELATION_TAGS = 2_000
+
+
 def genre_correlation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Pearson correlation of every ordered pair of genre indicators over all titles.
 
     MLlib folds the indicator vectors into a covariance matrix inside the tasks
-    (tree aggregation), so only a vocabulary-square matrix reaches the driver; its
-    size is checked first.  A constant indicator gives null.
+    (tree aggregation), so only one vocabulary-square matrix reaches the driver;
+    the vocabulary size is checked first.  The long output is sent back as one
+    row per tag holding its matrix row, and exploded on the executors.  A
+    constant indicator (a tag on no title or on every title) gives null.
     """
     m = with_tags(movies(spark, base_dir))
-    vocab_rows = m.select(F.explode("tags").alias("g")).distinct().orderBy("g").limit(MAX_VOCABULARY + 1).collect()
-    vocab = [r[0] for r in vocab_rows]
-    if len(vocab) > MAX_VOCABULARY:
+    counts = (
+        m.select(F.explode("tags").alias("g")).groupBy("g").agg(F.count(F.lit(1)).alias("n"))
+        .orderBy("g").limit(MAX_CORRELATION_TAGS + 1).collect()
+    )
+    if len(counts) > MAX_CORRELATION_TAGS:
         raise ValueError("genre vocabulary too large for a dense correlation matrix")
     schema = "genre_a string, genre_b string, corr double"
-    if not vocab:
+    if not counts:
         return spark.createDataFrame([], schema)
+    vocab = [r["g"] for r in counts]
+    titles = m.count()
+    varies = [0 < r["n"] < titles for r in counts]
     lit_vocab = F.array(*[F.lit(v) for v in vocab])
-    feats = m.select(array_to_vector(F.transform(multi_hot(F.col("tags"), lit_vocab), lambda x: x.cast("double"))).alias("f"))
-    if len(vocab) == 1:
-        matrix = [[1.0]]
-    else:
-        matrix = Correlation.corr(feats, "f", "pearson").head()[0].toArray().tolist()
-    # A constant indicator has zero variance: its row and column are undefined.
-    varies = {r["g"] for r in m.select(F.explode("tags").alias("g")).groupBy("g").agg(F.count(F.lit(1)).alias("n"))
-              .where(F.col("n") < m.select(F.count(F.lit(1))).scalar()).collect()}
+    feats = m.select(
+        array_to_vector(F.transform(multi_hot(F.col("tags"), lit_vocab), lambda x: x.cast("double"))).alias("f")
+    )
+    size = len(vocab)
+    matrix = [[1.0]] if size == 1 else Correlation.corr(feats, "f", "pearson").head()[0].toArray().tolist()
     rows = []
-    for i, a in enumerate(vocab):
-        for j, b in enumerate(vocab):
-            if a not in varies or b not in varies:
-                value = None
-            elif i == j:
-                value = 1.0
+    for i in range(size):
+        row = []
+        for j in range(size):
+            v = matrix[i][j]
+            if not (varies[i] and varies[j]) or v != v:
+                row.append(None)
             else:
-                v = matrix[i][j]
-                value = None if v != v else max(-1.0, min(1.0, float(v)))
-            rows.append((a, b, value))
-    return spark.createDataFrame(rows, schema)
+                row.append(1.0 if i == j else max(-1.0, min(1.0, float(v))))
+        rows.append((vocab[i], row))
+    per_tag = spark.createDataFrame(rows, "genre_a string, corr array<double>")
+    return per_tag.select(
+        "genre_a", F.posexplode("corr").alias("j", "corr")
+    ).select("genre_a", lit_vocab[F.col("j")].alias("genre_b"), "corr")
 
 
 def title_tokens(spark: SparkSession, base_dir: str) -> DataFrame:

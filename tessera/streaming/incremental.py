@@ -6,7 +6,7 @@ failure or restart, it overwrites its own folders with the same content, so
 the sink is idempotent and the query's checkpoint gives exactly-once results.
 
 State is a set of distinct rows (``seen``), kept as one Parquet folder per
-batch on shared storage.  A batch keeps only rows not seen before, finds the
+batch on shared storage and compacted into one folder every few batches.  A batch keeps only rows not seen before, finds the
 groups they touch, recomputes those groups from all seen rows and writes a new
 version of the result table in which only those groups changed (an upsert).
 """
@@ -22,16 +22,21 @@ from pyspark.sql import types as T
 from tessera.sources.versioned import _fs
 
 _BATCH = re.compile(r"^b-(\d{9})$")
+_COMPACT = re.compile(r"^c-(\d{9})$")
 
+#: Every this many batches, a batch also writes a compacted copy of all state
+#: seen so far, so later batches read one folder plus the few after it.
+COMPACT_EVERY = 16
 
-def _batches(spark: SparkSession, root: str) -> list[tuple[int, str]]:
+
+def _batches(spark: SparkSession, root: str, pattern: re.Pattern = _BATCH) -> list[tuple[int, str]]:
     fs, jroot = _fs(spark, root)
     if not fs.exists(jroot):
         return []
     out = []
     jvm = spark.sparkContext._jvm
     for status in fs.listStatus(jroot):
-        m = _BATCH.match(status.getPath().getName())
+        m = pattern.match(status.getPath().getName())
         if m and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
             out.append((int(m.group(1)), f"{root.rstrip('/')}/{status.getPath().getName()}"))
     return sorted(out)
@@ -43,8 +48,20 @@ def _read(spark, paths: list[str], schema: T.StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(*paths)
 
 
-def batch_path(root: str, batch_id: int) -> str:
-    return f"{root.rstrip('/')}/b-{batch_id:09d}"
+def batch_path(root: str, batch_id: int, prefix: str = "b") -> str:
+    return f"{root.rstrip('/')}/{prefix}-{batch_id:09d}"
+
+
+def _state_before(spark: SparkSession, seen_root: str, batch_id: int) -> list[str]:
+    """Folders holding all distinct rows of batches before ``batch_id``.
+
+    The newest compaction written by an earlier batch, plus the batch folders
+    after it.
+    """
+    compactions = [(b, p) for b, p in _batches(spark, seen_root, _COMPACT) if b < batch_id]
+    start = compactions[-1][0] if compactions else -1
+    later = [p for b, p in _batches(spark, seen_root) if start < b < batch_id]
+    return ([compactions[-1][1]] if compactions else []) + later
 
 
 def latest_result(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
@@ -65,7 +82,7 @@ def upsert_batch(
     spark = batch.sparkSession
     rows = batch.distinct()
     seen_schema = rows.schema
-    earlier = [p for b, p in _batches(spark, f"{root}/seen") if b < batch_id]
+    earlier = _state_before(spark, f"{root}/seen", batch_id)
     prior = _read(spark, earlier, seen_schema)
     if earlier:
         # Null-safe match: a repeated row with a null field is still a repeat.
@@ -84,3 +101,5 @@ def upsert_batch(
     kept = current.join(groups, group_cols, "left_anti")
     merged = kept.unionByName(recomputed.select(*result_schema.fieldNames()))
     merged.write.mode("overwrite").parquet(batch_path(f"{root}/result", batch_id))
+    if batch_id % COMPACT_EVERY == COMPACT_EVERY - 1:
+        history.write.mode("overwrite").parquet(batch_path(f"{root}/seen", batch_id, "c"))
