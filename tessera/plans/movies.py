@@ -99,17 +99,21 @@ def genre_correlation(spark: SparkSession, base_dir: str) -> DataFrame:
     constant indicator (a tag on no title or on every title) gives null.
     """
     m = with_tags(movies(spark, base_dir))
-    counts = (
-        m.select(F.explode("tags").alias("g")).groupBy("g").agg(F.count(F.lit(1)).alias("n"))
-        .orderBy("g").limit(MAX_CORRELATION_TAGS + 1).collect()
+    # One job counts titles per tag and all titles: every title adds a row for
+    # the empty string, which can never be a tag.
+    counted = (
+        m.select(F.explode(F.concat(F.array(F.lit("")), F.col("tags"))).alias("g"))
+        .groupBy("g").agg(F.count(F.lit(1)).alias("n"))
+        .orderBy("g").limit(MAX_CORRELATION_TAGS + 2).collect()
     )
+    schema = "genre_a string, genre_b string, corr double"
+    titles = counted[0]["n"] if counted else 0
+    counts = counted[1:]
     if len(counts) > MAX_CORRELATION_TAGS:
         raise ValueError("genre vocabulary too large for a dense correlation matrix")
-    schema = "genre_a string, genre_b string, corr double"
     if not counts:
         return spark.createDataFrame([], schema)
     vocab = [r["g"] for r in counts]
-    titles = m.count()
     varies = [0 < r["n"] < titles for r in counts]
     lit_vocab = F.array(*[F.lit(v) for v in vocab])
     feats = m.select(

@@ -18,7 +18,7 @@ from tessera.operators.aggregate import share_of_total
 from tessera.operators.distribution import box_summary, histogram
 from tessera.operators.profile import table_profile
 from tessera.operators.reshape import pivot_long, vocabulary
-from tessera.session import run_dir
+from tessera.session import cut_lineage, run_dir
 from tessera.sources.tables import read_table, write_parquet
 
 TS_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
@@ -293,7 +293,9 @@ def click_to_view_latency(spark: SparkSession, base_dir: str) -> DataFrame:
     paired = local.join(ahead, ["user_pseudo_id", "slice"], "left").select(
         (F.coalesce("next_view", "later_view") - F.col("us")).alias("lat_us")
     ).where(F.col("lat_us").isNotNull())
-    lat = paired.select((F.col("lat_us") / 1_000_000.0).alias("latency"))
+    # The pairing (two windows and a join) feeds several quantile passes; the
+    # latencies, one number per paired click, are checkpointed so it runs once.
+    lat = cut_lineage(paired.select((F.col("lat_us") / 1_000_000.0).alias("latency")))
     return box_summary(lat, "latency").select(
         F.col("n").alias("clicks"), "q1", "median", "q3", "low_whisker", "high_whisker", "outliers"
     )
