@@ -7,7 +7,7 @@ step from 0.5 to 5.0; raw feeds repeat rows, which count once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -103,34 +103,51 @@ def _latest_per_pair(events: DataFrame) -> DataFrame:
     ).select("user_id", "movie_id", "latest.rating", "latest.rated_at", "events")
 
 
+#: Hash buckets of the current-ratings table; an upsert rewrites only the
+#: buckets holding keys it changes.
+CURRENT_BUCKETS = 64
+
+
+def _bucket_of() -> Column:
+    return F.pmod(F.xxhash64("user_id", "movie_id"), F.lit(CURRENT_BUCKETS)).cast("int")
+
+
 def merge_latest_ratings(spark: SparkSession, incoming: DataFrame, root: str) -> DataFrame:
     """Upsert rating events into the keyed current-ratings table under ``root``.
 
     ``root/log`` is an append-only log of distinct events and ``root/current``
-    holds one row per (user, title).  Only events not yet in the log are
-    applied; the pairs they touch are recomputed from the log and replace their
-    old rows.  The new current version is committed before the log delta, so a
-    job that dies in between is repaired by simply running it again, and
-    running it twice with the same input changes nothing.
+    holds one row per (user, title), split into hash buckets.  Only events not
+    yet in the log are applied: the pairs they touch are recomputed from the
+    log, and only the buckets holding those pairs are rewritten as a new
+    version.  The current version is committed before the log delta, so a job
+    that dies in between is repaired by running it again, and running it twice
+    with the same input changes nothing.
     """
     events = incoming.select("user_id", "movie_id", "rating", "rated_at").distinct()
     log_schema = T.StructType(RATING_EVENT_SCHEMA.fields[:4])
-    log = versioned.read_all(spark, f"{root}/log", log_schema)
-    current = versioned.read_latest(spark, f"{root}/current", CURRENT_SCHEMA)
+    # A log without a current table (an interrupted first run) is rebuilt from
+    # scratch; history is de-duplicated, so events already logged count once.
+    has_current = bool(versioned.latest_buckets(spark, f"{root}/current"))
+    log = versioned.read_all(spark, f"{root}/log", log_schema) if has_current else None
     fresh = events if log is None else events.join(log, ["user_id", "movie_id", "rating", "rated_at"], "left_anti")
     fresh_path = f"{root}/staging/{versioned.next_version_path(spark, f'{root}/log').rsplit('/', 1)[-1]}"
     fresh.write.mode("overwrite").parquet(fresh_path)
     fresh = spark.read.schema(log_schema).parquet(fresh_path)
-    if fresh.isEmpty() and current is not None:
-        return current
-    keys = fresh.select("user_id", "movie_id").distinct()
-    history = fresh if log is None else log.unionByName(fresh)
-    touched = _latest_per_pair(history.join(keys, ["user_id", "movie_id"], "left_semi"))
-    kept = None if current is None else current.join(keys, ["user_id", "movie_id"], "left_anti")
-    new_current = touched if kept is None else kept.unionByName(touched)
-    cur_path = versioned.commit(new_current, f"{root}/current")
-    versioned.commit(fresh, f"{root}/log")
-    return spark.read.schema(CURRENT_SCHEMA).parquet(cur_path)
+    keys = fresh.select("user_id", "movie_id").distinct().withColumn("bucket", _bucket_of())
+    # At most CURRENT_BUCKETS numbers reach the driver.
+    touched = {r[0] for r in keys.select("bucket").distinct().collect()}
+    if touched:
+        history = fresh if log is None else log.unionByName(fresh)
+        recomputed = _latest_per_pair(
+            history.join(keys.drop("bucket"), ["user_id", "movie_id"], "left_semi").distinct()
+        )
+        current = versioned.read_buckets(spark, f"{root}/current", CURRENT_SCHEMA, touched)
+        kept = None if current is None else current.join(keys.drop("bucket"), ["user_id", "movie_id"], "left_anti")
+        rewritten = recomputed if kept is None else kept.unionByName(recomputed)
+        versioned.commit_buckets(rewritten.withColumn("bucket", _bucket_of()), f"{root}/current")
+        versioned.commit(fresh, f"{root}/log")
+    current = versioned.read_buckets(spark, f"{root}/current", CURRENT_SCHEMA)
+    return current if current is not None else spark.createDataFrame([], CURRENT_SCHEMA)
 
 
 def latest_ratings_merge(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -73,3 +73,41 @@ def commit(df: DataFrame, root: str) -> str:
     path = next_version_path(df.sparkSession, root)
     df.write.mode("errorifexists").parquet(path)
     return path
+
+
+# ------------------------------------------------------------ bucketed tables
+# A keyed table split into hash buckets: each version folder holds only the
+# buckets it rewrote (``bucket=<k>`` sub-folders), and a bucket's current rows
+# are in the newest committed version that holds it.  An upsert touching few
+# keys therefore rewrites few buckets instead of the whole table.
+
+_BUCKET = re.compile(r"^bucket=(\d+)$")
+
+
+def latest_buckets(spark: SparkSession, root: str) -> dict[int, str]:
+    """Bucket number -> folder of its newest committed version."""
+    fs, _ = _fs(spark, root)
+    jvm = spark.sparkContext._jvm
+    found: dict[int, str] = {}
+    for _, path in committed_versions(spark, root):
+        for status in fs.listStatus(jvm.org.apache.hadoop.fs.Path(path)):
+            m = _BUCKET.match(status.getPath().getName())
+            if status.isDirectory() and m:
+                found[int(m.group(1))] = f"{path}/{status.getPath().getName()}"
+    return found
+
+
+def read_buckets(spark: SparkSession, root: str, schema: T.StructType, buckets=None) -> DataFrame | None:
+    """Current rows of all buckets, or of ``buckets`` only; None when there are none."""
+    paths = latest_buckets(spark, root)
+    chosen = [p for b, p in sorted(paths.items()) if buckets is None or b in buckets]
+    if not chosen:
+        return None
+    return spark.read.schema(schema).parquet(*chosen)
+
+
+def commit_buckets(df: DataFrame, root: str, bucket_col: str = "bucket") -> str:
+    """Write ``df`` (holding whole buckets) as the next version, one folder per bucket."""
+    path = next_version_path(df.sparkSession, root)
+    df.write.mode("errorifexists").partitionBy(bucket_col).parquet(path)
+    return path

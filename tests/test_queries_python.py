@@ -257,3 +257,31 @@ def test_profit_correlation_uses_cleaned_profit(spark, odd):
     both = d[["amount", "p"]].dropna()
     assert got[("amount", "profit")].pairs == len(both)
     assert math.isclose(got[("amount", "profit")].corr, both.amount.astype(float).corr(both.p), rel_tol=1e-9)
+
+
+def test_latest_ratings_upsert_rewrites_only_touched_buckets(spark, odd, scratch_dir):
+    from datetime import datetime
+
+    from tessera.sources import versioned
+
+    root = f"{scratch_dir}/current_ratings"
+    events = ratings.rating_events(spark, odd).select("user_id", "movie_id", "rating", "rated_at")
+    first = ratings.merge_latest_ratings(spark, events, root)
+    n_first = first.count()
+    # A made-up later re-rating of one existing pair, and one new pair.
+    pair = first.orderBy("user_id", "movie_id").first()
+    extra = spark.createDataFrame(
+        [(pair.user_id, pair.movie_id, 0.5, datetime(2030, 1, 1)), (10 ** 9, 1, 4.0, datetime(2030, 1, 1))],
+        "user_id long, movie_id long, rating double, rated_at timestamp_ntz",
+    )
+    merged = ratings.merge_latest_ratings(spark, extra, root)
+    rows = {(r.user_id, r.movie_id): r for r in merged.collect()}
+    assert len(rows) == n_first + 1
+    assert rows[(pair.user_id, pair.movie_id)].rating == 0.5
+    assert rows[(pair.user_id, pair.movie_id)].events == pair.events + 1
+    versions = versioned.committed_versions(spark, f"{root}/current")
+    newest = versions[-1][1]
+    import os
+    assert len([d for d in os.listdir(newest.replace("file:", "")) if d.startswith("bucket=")]) <= 2
+    again = ratings.merge_latest_ratings(spark, extra, root)
+    assert sorted(tuple(r) for r in again.collect()) == sorted(tuple(r) for r in merged.collect())
