@@ -46,7 +46,14 @@ def fit_forest(
         maxMemoryInMB=1024,
         cacheNodeIds=True,
     )
-    return rf.fit(train.withColumn(label, F.col(label).cast("double")))
+    data = train.withColumn(label, F.col(label).cast("double"))
+    # Each pass over the data aggregates split statistics per partition; a
+    # small table read from one file would train on a single core, so spread
+    # it over the cluster's parallelism first (large inputs are left alone).
+    parallelism = train.sparkSession.sparkContext.defaultParallelism
+    if data.rdd.getNumPartitions() < parallelism:
+        data = data.repartition(parallelism)
+    return rf.fit(data)
 
 
 def confusion_counts(
