@@ -19,7 +19,7 @@ from tessera.operators.distribution import box_summary, histogram
 from tessera.operators.profile import table_profile
 from tessera.operators.reshape import pivot_long, vocabulary
 from tessera.session import cut_lineage, run_dir
-from tessera.sources.tables import read_table, write_parquet
+from tessera.sources.tables import read_table, spread, write_parquet
 
 TS_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 DATE_FORMAT = "yyyy-MM-dd"
@@ -81,7 +81,7 @@ def web_events_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     a projection that picks each key's value, so it costs a single exchange.
     """
     out = run_dir(spark, "web_events")
-    raw = raw_params(spark, base_dir)
+    raw = spread(raw_params(spark, base_dir))
     ok = (
         parse_ntz("event_timestamp_kst", TS_FORMAT).isNotNull()
         & parse_ntz("user_first_touch_timestamp_kst", TS_FORMAT).isNotNull()

@@ -41,3 +41,17 @@ def snapshot(df: DataFrame, path: str) -> DataFrame:
     """
     write_parquet(df, path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a small input over the cluster's parallelism before heavy per-row work.
+
+    A table stored as one small file is read by a single task.  When ``df`` has
+    fewer partitions than the default parallelism it is repartitioned round
+    robin; inputs that already have enough partitions are returned unchanged,
+    so large tables never pay an extra shuffle.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism)
+    return df
