@@ -41,6 +41,12 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/tessera/{job}/run-{uuid.uuid4().hex[:12]}"
 
 
+#: Layout version of persistent state (keyed tables, stream checkpoints).  A
+#: change to how such state is stored or aggregated bumps it, so old state is
+#: never read with new code.
+STATE_VERSION = 2
+
+
 def stable_dir(spark: SparkSession, job: str, *inputs: str) -> str:
     """A folder that is the same on every run of ``job`` over the same inputs.
 
@@ -49,7 +55,7 @@ def stable_dir(spark: SparkSession, job: str, *inputs: str) -> str:
     """
     ident = "|".join(os.path.abspath(p) if "://" not in p else p for p in inputs)
     digest = hashlib.sha1(ident.encode("utf-8")).hexdigest()[:16]
-    return f"{shared_dir(spark)}/tessera/{job}/{digest}"
+    return f"{shared_dir(spark)}/tessera/state-v{STATE_VERSION}/{job}/{digest}"
 
 
 def cut_lineage(df):
