@@ -18,7 +18,7 @@ from tessera.operators.calendar import month_calendar, month_start
 from tessera.operators.distribution import correlation_matrix, zscore
 from tessera.operators.profile import describe_text, distinct_counts
 from tessera.operators.reshape import pivot_long, vocabulary
-from tessera.operators.sets import membership
+from tessera.operators.sets import membership, set_except, set_intersect, set_union
 from tessera.session import cut_lineage, run_dir
 from tessera.sources.tables import read_table, write_parquet
 
@@ -240,6 +240,29 @@ def customer_year_sets(spark: SparkSession, base_dir: str) -> DataFrame:
     return membership(o, "customer", "year", {"in_2018": 2018, "in_2019": 2019})
 
 
+def _customers_in(spark: SparkSession, base_dir: str, year: int) -> DataFrame:
+    """Distinct normalised customers with a dated order in ``year``."""
+    o = orders(spark, base_dir)
+    return o.where(
+        (o.order_day >= F.lit(f"{year}-01-01").cast("date")) & (o.order_day < F.lit(f"{year + 1}-01-01").cast("date"))
+    ).select(norm_name("customer_name").alias("customer")).where(F.col("customer").isNotNull())
+
+
+def customers_both_years(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Customers who ordered in 2018 and again in 2019 (set intersection)."""
+    return set_intersect(_customers_in(spark, base_dir, 2018), _customers_in(spark, base_dir, 2019))
+
+
+def customers_either_year(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Customers who ordered in 2018 or in 2019 (set union)."""
+    return set_union(_customers_in(spark, base_dir, 2018), _customers_in(spark, base_dir, 2019))
+
+
+def customers_lost_after_2018(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Customers who ordered in 2018 but not in 2019 (set difference)."""
+    return set_except(_customers_in(spark, base_dir, 2018), _customers_in(spark, base_dir, 2019))
+
+
 def customer_name_variants(spark: SparkSession, base_dir: str) -> DataFrame:
     """Raw spellings and distinct orders per normalised (stripped, lower-case) name."""
     o = orders(spark, base_dir).select(
@@ -364,3 +387,15 @@ SELECT "column", sum(n)::BIGINT AS count, count(*) AS "unique", max(CASE WHEN k
        max(CASE WHEN k = 1 THEN n END)::BIGINT AS freq
 FROM r GROUP BY "column"
 """
+
+_YEAR_CUSTOMERS = """
+WITH c AS (SELECT DISTINCT year(try_strptime(order_date, '%d-%m-%Y')) AS y,
+                  nullif(lower(regexp_replace(customer_name, '^\\s+|\\s+$', '', 'g')), '') AS customer
+           FROM shop_orders),
+a AS (SELECT customer FROM c WHERE y = 2018 AND customer IS NOT NULL),
+b AS (SELECT customer FROM c WHERE y = 2019 AND customer IS NOT NULL)
+"""
+
+CUSTOMERS_BOTH_YEARS_SQL = _YEAR_CUSTOMERS + "SELECT customer FROM a INTERSECT SELECT customer FROM b"
+CUSTOMERS_EITHER_YEAR_SQL = _YEAR_CUSTOMERS + "SELECT customer FROM a UNION SELECT customer FROM b"
+CUSTOMERS_LOST_AFTER_2018_SQL = _YEAR_CUSTOMERS + "SELECT customer FROM a EXCEPT SELECT customer FROM b"

@@ -57,6 +57,9 @@ CASES = {
     "top_customers_in_year": (shop.top_customers_in_year, shop.TOP_CUSTOMERS_2018_SQL),
     "customer_year_sets": (shop.customer_year_sets, shop.CUSTOMER_YEAR_SETS_SQL),
     "customer_name_variants": (shop.customer_name_variants, shop.CUSTOMER_NAME_VARIANTS_SQL),
+    "customers_both_years": (shop.customers_both_years, shop.CUSTOMERS_BOTH_YEARS_SQL),
+    "customers_either_year": (shop.customers_either_year, shop.CUSTOMERS_EITHER_YEAR_SQL),
+    "customers_lost_after_2018": (shop.customers_lost_after_2018, shop.CUSTOMERS_LOST_AFTER_2018_SQL),
     "distinct_counts": (shop.distinct_counts_report, shop.DISTINCT_COUNTS_SQL),
     "describe_non_numeric": (shop.describe_orders_text, shop.DESCRIBE_ORDERS_TEXT_SQL),
     "roster_position_counts": (volleyball.roster_position_counts, volleyball.ROSTER_POSITION_COUNTS_SQL),
