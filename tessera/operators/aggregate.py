@@ -84,6 +84,10 @@ def ratio_of_sums(df: DataFrame, group_cols: list[str], num: str, den: str, name
     )
 
 
-def sum_per_distinct(df: DataFrame, group_cols: list[str], value: str, member: str) -> Column:
-    """Expression for sum(value) / count(distinct member) rounded half to even to a long."""
-    return F.rint(safe_div(F.sum(value), F.count_distinct(member))).cast("long")
+def per_distinct(total: Column, members: Column) -> Column:
+    """``total / members`` rounded half to even to a whole number (null for no members).
+
+    With ``total = sum(value)`` and ``members = count(distinct member)`` this is
+    a group's total per distinct member, such as revenue per order.
+    """
+    return F.rint(safe_div(total, members)).cast("long")

@@ -9,8 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions import safe_div
-from tessera.operators.aggregate import argmax_row
+from tessera.operators.aggregate import argmax_row, ratio_of_sums
 from tessera.operators.distribution import (
     correlation_matrix,
     grid_counts,
@@ -50,9 +49,7 @@ def day_time_pivot(spark: SparkSession, base_dir: str) -> DataFrame:
 def tip_per_guest(spark: SparkSession, base_dir: str) -> DataFrame:
     """sum(tip) / sum(size) per (day, time): a ratio of totals."""
     b = bills(spark, base_dir).where(F.col("tip").isNotNull())
-    return b.groupBy("day", "time").agg(F.sum("tip").alias("tips"), F.sum("size").alias("guests")).withColumn(
-        "tip_per_guest", safe_div(F.col("tips"), F.col("guests"))
-    )
+    return ratio_of_sums(b, ["day", "time"], "tip", "size", ("tips", "guests", "tip_per_guest"))
 
 
 def best_day_by_tips(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions import accounting_amount, norm_name, parse_date, round_half_even, safe_div
 from tessera.functions.text import strip_space
-from tessera.operators.aggregate import top_k
+from tessera.operators.aggregate import per_distinct, top_k
 from tessera.operators.calendar import month_calendar, month_start
 from tessera.operators.distribution import correlation_matrix, zscore
 from tessera.operators.profile import describe_text, distinct_counts
@@ -127,9 +127,7 @@ def category_revenue_summary(spark: SparkSession, base_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("lines"),
         F.count_distinct("order_id").alias("orders"),
     )
-    return g.withColumn(
-        "amount_per_order", F.rint(safe_div(F.col("amount"), F.col("orders"))).cast("long")
-    )
+    return g.withColumn("amount_per_order", per_distinct(F.col("amount"), F.col("orders")))
 
 
 def profit_amount_correlation(spark: SparkSession, base_dir: str) -> DataFrame:
