@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tessera.functions import accounting_amount, norm_name, parse_date, round_half_even, safe_div
 from tessera.functions.text import strip_space
 from tessera.operators.aggregate import per_distinct, top_k
-from tessera.operators.calendar import month_calendar, month_start
+from tessera.operators.calendar import month_calendar, month_start, resample_monthly
 from tessera.operators.distribution import correlation_matrix, zscore
 from tessera.operators.profile import describe_text, distinct_counts
 from tessera.operators.reshape import pivot_long, vocabulary
@@ -203,13 +203,11 @@ def monthly_distinct_customers(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def monthly_amount_month_end(spark: SparkSession, base_dir: str) -> DataFrame:
     """Sales amount and lines per month, labelled by the month's last day; empty months 0."""
-    s = sales_lines(spark, base_dir).select(month_start("order_date").alias("month"), "amount")
-    m = s.groupBy("month").agg(F.sum("amount").alias("amount"), F.count(F.lit(1)).alias("lines"))
-    return month_calendar(s, "month").join(m, "month", "left").select(
-        F.last_day("month").alias("month_end"),
-        F.coalesce("amount", F.lit(0)).cast("long").alias("amount"),
-        F.coalesce("lines", F.lit(0)).cast("long").alias("lines"),
-    )
+    s = sales_lines(spark, base_dir)
+    return resample_monthly(
+        s, "order_date", {"amount": F.sum("amount"), "lines": F.count(F.lit(1))},
+        fill={"amount": 0, "lines": 0}, label="end",
+    ).select("month_end", F.col("amount").cast("long"), F.col("lines").cast("long"))
 
 
 # --------------------------------------------------------------- customers

@@ -16,7 +16,7 @@ from tessera.functions import parse_date, parse_ntz, percent_decode, round_half_
 from tessera.functions.timefmt import unix_micros_ntz
 from tessera.operators.aggregate import share_of_total
 from tessera.operators.distribution import box_summary, histogram
-from tessera.operators.profile import table_profile
+from tessera.operators.profile import date_coverage, table_profile
 from tessera.operators.reshape import pivot_long, vocabulary
 from tessera.session import cut_lineage, run_dir
 from tessera.sources.tables import read_table, spread, write_parquet
@@ -155,11 +155,7 @@ def event_date_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
     p = raw_params(spark, base_dir).select(
         parse_date("event_date_kst", DATE_FORMAT).alias("d"), parse_ntz("event_timestamp_kst", TS_FORMAT).alias("t")
     )
-    return p.agg(
-        F.min("d").alias("first_date"), F.max("d").alias("last_date"),
-        F.count_distinct("d").alias("days"),
-        F.min("t").alias("first_ts"), F.max("t").alias("last_ts"),
-    )
+    return date_coverage(p, "d", "t")
 
 
 def event_name_share(spark: SparkSession, base_dir: str) -> DataFrame:
