@@ -13,6 +13,30 @@ def as_features(df: DataFrame, array_col: str, name: str = "features") -> DataFr
     return df.withColumn(name, array_to_vector(F.transform(array_col, lambda v: v.cast("double"))))
 
 
+def _parse_mb(text: str) -> int:
+    units = {"k": 1 / 1024, "m": 1, "g": 1024, "t": 1024 * 1024}
+    text = text.strip().lower().rstrip("b")
+    if text and text[-1] in units:
+        return int(float(text[:-1]) * units[text[-1]])
+    return int(text) // (1 << 20)
+
+
+def stats_budget_mb(spark) -> int:
+    """Memory for split statistics per training task, from the executor heap.
+
+    Every concurrently running task holds its own statistics, so the heap is
+    shared by the task slots; the budget stays within MLlib's default of 256 MB.
+    """
+    sc = spark.sparkContext
+    if sc.master.startswith("local"):
+        heap_mb = sc._jvm.java.lang.Runtime.getRuntime().maxMemory() // (1 << 20)
+        slots = sc.defaultParallelism
+    else:
+        heap_mb = _parse_mb(spark.conf.get("spark.executor.memory", "1g"))
+        slots = int(spark.conf.get("spark.executor.cores", "1"))
+    return int(max(32, min(256, heap_mb // (4 * max(1, slots)))))
+
+
 def fit_forest(
     train: DataFrame,
     label: str,
@@ -41,9 +65,9 @@ def fit_forest(
         subsamplingRate=1.0,
         bootstrap=bootstrap,
         minInstancesPerNode=1,
-        # More nodes per pass over the data and cached node ids: fewer passes
-        # per tree level on deep trees.
-        maxMemoryInMB=1024,
+        # Statistics memory sized to the heap each task can use; cached node
+        # ids save recomputing each row's node on deep trees.
+        maxMemoryInMB=stats_budget_mb(train.sparkSession),
         cacheNodeIds=True,
     )
     data = train.withColumn(label, F.col(label).cast("double"))
