@@ -15,6 +15,7 @@ from tessera.functions import is_half_step
 from tessera.operators import recommend as rec
 from tessera.operators.sampling import seeded_split
 from tessera.plans.movies import movie_tags
+from tessera.session import cut_lineage
 from tessera.sources.tables import read_table
 
 SPLIT_SEED = 33
@@ -37,7 +38,11 @@ def rating_split(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _sides(spark, base_dir):
-    s = rating_split(spark, base_dir)
+    # Every predictor reads the split several times (test rows, training means,
+    # profiles, the global mean).  Left lazy, each read would re-scan and
+    # re-de-duplicate both feeds with its own filter pushed below the
+    # de-duplication; checkpointing the split makes that shuffle happen once.
+    s = cut_lineage(rating_split(spark, base_dir))
     train = s.where(F.col("split") == "train").drop("split")
     test = s.where(F.col("split") == "test").drop("split")
     return train, test
