@@ -7,6 +7,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tessera.sources.tables import spread
+
 
 def as_features(df: DataFrame, array_col: str, name: str = "features") -> DataFrame:
     """Numeric array column -> dense ML vector column."""
@@ -70,14 +72,10 @@ def fit_forest(
         maxMemoryInMB=stats_budget_mb(train.sparkSession),
         cacheNodeIds=True,
     )
-    data = train.withColumn(label, F.col(label).cast("double"))
     # Each pass over the data aggregates split statistics per partition; a
-    # small table read from one file would train on a single core, so spread
-    # it over the cluster's parallelism first (large inputs are left alone).
-    parallelism = train.sparkSession.sparkContext.defaultParallelism
-    if data.rdd.getNumPartitions() < parallelism:
-        data = data.repartition(parallelism)
-    return rf.fit(data)
+    # small table read from one file would train on a single core, so it is
+    # spread over the cluster first (large inputs are left alone).
+    return rf.fit(spread(train.withColumn(label, F.col(label).cast("double"))))
 
 
 def confusion_counts(
