@@ -26,8 +26,9 @@ def _parse_mb(text: str) -> int:
 def stats_budget_mb(spark) -> int:
     """Memory for split statistics per training task, from the executor heap.
 
-    Every concurrently running task holds its own statistics, so the heap is
-    shared by the task slots; the budget stays within MLlib's default of 256 MB.
+    Every concurrently running task holds its own statistics, so a quarter of
+    the heap is shared by the task slots, up to 1 GB per task (more statistics
+    per pass means fewer passes over the data).
     """
     sc = spark.sparkContext
     if sc.master.startswith("local"):
@@ -36,7 +37,7 @@ def stats_budget_mb(spark) -> int:
     else:
         heap_mb = _parse_mb(spark.conf.get("spark.executor.memory", "1g"))
         slots = int(spark.conf.get("spark.executor.cores", "1"))
-    return int(max(32, min(256, heap_mb // (4 * max(1, slots)))))
+    return int(max(32, min(1024, heap_mb // (4 * max(1, slots)))))
 
 
 def fit_forest(
