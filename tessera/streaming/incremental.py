@@ -6,9 +6,11 @@ failure or restart, it overwrites its own folders with the same content, so
 the sink is idempotent and the query's checkpoint gives exactly-once results.
 
 State is a set of distinct rows (``seen``), kept as one Parquet folder per
-batch on shared storage and compacted into one folder every few batches.  A batch keeps only rows not seen before, finds the
-groups they touch, recomputes those groups from all seen rows and writes a new
-version of the result table in which only those groups changed (an upsert).
+batch on shared storage and compacted into one folder every few batches.  A
+batch keeps only rows not seen before, finds the groups they touch and
+recomputes those groups from all seen rows.  The result table is split into
+hash buckets; a batch writes a new version of only the buckets holding changed
+groups (an upsert), so its cost follows the changes, not the table size.
 """
 
 from __future__ import annotations
@@ -19,11 +21,16 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from tessera.sources.versioned import _fs
+from pyspark.sql import functions as F
+
+from tessera.sources.versioned import _fs, commit_buckets, read_buckets
 
 _BATCH = re.compile(r"^b-(\d{9})$")
 _COMPACT = re.compile(r"^c-(\d{9})$")
 
+#: Hash buckets of a result table.
+RESULT_BUCKETS = 64
+
 #: Every this many batches, a batch also writes a compacted copy of all state
 #: seen so far, so later batches read one folder plus the few after it.
 COMPACT_EVERY = 16
@@ -65,9 +72,9 @@ def _state_before(spark: SparkSession, seen_root: str, batch_id: int) -> list[st
 
 
 def latest_result(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
-    """The newest committed result version (empty before the first batch)."""
-    versions = _batches(spark, f"{root}/result")
-    return _read(spark, [versions[-1][1]] if versions else [], schema)
+    """The current result table (empty before the first batch)."""
+    current = read_buckets(spark, f"{root}/result", schema)
+    return current if current is not None else spark.createDataFrame([], schema)
 
 
 def upsert_batch(
@@ -93,13 +100,17 @@ def upsert_batch(
     fresh.write.mode("overwrite").parquet(batch_path(f"{root}/seen", batch_id))
     fresh = spark.read.schema(seen_schema).parquet(batch_path(f"{root}/seen", batch_id))
 
-    groups = fresh.select(*group_cols).distinct()
-    history = _read(spark, earlier + [batch_path(f"{root}/seen", batch_id)], seen_schema)
-    recomputed = aggregate(history.join(groups, group_cols, "left_semi"))
-    previous = [p for b, p in _batches(spark, f"{root}/result") if b < batch_id]
-    current = _read(spark, previous[-1:], result_schema)
-    kept = current.join(groups, group_cols, "left_anti")
-    merged = kept.unionByName(recomputed.select(*result_schema.fieldNames()))
-    merged.write.mode("overwrite").parquet(batch_path(f"{root}/result", batch_id))
+    bucket = F.pmod(F.xxhash64(*group_cols), F.lit(RESULT_BUCKETS)).cast("int")
+    groups = fresh.select(*group_cols).distinct().withColumn("bucket", bucket)
+    # At most RESULT_BUCKETS numbers reach the driver.
+    touched = {r[0] for r in groups.select("bucket").distinct().collect()}
+    if touched:
+        keys = groups.drop("bucket")
+        history = _read(spark, earlier + [batch_path(f"{root}/seen", batch_id)], seen_schema)
+        recomputed = aggregate(history.join(keys, group_cols, "left_semi")).select(*result_schema.fieldNames())
+        current = read_buckets(spark, f"{root}/result", result_schema, touched)
+        merged = recomputed if current is None else current.join(keys, group_cols, "left_anti").unionByName(recomputed)
+        commit_buckets(merged.withColumn("bucket", bucket), f"{root}/result")
     if batch_id % COMPACT_EVERY == COMPACT_EVERY - 1:
-        history.write.mode("overwrite").parquet(batch_path(f"{root}/seen", batch_id, "c"))
+        every = _read(spark, earlier + [batch_path(f"{root}/seen", batch_id)], seen_schema)
+        every.write.mode("overwrite").parquet(batch_path(f"{root}/seen", batch_id, "c"))
