@@ -269,3 +269,15 @@ UNION ALL SELECT '10_to_20', count_if(total_bill >= 10 AND total_bill < 20) FROM
 UNION ALL SELECT '20_to_30', count_if(total_bill >= 20 AND total_bill < 30) FROM bills
 UNION ALL SELECT '30_plus', count_if(total_bill >= 30) FROM bills
 """
+
+BILL_TIP_GRID_SQL = """
+WITH b AS (SELECT total_bill AS x, tip AS y FROM bills WHERE tip IS NOT NULL AND total_bill IS NOT NULL),
+s AS (SELECT min(x) AS xa, max(x) AS xb, min(y) AS ya, max(y) AS yb FROM b),
+e AS (SELECT CASE WHEN xa = xb THEN xa - 0.5 ELSE xa END AS xlo, CASE WHEN xa = xb THEN xb + 0.5 ELSE xb END AS xhi,
+             CASE WHEN ya = yb THEN ya - 0.5 ELSE ya END AS ylo, CASE WHEN ya = yb THEN yb + 0.5 ELSE yb END AS yhi FROM s),
+xe AS (SELECT i, i * ((xhi - xlo) / 10.0) + xlo AS edge FROM e, range(1, 10) r(i)),
+ye AS (SELECT i, i * ((yhi - ylo) / 10.0) + ylo AS edge FROM e, range(1, 10) r(i)),
+cells AS (SELECT (SELECT count(*) FROM xe WHERE b.x >= xe.edge)::INT AS bill_bin,
+                 (SELECT count(*) FROM ye WHERE b.y >= ye.edge)::INT AS tip_bin FROM b)
+SELECT bill_bin, tip_bin, count(*) AS parties FROM cells GROUP BY bill_bin, tip_bin
+"""

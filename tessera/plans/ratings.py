@@ -281,3 +281,15 @@ SELECT vals.rating::DOUBLE AS rating,
        (SELECT movie_id FROM tm) AS movie_id, (SELECT user_id FROM tu) AS user_id
 FROM vals
 """
+
+RATINGS_PER_USER_DENSITY_SQL = """
+WITH v AS (SELECT DISTINCT * FROM ratings WHERE """ + _VALID + """),
+c AS (SELECT user_id, count(*)::DOUBLE AS c FROM v GROUP BY user_id),
+s AS (SELECT count(*) AS n, stddev_samp(c) * pow(count(*)::DOUBLE, -0.2) AS h, min(c) AS lo, max(c) AS hi FROM c),
+g AS (SELECT i AS point,
+             CASE WHEN i = 199 THEN hi + 3 * h
+                  ELSE i * (((hi + 3 * h) - (lo - 3 * h)) / 199.0) + (lo - 3 * h) END AS x
+      FROM s, range(0, 200) r(i))
+SELECT g.point::INT AS point, g.x, sum(exp(-pow(g.x - c.c, 2) / (2 * s.h * s.h))) / (s.n * s.h * sqrt(2 * pi())) AS density
+FROM g CROSS JOIN c CROSS JOIN s GROUP BY g.point, g.x, s.n, s.h
+"""

@@ -26,6 +26,7 @@ CASES = {
     "tip_rate_by_group": (bills.tip_rate_by_group, bills.TIP_RATE_BY_GROUP_SQL),
     "bill_dummies": (bills.bill_dummies, bills.BILL_DUMMIES_SQL),
     "bill_histogram": (bills.bill_histogram, bills.BILL_HISTOGRAM_SQL),
+    "bill_tip_grid": (bills.bill_tip_grid, bills.BILL_TIP_GRID_SQL),
     "tip_mean_interval": (bills.tip_mean_interval, bills.TIP_MEAN_INTERVAL_SQL),
     "describe_numeric": (bills.describe_bills, bills.DESCRIBE_BILLS_SQL),
     "describe_bills_by_day": (bills.describe_bills_by_day, bills.DESCRIBE_BILLS_BY_DAY_SQL),
@@ -39,6 +40,7 @@ CASES = {
     "popular_movies": (ratings.popular_movies, ratings.POPULAR_MOVIES_SQL),
     "ratings_activity_profile": (ratings.ratings_activity_profile, ratings.ACTIVITY_PROFILE_SQL),
     "rater_drilldown": (ratings.rater_drilldown, ratings.RATER_DRILLDOWN_SQL),
+    "ratings_per_user_density": (ratings.ratings_per_user_density, ratings.RATINGS_PER_USER_DENSITY_SQL),
     "rating_split": (recommend.rating_split, recommend.RATING_SPLIT_SQL),
     "cold_start_counts": (recommend.cold_start_counts, recommend.COLD_START_COUNTS_SQL),
     "baseline_predictions": (recommend.baseline_predictions, recommend.BASELINE_PREDICTIONS_SQL),
