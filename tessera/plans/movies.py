@@ -178,3 +178,15 @@ SEEDED_SAMPLE_SQL = """
 SELECT movie_id, title, genres FROM movies
 ORDER BY ('0x' || substr(md5('7:' || movie_id::VARCHAR), 1, 8))::UBIGINT, movie_id LIMIT 100
 """
+
+CLEAN_CATALOGUE_SQL = """
+WITH m AS (SELECT movie_id, """ + _STRIP.format("title") + """ AS t FROM movies),
+tags AS (SELECT DISTINCT movie_id, """ + _STRIP.format("g") + """ AS genre
+         FROM (SELECT movie_id, unnest(string_split(genres, '|')) AS g FROM movies)),
+c AS (SELECT movie_id, count(*) AS n FROM tags WHERE genre <> '' GROUP BY movie_id)
+SELECT m.movie_id, m.t AS title,
+       CASE WHEN regexp_matches(m.t, '\\((\\d{4})\\)\\z') THEN regexp_extract(m.t, '\\((\\d{4})\\)\\z', 1) ELSE '2050' END
+         AS year,
+       coalesce(c.n, 0)::INT AS genre_count
+FROM m LEFT JOIN c USING (movie_id)
+"""

@@ -395,3 +395,11 @@ b AS (SELECT customer FROM c WHERE y = 2019 AND customer IS NOT NULL)
 CUSTOMERS_BOTH_YEARS_SQL = _YEAR_CUSTOMERS + "SELECT customer FROM a INTERSECT SELECT customer FROM b"
 CUSTOMERS_EITHER_YEAR_SQL = _YEAR_CUSTOMERS + "SELECT customer FROM a UNION SELECT customer FROM b"
 CUSTOMERS_LOST_AFTER_2018_SQL = _YEAR_CUSTOMERS + "SELECT customer FROM a EXCEPT SELECT customer FROM b"
+
+ORDER_QUANTITY_ARRAYS_SQL = """
+WITH l AS (SELECT DISTINCT * FROM order_details)
+SELECT order_id, list_sort(list(quantity)) AS quantities, list_sort(list(quantity))[1:3] AS first3,
+       list_sort(list(DISTINCT quantity)) AS distinct_quantities, count(quantity)::INT AS n,
+       min(quantity) AS min, max(quantity) AS max, avg(quantity) AS mean
+FROM l GROUP BY order_id
+"""

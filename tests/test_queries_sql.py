@@ -34,6 +34,8 @@ CASES = {
     "bill_correlation_matrix": (bills.bill_correlation_matrix, bills.BILL_CORRELATION_SQL),
     "bill_size_bands": (bills.bill_size_bands, bills.BILL_SIZE_BANDS_SQL),
     "release_year_counts": (movies.release_year_counts, movies.RELEASE_YEAR_COUNTS_SQL),
+    "movie_catalogue_build": (movies.movie_catalogue_build, movies.CLEAN_CATALOGUE_SQL),
+    "catalogue_csv_export": (movies.catalogue_csv_export, movies.CLEAN_CATALOGUE_SQL),
     "genre_vocabulary": (movies.genre_vocabulary, movies.GENRE_VOCABULARY_SQL),
     "seeded_sample": (movies.seeded_catalogue_sample, movies.SEEDED_SAMPLE_SQL),
     "rating_value_counts": (ratings.rating_value_counts, ratings.RATING_VALUE_COUNTS_SQL),
@@ -59,6 +61,7 @@ CASES = {
     "top_customers_in_year": (shop.top_customers_in_year, shop.TOP_CUSTOMERS_2018_SQL),
     "customer_year_sets": (shop.customer_year_sets, shop.CUSTOMER_YEAR_SETS_SQL),
     "customer_name_variants": (shop.customer_name_variants, shop.CUSTOMER_NAME_VARIANTS_SQL),
+    "order_quantity_arrays": (shop.order_quantity_arrays, shop.ORDER_QUANTITY_ARRAYS_SQL),
     "customers_both_years": (shop.customers_both_years, shop.CUSTOMERS_BOTH_YEARS_SQL),
     "customers_either_year": (shop.customers_either_year, shop.CUSTOMERS_EITHER_YEAR_SQL),
     "customers_lost_after_2018": (shop.customers_lost_after_2018, shop.CUSTOMERS_LOST_AFTER_2018_SQL),
