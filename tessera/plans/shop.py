@@ -403,3 +403,36 @@ SELECT order_id, list_sort(list(quantity)) AS quantities, list_sort(list(quantit
        min(quantity) AS min, max(quantity) AS max, avg(quantity) AS mean
 FROM l GROUP BY order_id
 """
+
+_PROFIT = """CASE WHEN regexp_full_match(p, '\\((\\d+)\\)') THEN -(regexp_extract(p, '\\((\\d+)\\)', 1)::DECIMAL(18,2))
+            WHEN regexp_full_match(p, '-(\\d+)') THEN -(regexp_extract(p, '-(\\d+)', 1)::DECIMAL(18,2))
+            WHEN regexp_full_match(p, '(\\d+)') THEN regexp_extract(p, '(\\d+)', 1)::DECIMAL(18,2) END"""
+
+SALES_TABLE_SQL = """
+WITH o AS (SELECT order_id, try_strptime(order_date, '%d-%m-%Y')::DATE AS d, customer_name, state, city
+           FROM (SELECT DISTINCT * FROM shop_orders)),
+l AS (SELECT *, regexp_replace(profit, '^\\s+|\\s+$', '', 'g') AS p FROM (SELECT DISTINCT * FROM order_details))
+SELECT l.order_id, o.d AS order_date, regexp_replace(o.customer_name, '^\\s+|\\s+$', '', 'g') AS customer_name,
+       o.state, o.city, l.amount, """ + _PROFIT + """ AS profit, l.quantity, l.category, l.sub_category
+FROM l JOIN o USING (order_id) WHERE o.d IS NOT NULL
+"""
+
+PROFIT_AMOUNT_CORRELATION_SQL = """
+WITH s AS (SELECT *, regexp_replace(profit, '^\\s+|\\s+$', '', 'g') AS p FROM (SELECT DISTINCT * FROM order_details)),
+l AS (SELECT amount::DOUBLE AS a, (""" + _PROFIT + """)::DOUBLE AS b, quantity::DOUBLE AS c FROM s),
+p AS (
+  SELECT 'amount' AS var_a, 'profit' AS var_b, corr(a, b) AS r, count(*) AS n,
+         stddev_samp(a) AS sa, stddev_samp(b) AS sb FROM l WHERE a IS NOT NULL AND b IS NOT NULL
+  UNION ALL SELECT 'amount', 'quantity', corr(a, c), count(*), stddev_samp(a), stddev_samp(c)
+            FROM l WHERE a IS NOT NULL AND c IS NOT NULL
+  UNION ALL SELECT 'profit', 'quantity', corr(b, c), count(*), stddev_samp(b), stddev_samp(c)
+            FROM l WHERE b IS NOT NULL AND c IS NOT NULL),
+d AS (
+  SELECT 'amount' AS var_a, count(a) AS n, stddev_samp(a) AS s FROM l
+  UNION ALL SELECT 'profit', count(b), stddev_samp(b) FROM l
+  UNION ALL SELECT 'quantity', count(c), stddev_samp(c) FROM l),
+pc AS (SELECT var_a, var_b, CASE WHEN sa > 0 AND sb > 0 THEN greatest(-1.0, least(1.0, r)) END AS corr, n FROM p)
+SELECT var_a, var_b, corr, n AS pairs FROM pc
+UNION ALL SELECT var_b, var_a, corr, n FROM pc
+UNION ALL SELECT var_a, var_a, CASE WHEN s > 0 THEN 1.0 END, n FROM d
+"""

@@ -416,3 +416,34 @@ EVENT_KEY_CATALOGUE_SQL = """
 SELECT event_name, list_sort(list(DISTINCT key)) AS keys, count(DISTINCT key)::INT AS n_keys
 FROM web_event_params GROUP BY event_name
 """
+
+ENGAGEMENT_TIME_BOX_SQL = """
+WITH e AS (SELECT user_pseudo_id, event_timestamp_kst, event_name,
+                  min(CASE WHEN key = 'engagement_time_msec' THEN int_value END) AS v,
+                  min(CASE WHEN key = 'page_title' THEN string_value END) AS page_title
+           FROM web_event_params WHERE event_name = 'user_engagement' GROUP BY ALL),
+x AS (SELECT page_title, v::DOUBLE AS v FROM e WHERE v IS NOT NULL AND page_title IS NOT NULL),
+q AS (SELECT page_title, count(*) AS n, quantile_cont(v, 0.25) AS q1, quantile_cont(v, 0.5) AS med,
+             quantile_cont(v, 0.75) AS q3 FROM x GROUP BY page_title)
+SELECT q.page_title, q.n, q.q1, q.med AS median, q.q3,
+       min(CASE WHEN x.v >= q.q1 - 1.5 * (q.q3 - q.q1) THEN x.v END) AS low_whisker,
+       max(CASE WHEN x.v <= q.q3 + 1.5 * (q.q3 - q.q1) THEN x.v END) AS high_whisker,
+       count_if(x.v < q.q1 - 1.5 * (q.q3 - q.q1) OR x.v > q.q3 + 1.5 * (q.q3 - q.q1)) AS outliers
+FROM q JOIN x USING (page_title) GROUP BY q.page_title, q.n, q.q1, q.med, q.q3
+"""
+
+CLICK_TO_VIEW_LATENCY_SQL = """
+WITH e AS (SELECT DISTINCT user_pseudo_id, event_name, """ + _TS + """ AS ts FROM web_event_params
+           WHERE event_name IN ('click', 'page_view')),
+c AS (SELECT user_pseudo_id, ts FROM e WHERE event_name = 'click' AND ts IS NOT NULL),
+v AS (SELECT user_pseudo_id, ts AS vts FROM e WHERE event_name = 'page_view' AND ts IS NOT NULL),
+l AS (SELECT (epoch_us(v.vts) - epoch_us(c.ts)) / 1000000.0 AS lat
+      FROM c ASOF JOIN v ON c.user_pseudo_id = v.user_pseudo_id AND c.ts < v.vts),
+q AS (SELECT count(*) AS n, quantile_cont(lat, 0.25) AS q1, quantile_cont(lat, 0.5) AS med,
+             quantile_cont(lat, 0.75) AS q3 FROM l)
+SELECT q.n AS clicks, q.q1, q.med AS median, q.q3,
+       min(CASE WHEN l.lat >= q.q1 - 1.5 * (q.q3 - q.q1) THEN l.lat END) AS low_whisker,
+       max(CASE WHEN l.lat <= q.q3 + 1.5 * (q.q3 - q.q1) THEN l.lat END) AS high_whisker,
+       count_if(l.lat < q.q1 - 1.5 * (q.q3 - q.q1) OR l.lat > q.q3 + 1.5 * (q.q3 - q.q1)) AS outliers
+FROM q CROSS JOIN l GROUP BY q.n, q.q1, q.med, q.q3
+"""

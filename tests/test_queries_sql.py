@@ -53,6 +53,8 @@ CASES = {
     "content_based_eval": (recommend.content_based_eval, recommend.CONTENT_BASED_EVAL_SQL),
     "explain_prediction": (recommend.explain_prediction, recommend.EXPLAIN_PREDICTION_SQL),
     "order_values_report": (shop.order_values, shop.ORDER_VALUES_SQL),
+    "shop_ingest": (shop.shop_ingest, shop.SALES_TABLE_SQL),
+    "profit_amount_correlation": (shop.profit_amount_correlation, shop.PROFIT_AMOUNT_CORRELATION_SQL),
     "category_revenue_summary": (shop.category_revenue_summary, shop.CATEGORY_REVENUE_SQL),
     "order_value_zscores": (shop.order_value_zscores, shop.ORDER_VALUE_ZSCORES_SQL),
     "monthly_category_mix": (shop.monthly_category_mix, shop.MONTHLY_CATEGORY_MIX_SQL),
@@ -85,6 +87,8 @@ CASES = {
     "page_engagement": (web.page_engagement, web.PAGE_ENGAGEMENT_SQL),
     "click_domain_counts": (web.click_domain_counts, web.CLICK_DOMAIN_COUNTS_SQL),
     "session_summary": (web.session_summary, web.SESSION_SUMMARY_SQL),
+    "engagement_time_box_summary": (web.engagement_time_box_summary, web.ENGAGEMENT_TIME_BOX_SQL),
+    "click_to_view_latency": (web.click_to_view_latency, web.CLICK_TO_VIEW_LATENCY_SQL),
     "table_profile": (web.table_profile_report, web.TABLE_PROFILE_SQL),
     "event_key_catalogue": (web.event_key_catalogue, web.EVENT_KEY_CATALOGUE_SQL),
 }
