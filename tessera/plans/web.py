@@ -447,3 +447,14 @@ SELECT q.n AS clicks, q.q1, q.med AS median, q.q3,
        count_if(l.lat < q.q1 - 1.5 * (q.q3 - q.q1) OR l.lat > q.q3 + 1.5 * (q.q3 - q.q1)) AS outliers
 FROM q CROSS JOIN l GROUP BY q.n, q.q1, q.med, q.q3
 """
+
+USER_SCROLL_HISTOGRAM_SQL = """
+WITH e AS (SELECT DISTINCT user_pseudo_id, event_timestamp_kst FROM web_event_params WHERE event_name = 'scroll'),
+c AS (SELECT user_pseudo_id, count(*)::DOUBLE AS c FROM e GROUP BY user_pseudo_id),
+s AS (SELECT min(c) AS a, max(c) AS b FROM c),
+b AS (SELECT CASE WHEN a = b THEN a - 0.5 ELSE a END AS lo, CASE WHEN a = b THEN b + 0.5 ELSE b END AS hi FROM s),
+edges AS (SELECT i, CASE WHEN i = 20 THEN hi ELSE i * ((hi - lo) / 20.0) + lo END AS edge FROM b, range(0, 21) r(i)),
+binned AS (SELECT (SELECT count(*) FROM edges WHERE i BETWEEN 1 AND 19 AND c.c >= edge) AS bin FROM c)
+SELECT l.i::INT AS bin, l.edge AS lo, h.edge AS hi, (SELECT count(*) FROM binned WHERE binned.bin = l.i) AS users
+FROM edges l JOIN edges h ON h.i = l.i + 1
+"""

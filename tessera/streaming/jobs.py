@@ -137,3 +137,14 @@ def streaming_user_rating_means(spark: SparkSession, base_dir: str) -> DataFrame
     stream = valid_rating_rows(stream_table(spark, base_dir, "ratings"))
     run_upsert_stream(stream, root, ["user_id"], _user_means_aggregate, USER_MEANS_SCHEMA)
     return latest_result(spark, root, USER_MEANS_SCHEMA)
+
+
+# ------------------------------------------------------- expected-result SQL
+# After the whole stream, the per-user table equals this DuckDB statement over
+# a view named ``ratings``.
+USER_RATING_MEANS_SQL = """
+WITH v AS (SELECT DISTINCT user_id, movie_id, rating, rated_epoch FROM ratings
+           WHERE rating IS NOT NULL AND rating BETWEEN 0.5 AND 5.0 AND rating * 2 = floor(rating * 2))
+SELECT user_id, count(*) AS ratings, avg(rating) AS mean_rating, max(rated_epoch) AS last_rated_epoch
+FROM v GROUP BY user_id
+"""

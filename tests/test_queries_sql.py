@@ -89,6 +89,7 @@ CASES = {
     "session_summary": (web.session_summary, web.SESSION_SUMMARY_SQL),
     "engagement_time_box_summary": (web.engagement_time_box_summary, web.ENGAGEMENT_TIME_BOX_SQL),
     "click_to_view_latency": (web.click_to_view_latency, web.CLICK_TO_VIEW_LATENCY_SQL),
+    "user_activity_distribution": (web.user_activity_distribution, web.USER_SCROLL_HISTOGRAM_SQL),
     "table_profile": (web.table_profile_report, web.TABLE_PROFILE_SQL),
     "event_key_catalogue": (web.event_key_catalogue, web.EVENT_KEY_CATALOGUE_SQL),
 }
