@@ -190,3 +190,11 @@ SELECT m.movie_id, m.t AS title,
        coalesce(c.n, 0)::INT AS genre_count
 FROM m LEFT JOIN c USING (movie_id)
 """
+
+# White space as in the tokenizer: ASCII spaces and controls plus every Unicode
+# separator (the RE2 spelling of Java's Unicode white-space class).
+TITLE_TOKENS_SQL = """
+WITH t AS (SELECT movie_id, regexp_extract_all(title, '[^\\s\\x{0B}\\x{85}\\pZ]+') AS toks FROM movies),
+u AS (SELECT movie_id, toks, unnest(range(len(toks))) AS p FROM t)
+SELECT movie_id, p::INT AS position, toks[p + 1] AS token, length(toks[p + 1])::INT AS length FROM u
+"""
