@@ -198,3 +198,15 @@ WITH t AS (SELECT movie_id, regexp_extract_all(title, '[^\\s\\x{0B}\\x{85}\\pZ]+
 u AS (SELECT movie_id, toks, unnest(range(len(toks))) AS p FROM t)
 SELECT movie_id, p::INT AS position, toks[p + 1] AS token, length(toks[p + 1])::INT AS length FROM u
 """
+
+MULTI_HOT_GENRES_SQL = """
+WITH tags AS (SELECT DISTINCT movie_id, """ + _STRIP.format("g") + """ AS genre
+              FROM (SELECT movie_id, unnest(string_split(genres, '|')) AS g FROM movies)),
+per AS (SELECT movie_id, list(genre) AS tags FROM tags WHERE genre <> '' GROUP BY movie_id),
+vocab AS (SELECT list_sort(list(DISTINCT genre)) AS v FROM tags WHERE genre <> '')
+SELECT m.movie_id,
+       list_transform(vocab.v, lambda x: CASE WHEN list_contains(coalesce(per.tags, []), x) THEN 1 ELSE 0 END)
+         AS flags,
+       vocab.v AS genres_sorted
+FROM movies m CROSS JOIN vocab LEFT JOIN per USING (movie_id)
+"""
