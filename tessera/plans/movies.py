@@ -210,3 +210,21 @@ SELECT m.movie_id,
        vocab.v AS genres_sorted
 FROM movies m CROSS JOIN vocab LEFT JOIN per USING (movie_id)
 """
+
+# Pearson correlation of 0/1 indicators from counts: with N titles, n_a and n_b
+# titles per tag and n_ab titles with both,
+# (N n_ab - n_a n_b) / sqrt(n_a (N - n_a) n_b (N - n_b)).
+GENRE_CORRELATION_SQL = """
+WITH tags AS (SELECT DISTINCT movie_id, """ + _STRIP.format("g") + """ AS genre
+              FROM (SELECT movie_id, unnest(string_split(genres, '|')) AS g FROM movies)),
+t AS (SELECT * FROM tags WHERE genre <> ''),
+n AS (SELECT count(*)::DOUBLE AS n FROM movies),
+c AS (SELECT genre, count(*)::DOUBLE AS k FROM t GROUP BY genre),
+co AS (SELECT a.genre AS ga, b.genre AS gb, count(*)::DOUBLE AS k FROM t a JOIN t b USING (movie_id) GROUP BY ALL)
+SELECT ca.genre AS genre_a, cb.genre AS genre_b,
+       CASE WHEN ca.k < n.n AND cb.k < n.n THEN
+            CASE WHEN ca.genre = cb.genre THEN 1.0
+                 ELSE greatest(-1.0, least(1.0, (n.n * coalesce(co.k, 0) - ca.k * cb.k)
+                                                 / sqrt(ca.k * (n.n - ca.k) * cb.k * (n.n - cb.k)))) END END AS corr
+FROM c ca CROSS JOIN c cb CROSS JOIN n LEFT JOIN co ON co.ga = ca.genre AND co.gb = cb.genre
+"""

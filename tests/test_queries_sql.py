@@ -40,6 +40,7 @@ CASES = {
     "seeded_sample": (movies.seeded_catalogue_sample, movies.SEEDED_SAMPLE_SQL),
     "title_tokens": (movies.title_tokens, movies.TITLE_TOKENS_SQL),
     "multi_hot_genres": (movies.multi_hot_genres, movies.MULTI_HOT_GENRES_SQL),
+    "genre_correlation": (movies.genre_correlation, movies.GENRE_CORRELATION_SQL),
     "rating_value_counts": (ratings.rating_value_counts, ratings.RATING_VALUE_COUNTS_SQL),
     "popular_movies": (ratings.popular_movies, ratings.POPULAR_MOVIES_SQL),
     "ratings_activity_profile": (ratings.ratings_activity_profile, ratings.ACTIVITY_PROFILE_SQL),
