@@ -293,3 +293,28 @@ g AS (SELECT i AS point,
 SELECT g.point::INT AS point, g.x, sum(exp(-pow(g.x - c.c, 2) / (2 * s.h * s.h))) / (s.n * s.h * sqrt(2 * pi())) AS density
 FROM g CROSS JOIN c CROSS JOIN s GROUP BY g.point, g.x, s.n, s.h
 """
+
+# Valid rating events of both feeds: bulk epoch seconds as UTC wall time, and
+# hand-typed text in exactly one of the three accepted shapes.
+_EVENTS_CTE = """
+b AS (SELECT user_id, movie_id, rating, (to_timestamp(rated_epoch) AT TIME ZONE 'UTC') AS rated_at, 'bulk' AS source
+      FROM (SELECT DISTINCT * FROM ratings)),
+m AS (SELECT user_id, movie_id, rating, regexp_replace(rated_at, '^\\s+|\\s+$', '', 'g') AS t
+      FROM (SELECT DISTINCT * FROM manual_ratings)),
+mp AS (SELECT user_id, movie_id, rating,
+              CASE WHEN regexp_full_match(t, '\\d{4}-\\d{2}-\\d{2} \\d{2}:\\d{2}:\\d{2}') THEN try_strptime(t, '%Y-%m-%d %H:%M:%S')
+                   WHEN regexp_full_match(t, '\\d{4}/\\d{2}/\\d{2} \\d{2}:\\d{2}') THEN try_strptime(t, '%Y/%m/%d %H:%M')
+                   WHEN regexp_full_match(t, '\\d{4}-\\d{2}-\\d{2}') THEN try_strptime(t, '%Y-%m-%d') END AS rated_at,
+              'manual' AS source FROM m),
+ev AS (SELECT * FROM (SELECT * FROM b UNION ALL SELECT * FROM mp)
+       WHERE """ + _VALID + """ AND rated_at IS NOT NULL)
+"""
+
+RATINGS_INGEST_SQL = "WITH " + _EVENTS_CTE + " SELECT user_id, movie_id, rating, rated_at, source FROM ev"
+
+LATEST_RATINGS_SQL = "WITH " + _EVENTS_CTE + """
+, d AS (SELECT DISTINCT user_id, movie_id, rating, rated_at FROM ev),
+r AS (SELECT *, row_number() OVER (PARTITION BY user_id, movie_id ORDER BY rated_at DESC, rating DESC) AS k,
+             count(*) OVER (PARTITION BY user_id, movie_id) AS events FROM d)
+SELECT user_id, movie_id, rating, rated_at, events FROM r WHERE k = 1
+"""

@@ -42,6 +42,8 @@ CASES = {
     "multi_hot_genres": (movies.multi_hot_genres, movies.MULTI_HOT_GENRES_SQL),
     "genre_correlation": (movies.genre_correlation, movies.GENRE_CORRELATION_SQL),
     "rating_value_counts": (ratings.rating_value_counts, ratings.RATING_VALUE_COUNTS_SQL),
+    "ratings_ingest": (ratings.ratings_ingest, ratings.RATINGS_INGEST_SQL),
+    "latest_ratings_merge": (ratings.latest_ratings_merge, ratings.LATEST_RATINGS_SQL),
     "popular_movies": (ratings.popular_movies, ratings.POPULAR_MOVIES_SQL),
     "ratings_activity_profile": (ratings.ratings_activity_profile, ratings.ACTIVITY_PROFILE_SQL),
     "rater_drilldown": (ratings.rater_drilldown, ratings.RATER_DRILLDOWN_SQL),
