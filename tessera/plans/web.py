@@ -458,3 +458,27 @@ binned AS (SELECT (SELECT count(*) FROM edges WHERE i BETWEEN 1 AND 19 AND c.c >
 SELECT l.i::INT AS bin, l.edge AS lo, h.edge AS hi, (SELECT count(*) FROM binned WHERE binned.bin = l.i) AS users
 FROM edges l JOIN edges h ON h.i = l.i + 1
 """
+
+_ISO = "'\\d{4}-\\d{2}-\\d{2} \\d{2}:\\d{2}:\\d{2}\\.\\d{6}'"
+
+WEB_EVENTS_SQL = """
+WITH r AS (SELECT * FROM web_event_params
+           WHERE regexp_full_match(event_timestamp_kst, """ + _ISO + """) AND """ + _TS + """ IS NOT NULL
+             AND regexp_full_match(user_first_touch_timestamp_kst, """ + _ISO + """)
+             AND try_strptime(user_first_touch_timestamp_kst, '%Y-%m-%d %H:%M:%S.%f') IS NOT NULL
+             AND regexp_full_match(event_date_kst, '\\d{4}-\\d{2}-\\d{2}')
+             AND try_strptime(event_date_kst, '%Y-%m-%d') IS NOT NULL),
+k AS (SELECT user_pseudo_id, event_timestamp_kst, event_name, key,
+             min(coalesce(string_value, int_value::VARCHAR)) AS value FROM r GROUP BY ALL),
+p AS (SELECT user_pseudo_id, event_timestamp_kst, event_name, map_from_entries(list({'k': key, 'v': value})) AS params
+      FROM k GROUP BY ALL),
+e AS (SELECT user_pseudo_id, event_timestamp_kst, event_name, min(event_date_kst) AS d,
+             min(user_first_touch_timestamp_kst) AS f, min(geo_continent) AS geo_continent,
+             min(geo_country) AS geo_country, min(traffic_source_medium) AS traffic_source_medium,
+             min(traffic_source) AS traffic_source FROM r GROUP BY ALL)
+SELECT e.user_pseudo_id, strptime(e.event_timestamp_kst, '%Y-%m-%d %H:%M:%S.%f') AS event_ts,
+       strptime(e.d, '%Y-%m-%d')::DATE AS event_date, e.event_name,
+       strptime(e.f, '%Y-%m-%d %H:%M:%S.%f') AS first_touch_ts, p.params,
+       e.geo_continent, e.geo_country, e.traffic_source_medium, e.traffic_source
+FROM e JOIN p USING (user_pseudo_id, event_timestamp_kst, event_name)
+"""

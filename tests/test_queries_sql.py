@@ -83,6 +83,7 @@ CASES = {
     "air_quality_daily": (air.air_quality_daily, air.AIR_QUALITY_DAILY_SQL),
     "air_quality_coverage": (air.air_quality_coverage, air.AIR_QUALITY_COVERAGE_SQL),
     "air_quality_monthly": (air.air_quality_monthly, air.AIR_QUALITY_MONTHLY_SQL),
+    "web_events_ingest": (web.web_events_ingest, web.WEB_EVENTS_SQL),
     "daily_active_users": (web.daily_active_users, web.DAILY_ACTIVE_USERS_SQL),
     "event_date_coverage": (web.event_date_coverage, web.EVENT_DATE_COVERAGE_SQL),
     "event_name_share": (web.event_name_share, web.EVENT_NAME_SHARE_SQL),
@@ -111,6 +112,8 @@ def _norm(v):
         return v
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
+    if isinstance(v, dict):
+        return tuple(sorted((k, _norm(x)) for k, x in v.items()))
     return v
 
 
