@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import decontaminate, exact_dedup, near_dedup, packing, toxicity
+from tessera.llm import decontaminate, exact_dedup, html_text, licenses, lm_score, near_dedup, packing, token_counts, toxicity, warc
+from tessera.session import run_dir
 
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -60,3 +61,30 @@ def benchmark_passages(spark: SparkSession, base_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document's pieces and their places in sequences of 4096 tokens."""
     return packing.pack(_table(spark, base_dir, "documents"))
+
+
+def licence_notices(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Licence phrases and notices in each document."""
+    return licenses.scan_licences(_table(spark, base_dir, "documents"))
+
+
+def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The visible text of each page."""
+    return html_text.extract_text(_table(spark, base_dir, "pages").select("page_id", "url", "html")).drop("html")
+
+
+def page_archives(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write all pages to WARC archives and list the records that the archives hold."""
+    path = run_dir(spark, "page_archives")
+    warc.write_archives(_table(spark, base_dir, "pages"), path)
+    return warc.read_archives(spark, path, payloads=False).drop("payload")
+
+
+def document_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The number of unigram tokens of each document."""
+    return token_counts.count_tokens(_table(spark, base_dir, "documents").select("doc_id", "text")).drop("text")
+
+
+def text_probabilities(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Probability of each document under a model that a seventh of the documents is held out from."""
+    return lm_score.score_texts(_table(spark, base_dir, "documents"), _fold("doc_id", 7) == 2)

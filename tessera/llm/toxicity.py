@@ -51,8 +51,10 @@ NEGATION_REACH = 3
 
 #: Lengths of the word beginnings whose weights are learned.
 SHORTEST, LONGEST = 3, 8
-#: Standard errors taken off the learned log odds.
-MARGIN = 3.0
+#: Standard errors taken off the learned log odds, and the least weight that then counts.
+MARGIN, LEAST = 3.0, 0.8
+#: A beginning gives way to one a letter longer whose weight is less by no more than this.
+EXPLAINED = 0.6
 
 
 @dataclass(frozen=True)
@@ -175,8 +177,10 @@ def learn_grammar(
     counts = rows.select("text", "toxic").mapInPandas(_beginnings, "stem string, toxic long, clean long")
     hits, misses = F.sum("toxic") + 0.5, F.sum("clean") + 0.5
     weight = F.log(hits / n_toxic) - F.log(misses / n_clean) - MARGIN * F.sqrt(1 / hits + 1 / misses)
-    best = counts.groupBy("stem").agg(weight.alias("weight")).where("weight > 0").orderBy(F.desc("weight"), "stem").limit(most_stems)
-    return Grammar({r["stem"]: r["weight"] for r in best.collect()}, math.log(n_toxic / n_clean) if totals else -2.0)
+    best = counts.groupBy("stem").agg(weight.alias("weight")).where(F.col("weight") > LEAST).orderBy(F.desc("weight"), "stem").limit(most_stems)
+    found = {r["stem"]: r["weight"] for r in best.collect()}
+    explained = {stem[:-1] for stem, w in found.items() if w >= found.get(stem[:-1], math.inf) - EXPLAINED}
+    return Grammar({stem: w for stem, w in found.items() if stem not in explained}, math.log(n_toxic / n_clean) if totals else -2.0)
 
 
 def drop_toxic(docs: DataFrame, grammar: Grammar, text: str = "text", threshold: float = 0.5) -> DataFrame:
