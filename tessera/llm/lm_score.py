@@ -40,7 +40,7 @@ RATE, START = 0.02, 0.3
 #: Hash of the token that ends each text; no word hashes to it but by chance.
 END = np.int64(1)
 #: Characters of the texts that are read as one block.
-BLOCK = 16_000_000
+BLOCK = 8_000_000
 
 _CODED = pa.schema(
     {
@@ -57,7 +57,7 @@ _CODED = pa.schema(
 
 def code_block(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Distinct word hashes; the tokens of all texts as indices into them; the end of each text."""
-    folded = pc.ascii_trim_whitespace(pc.ascii_lower(pc.fill_null(texts.cast(pa.large_string()), "")))
+    folded = pc.ascii_trim_whitespace(pc.ascii_lower(pc.fill_null(texts, "")))
     split = pc.ascii_split_whitespace(folded)
     coded = split.flatten().dictionary_encode()
     hashes = [xxhash.xxh64_intdigest(word) for word in coded.dictionary.to_pylist()]
@@ -178,7 +178,7 @@ def _coded(docs: DataFrame, doc_id: str, text: str, held_out: Column) -> DataFra
             cuts = [0, *np.flatnonzero(np.diff(sizes // BLOCK)) + 1, len(part)]
             for start, end in zip(cuts[:-1], cuts[1:], strict=True):
                 some = part.slice(start, end - start)
-                words, tokens, ends = code_block(some["text"])
+                words, tokens, ends = code_block(pa.array(some["text"].to_pylist(), pa.large_string()))
                 held = some["held_out"].to_numpy(zero_copy_only=False)
                 counts = np.bincount(tokens[np.repeat(~held, np.diff(ends, prepend=0))], minlength=len(words))
                 texts = [t.astype("<i4").tobytes() for t in np.split(tokens, ends[:-1])]

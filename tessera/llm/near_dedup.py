@@ -17,7 +17,7 @@ Two documents with a similarity of exactly 0.8 miss all bands with probability
 from __future__ import annotations
 
 import math
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Iterator
 from hashlib import blake2b
 
@@ -30,6 +30,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm.components import connected_components
+from tessera.llm.texts import in_slices
 from tessera.session import run_dir
 
 REGISTERS, BAND = 128, 4
@@ -39,6 +40,10 @@ BASE = 1.001
 PERCENT = 80
 #: Pairs whose estimated similarity is below this are no reason to compare their neighbourhood.
 RELATED = 0.5
+#: Characters of the texts whose words a task looks up together.
+READ_TOGETHER = 4_000_000
+#: Bits of the filter that keeps most texts without near duplicates out of the last step.
+FILTER_BITS = 1 << 23
 #: Most nodes of a cluster that a task compares with each other.
 TOGETHER = 500
 
@@ -47,7 +52,12 @@ _ODD = np.random.default_rng(7).integers(0, 2**31, REGISTERS, dtype=np.uint32) *
 
 def shingle_sets(texts: pd.Series, size: int) -> Iterator[np.ndarray]:
     """The sorted distinct shingle hashes of each text: of ``size`` words, or of all words if fewer."""
-    folded = pc.ascii_trim_whitespace(pc.ascii_lower(pc.fill_null(pa.array(texts, pa.large_string()), "")))
+    for some in in_slices(texts, READ_TOGETHER):
+        yield from _shingle_sets(some, size)
+
+
+def _shingle_sets(texts: list[str], size: int) -> Iterator[np.ndarray]:
+    folded = pc.ascii_trim_whitespace(pc.ascii_lower(pa.array(texts, pa.large_string())))
     words = pc.ascii_split_whitespace(folded)
     coded = words.flatten().dictionary_encode()
     codes = np.fromiter(map(xxhash.xxh64_intdigest, coded.dictionary.to_pylist()), "u8", len(coded.dictionary))
@@ -95,35 +105,38 @@ def likely_similarity(a: np.ndarray, b: np.ndarray, size_a: np.ndarray, size_b:
     return (low + high) / 2
 
 
-def linked(a: set[int], b: set[int]) -> bool:
-    shared = len(a & b)
-    return 100 * shared >= PERCENT * (len(a) + len(b) - shared)
+def linked(shared: int, size_a: int, size_b: int) -> bool:
+    """Whether sets of these sizes with so many common shingles are near duplicates."""
+    return 100 * shared >= PERCENT * (size_a + size_b - shared)
 
 
-def spanning_links(sets: list[set[int]], still_open: list[bool]) -> Iterator[tuple[int, int]]:
+def spanning_links(sets: list[np.ndarray], still_open: list[bool]) -> Iterator[tuple[int, int]]:
     """Links that connect whatever is connected by links with an open end.
 
     Sets that share enough must share one of their rarest shingles, so only those are looked up.
     """
-    frequency = Counter(s for one in sets for s in one)
-    rarest = [
-        sorted(one, key=lambda s: (frequency[s], s))[: len(one) - math.ceil(len(one) * PERCENT / 100) + 1] for one in sets
-    ]
-    holders = defaultdict(set)
-    for i, some in enumerate(rarest):
-        for s in some:
-            holders[s].add(i)
+    every, codes = np.unique(np.concatenate(sets), return_inverse=True)
+    frequency, marked = np.bincount(codes), np.zeros(len(every), dtype=bool)
+    sets = np.split(codes, np.cumsum([len(one) for one in sets])[:-1])
+    rarest, holders = [], defaultdict(set)
+    for i, one in enumerate(sets):
+        most = len(one) - math.ceil(len(one) * PERCENT / 100) + 1
+        rarest.append(one[np.lexsort((one, frequency[one]))][:most].tolist())
+        for code in rarest[-1]:
+            holders[code].add(i)
     waiting = set(range(len(sets)))
     while waiting:
         queue = [waiting.pop()]
         while queue:
             i = queue.pop()
-            near = set().union(*(holders[s] for s in rarest[i])) & waiting
+            near = set().union(*(holders[code] for code in rarest[i])) & waiting
+            marked[sets[i]] = True
             for j in near:
-                if (still_open[i] or still_open[j]) and linked(sets[i], sets[j]):
+                if (still_open[i] or still_open[j]) and linked(int(marked[sets[j]].sum()), len(sets[i]), len(sets[j])):
                     waiting.remove(j)
                     queue.append(j)
                     yield i, j
+            marked[sets[i]] = False
 
 
 def _sketches(docs: DataFrame, doc_id: str, text: str, shingle_words: int) -> DataFrame:
@@ -146,11 +159,11 @@ def _similarity(a: pd.Series, b: pd.Series, size_a: pd.Series, size_b: pd.Series
 def related_pairs(nodes: DataFrame) -> DataFrame:
     """Pairs (``pivot``, ``node``, ``similarity``) that agree on a band and are likely similar."""
     width = 2 * BAND
-    keys = [F.substring("registers", 1 + width * k, width) for k in range(REGISTERS // BAND)]
-    bands = nodes.select("node", F.posexplode(F.array(*keys)).alias("band", "key"))
-    order = F.xxhash64("node", "band")
-    pivots = bands.groupBy("band", "key").agg(F.min(F.struct(order, "node"))["node"].alias("pivot"), F.count("*").alias("n"))
-    pairs = bands.join(pivots.where("n > 1"), ["band", "key"]).where("node != pivot").select("pivot", "node").distinct()
+    keys = [F.xxhash64(F.lit(k), F.substring("registers", 1 + width * k, width)) for k in range(REGISTERS // BAND)]
+    bands = nodes.select("node", F.explode(F.array(*keys)).alias("key"))
+    order = F.xxhash64("node", "key")
+    pivots = bands.groupBy("key").agg(F.min(F.struct(order, "node"))["node"].alias("pivot"), F.count("*").alias("n"))
+    pairs = bands.join(pivots.where("n > 1"), "key").where("node != pivot").select("pivot", "node").distinct()
     ends = nodes.select("node", "registers", "n_shingles")
     similarity = F.pandas_udf(_similarity, "double")
     return (
@@ -165,7 +178,7 @@ def related_pairs(nodes: DataFrame) -> DataFrame:
 def _links_within(members: DataFrame, shingle_words: int, *keys: str) -> DataFrame:
     def compare(group: pd.DataFrame) -> pd.DataFrame:
         group = group.drop_duplicates("node", ignore_index=True)
-        sets = [set(s.tolist()) for s in shingle_sets(group["text"], shingle_words)]
+        sets = list(shingle_sets(group["text"], shingle_words))
         found = spanning_links(sets, group["still_open"].tolist())
         nodes = group["node"].to_numpy()
         return pd.DataFrame([(nodes[i], nodes[j]) for i, j in found], columns=["a", "b"], dtype="int64")
@@ -189,7 +202,7 @@ def confirmed_links(members: DataFrame, pairs: DataFrame, shingle_words: int) ->
     @F.pandas_udf("boolean")
     def link(a: pd.Series, b: pd.Series) -> pd.Series:
         sets = zip(shingle_sets(a, shingle_words), shingle_sets(b, shingle_words), strict=True)
-        return pd.Series([linked(set(x.tolist()), set(y.tolist())) for x, y in sets])
+        return pd.Series([linked(len(np.intersect1d(x, y, assume_unique=True)), len(x), len(y)) for x, y in sets])
 
     large = members.where(F.col("size") > TOGETHER)
     closeness = pairs.select(F.explode(F.array("pivot", "node")).alias("node"), "similarity").groupBy("node").agg(F.avg("similarity").alias("closeness"))
@@ -219,6 +232,22 @@ def confirmed_links(members: DataFrame, pairs: DataFrame, shingle_words: int) ->
     return links.union(_links_within(rows.union(queries), shingle_words, "cluster", "block", "part"))
 
 
+def _likely_in(nodes: DataFrame, column: Column) -> Column:
+    """True for every value of ``nodes`` and few others; the filter's size is fixed."""
+    slots = nodes.select(F.pmod(F.xxhash64("node"), F.lit(FILTER_BITS)).alias("slot"))
+    words = slots.selectExpr("slot div 8 AS at", "shiftleft(1, cast(slot % 8 AS int)) AS bit")
+    table = words.groupBy("at").agg(F.bit_or("bit").alias("bits")).toPandas()  # FILTER_BITS / 8 rows at most
+    bits = np.zeros(FILTER_BITS // 8, dtype="u1")
+    bits[table["at"]] = table["bits"]
+    shared = nodes.sparkSession.sparkContext.broadcast(bits)
+
+    @F.pandas_udf("boolean")
+    def likely(slots: pd.Series) -> pd.Series:
+        return pd.Series((shared.value[slots // 8] >> (slots % 8).astype("u1") & 1).astype(bool))
+
+    return likely(F.pmod(F.xxhash64(column), F.lit(FILTER_BITS)))
+
+
 def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle_words: int = 5) -> DataFrame:
     """The group of near duplicates that each document belongs to.
 
@@ -243,6 +272,7 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     sizes = clusters.groupBy(F.col("component").alias("cluster")).agg(F.count("*").alias("size"))
     clusters = clusters.withColumnRenamed("component", "cluster").join(sizes, "cluster")
     texts = docs.select(F.col(doc_id).alias("node"), F.col(text).alias("text"))
+    texts = texts.where(_likely_in(clusters, F.col("node")))
     texts.join(clusters, "node").write.parquet(f"{base}/members")
     links = confirmed_links(spark.read.parquet(f"{base}/members"), pairs, shingle_words)
     groups = connected_components(links)

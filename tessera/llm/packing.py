@@ -20,7 +20,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.llm.word_tokens import in_slices, word_encoder
+from tessera.llm.texts import in_slices
+from tessera.llm.word_tokens import word_encoder
 from tessera.session import run_dir
 
 #: Id that ends every document.

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import string
+from collections.abc import Iterable, Iterator
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -28,3 +29,17 @@ def alnum_words(text: str | None) -> list[bytes]:
 def spaced_words(text: str | None) -> list[bytes]:
     """Words between ASCII white space, with A-Z lower-cased."""
     return (text or "").encode("utf-8", "replace").lower().split()
+
+
+def in_slices(texts: Iterable[str | None], characters: int) -> Iterator[list[str]]:
+    """Lists of texts with about ``characters`` characters together; a longer text is a list of its own."""
+    some: list[str] = []
+    size = 0
+    for text in texts:
+        some.append(text or "")
+        size += len(some[-1])
+        if size >= characters:
+            yield some
+            some, size = [], 0
+    if some:
+        yield some

@@ -10,7 +10,6 @@ with a special token's brackets, go through the whole tokenizer.
 from __future__ import annotations
 
 from array import array
-from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from itertools import chain
 
@@ -26,20 +25,6 @@ _PLAIN = regex.compile(r"[\x21-\x7e¡-įı-ɏ]+")
 _WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
 
 
-def in_slices(texts: Iterable[str | None], characters: int) -> Iterator[list[str]]:
-    """Lists of texts with about ``characters`` characters together; a longer text is a list of its own."""
-    some: list[str] = []
-    size = 0
-    for text in texts:
-        some.append(text or "")
-        size += len(some[-1])
-        if size >= characters:
-            yield some
-            some, size = [], 0
-    if some:
-        yield some
-
-
 class WordEncoder:
     """Encodes texts exactly as ``Tokenizer.encode(text, add_special_tokens=False)`` does."""
 
