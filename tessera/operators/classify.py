@@ -15,31 +15,6 @@ def as_features(df: DataFrame, array_col: str, name: str = "features") -> DataFr
     return df.withColumn(name, array_to_vector(F.transform(array_col, lambda v: v.cast("double"))))
 
 
-def _parse_mb(text: str) -> int:
-    units = {"k": 1 / 1024, "m": 1, "g": 1024, "t": 1024 * 1024}
-    text = text.strip().lower().rstrip("b")
-    if text and text[-1] in units:
-        return int(float(text[:-1]) * units[text[-1]])
-    return int(text) // (1 << 20)
-
-
-def stats_budget_mb(spark) -> int:
-    """Memory for split statistics per training task, from the executor heap.
-
-    Every concurrently running task holds its own statistics, so a quarter of
-    the heap is shared by the task slots, up to 1 GB per task (more statistics
-    per pass means fewer passes over the data).
-    """
-    sc = spark.sparkContext
-    if sc.master.startswith("local"):
-        heap_mb = sc._jvm.java.lang.Runtime.getRuntime().maxMemory() // (1 << 20)
-        slots = sc.defaultParallelism
-    else:
-        heap_mb = _parse_mb(spark.conf.get("spark.executor.memory", "1g"))
-        slots = int(spark.conf.get("spark.executor.cores", "1"))
-    return int(max(32, min(1024, heap_mb // (4 * max(1, slots)))))
-
-
 def fit_forest(
     train: DataFrame,
     label: str,
@@ -49,6 +24,7 @@ def fit_forest(
     max_depth: int = 20,
     max_bins: int = 32,
     bootstrap: bool = True,
+    stats_mb: int = 256,
 ):
     """Random forest with sqrt-feature subsets per split, as in common defaults.
 
@@ -56,6 +32,8 @@ def fit_forest(
     training is distributed by MLlib over the training partitions.  With
     ``bootstrap=False`` every tree sees all training rows and the trees differ
     only by their random feature subsets, which helps on small training sets.
+    ``stats_mb`` bounds a task's memory for split statistics; MLlib's random draws
+    depend on it, so it is fixed and not taken from the machine.
     """
     rf = RandomForestClassifier(
         labelCol=label,
@@ -70,7 +48,7 @@ def fit_forest(
         minInstancesPerNode=1,
         # Statistics memory sized to the heap each task can use; cached node
         # ids save recomputing each row's node on deep trees.
-        maxMemoryInMB=stats_budget_mb(train.sparkSession),
+        maxMemoryInMB=stats_mb,
         cacheNodeIds=True,
     )
     # Each pass over the data aggregates split statistics per partition; a

@@ -1,28 +1,14 @@
-"""Pivots, dummy coding and tag encodings.
-
-Data-dependent column sets need a vocabulary.  Callers may pass one; when they
-do not, it is discovered with a distinct query whose size is checked before it
-reaches the driver, so a runaway vocabulary fails instead of exhausting memory.
-"""
+"""Pivots, dummy coding and tag encodings."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Largest vocabulary fetched to the driver for a pivot or dummy coding.
-MAX_VOCABULARY = 10_000
-
 
-def vocabulary(df: DataFrame, column: str, limit: int = MAX_VOCABULARY) -> list:
-    """Sorted distinct non-null values of ``column``; fails beyond ``limit`` values."""
-    rows = (
-        df.where(F.col(column).isNotNull()).select(column).distinct()
-        .orderBy(column).limit(limit + 1).collect()
-    )
-    if len(rows) > limit:
-        raise ValueError(f"{column} has more than {limit} distinct values; pass a vocabulary")
-    return [r[0] for r in rows]
+def level_set(df: DataFrame, column: str) -> Column:
+    """The sorted distinct non-null values of ``column``, as an array that stays inside the plan."""
+    return df.agg(F.array_sort(F.collect_set(column))).scalar()
 
 
 def pivot_long(
@@ -30,52 +16,48 @@ def pivot_long(
     row_keys: list[str],
     pivot_col: str,
     measures: dict[str, Column],
-    levels: list | None = None,
+    levels: Column | None = None,
     fill: dict[str, object] | None = None,
 ) -> DataFrame:
     """Cross-tabulate and return it long: one row per (row key, pivot level).
 
     Every level appears for every row key, so absent combinations are explicit
-    (null, or ``fill`` per measure).  The work is one grouped aggregate with the
-    levels as pivot columns, then an unpivot of that small wide table; no cross
-    join of keys and levels is built.
+    (null, or ``fill`` per measure).  ``levels`` is an array column, by default
+    :func:`level_set` of ``pivot_col``.  Rows are aggregated per key and level
+    first; each key then looks up all levels among its own few results.
     """
-    levels = levels if levels is not None else vocabulary(df, pivot_col)
-    names = list(measures)
-    wide = df.groupBy(*row_keys).pivot(pivot_col, levels).agg(
-        *[expr.alias(name) for name, expr in measures.items()]
-    )
-
-    def cell(i, name):
-        # With a single measure Spark names pivot columns by level alone.
-        col = f"{levels[i]}" if len(names) == 1 else f"{levels[i]}_{name}"
-        return F.col(f"`{col}`")
-
-    entries = F.array(
-        *[
-            F.struct(
-                F.lit(level).alias(pivot_col),
-                *[cell(i, name).alias(name) for name in names],
-            )
-            for i, level in enumerate(levels)
-        ]
+    cells = df.groupBy(*row_keys, pivot_col).agg(*[expr.alias(name) for name, expr in measures.items()])
+    found = F.collect_list(F.when(F.col(pivot_col).isNotNull(), F.struct(pivot_col, F.struct(*measures))))
+    per_key = cells.groupBy(*row_keys).agg(F.map_from_entries(found).alias("__found"))
+    every = per_key.withColumn("__levels", level_set(df, pivot_col) if levels is None else levels)
+    long = every.select(*row_keys, "__found", F.explode("__levels").alias(pivot_col))
+    fill = fill or {}
+    values = [F.try_element_at("__found", F.col(pivot_col))[name] for name in measures]
+    return long.select(
+        *row_keys,
+        pivot_col,
+        *[(F.coalesce(v, F.lit(fill[n])) if n in fill else v).alias(n) for n, v in zip(measures, values, strict=True)],
     )
-    long = wide.select(*row_keys, F.inline(entries))
-    for name, value in (fill or {}).items():
-        long = long.withColumn(name, F.coalesce(F.col(name), F.lit(value)))
-    return long
 
 
 def one_hot_drop_first(df: DataFrame, columns: list[str], levels: dict[str, list] | None = None) -> DataFrame:
-    """Replace each column by 0/1 columns ``<column>_<level>``, dropping its first sorted level."""
-    levels = dict(levels or {})
-    out = df
+    """Replace each column by 0/1 columns ``<column>_<level>``, dropping its first sorted level.
+
+    Column names do not depend on case, so of levels that differ only in case the
+    later ones get a number: ``genre_Drama``, ``genre_drama_2``.  The levels become
+    columns and so are read to the Spark driver unless they are given.
+    """
+    coded, taken = [], {c.lower() for c in df.columns if c not in columns}
     for c in columns:
-        lv = sorted(levels.get(c) or vocabulary(df, c))
-        for level in lv[1:]:
-            out = out.withColumn(f"{c}_{level}", F.col(c).eqNullSafe(F.lit(level)).cast("int"))
-        out = out.drop(c)
-    return out
+        known = (levels or {}).get(c) or [r[0] for r in df.select(c).distinct().collect() if r[0] is not None]
+        for level in sorted(known)[1:]:
+            name, n = f"{c}_{level}", 1
+            while name.lower() in taken:
+                n += 1
+                name = f"{c}_{level}_{n}"
+            taken.add(name.lower())
+            coded.append(F.col(c).eqNullSafe(F.lit(level)).cast("int").alias(name))
+    return df.select(*[c for c in df.columns if c not in columns], *coded)
 
 
 def sorted_vocabulary_column(df: DataFrame, tags_col: str) -> Column:

@@ -8,14 +8,12 @@ matrix and error review read them back.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions import fraction_cut, seeded_u32
 from tessera.operators.classify import as_features, confusion_counts, fit_forest
-from tessera.session import run_dir
+from tessera.session import file_states, run_dir
 from tessera.sources.tables import read_table, table_path, write_parquet
 
 SPLIT_SEED = 42
@@ -28,12 +26,8 @@ _WRITTEN: dict[str, str] = {}
 
 
 def _input_key(spark: SparkSession, base_dir: str) -> str:
-    path = table_path(base_dir, "digit_images")
-    stamp = ""
-    if os.path.exists(path):
-        st = os.stat(path)
-        stamp = f"{st.st_size}:{st.st_mtime_ns}"
-    return f"{os.path.abspath(path)}|{stamp}|{spark.sparkContext.applicationId}"
+    files = sorted(file_states(spark, table_path(base_dir, "digit_images")))
+    return "\n".join([spark.sparkContext.applicationId, *files])
 
 
 def clear_prediction_cache() -> None:

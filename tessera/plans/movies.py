@@ -6,8 +6,6 @@ title under two ids; genres are ``|``-joined tags with repeats, odd case and nul
 
 from __future__ import annotations
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.stat import Correlation
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -84,57 +82,24 @@ def multi_hot_genres(spark: SparkSession, base_dir: str) -> DataFrame:
     return m.select("movie_id", multi_hot(F.col("tags"), F.col("genres_sorted")).alias("flags"), "genres_sorted")
 
 
-#: Largest tag vocabulary for the dense correlation matrix (its square is
-#: accumulated per task and sent to the driver once).
-MAX_CORRELATION_TAGS = 2_000
-
-
 def genre_correlation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Pearson correlation of every ordered pair of genre indicators over all titles.
 
-    MLlib folds the indicator vectors into a covariance matrix inside the tasks
-    (tree aggregation), so only one vocabulary-square matrix reaches the driver;
-    the vocabulary size is checked first.  The long output is sent back as one
-    row per tag holding its matrix row, and exploded on the executors.  A
-    constant indicator (a tag on no title or on every title) gives null.
+    For 0/1 indicators it follows from how many titles have each tag and each pair
+    of tags.  A constant indicator (a tag on every title) gives null.
     """
-    m = with_tags(movies(spark, base_dir))
-    # One job counts titles per tag and all titles: every title adds a row for
-    # the empty string, which can never be a tag.
-    counted = (
-        m.select(F.explode(F.concat(F.array(F.lit("")), F.col("tags"))).alias("g"))
-        .groupBy("g").agg(F.count(F.lit(1)).alias("n"))
-        .orderBy("g").limit(MAX_CORRELATION_TAGS + 2).collect()
-    )
-    schema = "genre_a string, genre_b string, corr double"
-    titles = counted[0]["n"] if counted else 0
-    counts = counted[1:]
-    if len(counts) > MAX_CORRELATION_TAGS:
-        raise ValueError("genre vocabulary too large for a dense correlation matrix")
-    if not counts:
-        return spark.createDataFrame([], schema)
-    vocab = [r["g"] for r in counts]
-    varies = [0 < r["n"] < titles for r in counts]
-    lit_vocab = F.array(*[F.lit(v) for v in vocab])
-    feats = m.select(
-        array_to_vector(F.transform(multi_hot(F.col("tags"), lit_vocab), lambda x: x.cast("double"))).alias("f")
-    )
-    size = len(vocab)
-    matrix = [[1.0]] if size == 1 else Correlation.corr(feats, "f", "pearson").head()[0].toArray().tolist()
-    rows = []
-    for i in range(size):
-        row = []
-        for j in range(size):
-            v = matrix[i][j]
-            if not (varies[i] and varies[j]) or v != v:
-                row.append(None)
-            else:
-                row.append(1.0 if i == j else max(-1.0, min(1.0, float(v))))
-        rows.append((vocab[i], row))
-    per_tag = spark.createDataFrame(rows, "genre_a string, corr array<double>")
-    return per_tag.select(
-        "genre_a", F.posexplode("corr").alias("j", "corr")
-    ).select("genre_a", lit_vocab[F.col("j")].alias("genre_b"), "corr")
+    m = with_tags(movies(spark, base_dir)).select("tags")
+    titles = m.agg(F.count(F.lit(1)).cast("double")).scalar()
+    pairs = m.select(F.explode("tags").alias("genre_a"), "tags").select("genre_a", F.explode("tags").alias("genre_b"))
+    both = pairs.groupBy("genre_a", "genre_b").agg(F.count(F.lit(1)).alias("n_both"))
+    single = both.where("genre_a = genre_b").select("genre_a", F.col("n_both").alias("n_a"))
+    every = single.agg(F.collect_list(F.struct(F.col("genre_a").alias("genre_b"), F.col("n_a").alias("n_b")))).scalar()
+    cells = single.withColumn("others", every).select("genre_a", "n_a", F.inline("others"))
+    cells = cells.join(both, ["genre_a", "genre_b"], "left").withColumn("titles", titles)
+    spread = F.sqrt(F.col("n_a") * (F.col("titles") - F.col("n_a"))) * F.sqrt(F.col("n_b") * (F.col("titles") - F.col("n_b")))
+    shared = F.col("titles") * F.coalesce("n_both", F.lit(0)) - F.col("n_a") * F.col("n_b")
+    corr = F.when(F.col("genre_a") == F.col("genre_b"), 1.0).otherwise(F.greatest(F.lit(-1.0), F.least(F.lit(1.0), shared / spread)))
+    return cells.select("genre_a", "genre_b", F.when(spread > 0, corr).alias("corr"))
 
 
 def title_tokens(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ step from 0.5 to 5.0; raw feeds repeat rows, which count once.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -94,6 +94,14 @@ def ratings_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.schema(RATING_EVENT_SCHEMA).parquet(f"{out}/ratings")
 
 
+def newest_ratings(spark: SparkSession, base_dir: str, n: int = 5) -> DataFrame:
+    """The last ``n`` ratings of both feeds in time order, numbered from the earliest."""
+    order = ["rated_at", "user_id", "movie_id", "rating", "source"]
+    last = rating_events(spark, base_dir).orderBy(*[F.desc(c) for c in order]).limit(n)
+    numbered = last.withColumn("position", F.row_number().over(Window.orderBy(*order)))
+    return numbered.select("position", "user_id", "movie_id", "rating", "rated_at", "source")
+
+
 def _latest_per_pair(events: DataFrame) -> DataFrame:
     """Latest event per (user, title), the highest rating breaking a time tie, and the event count."""
     order = F.struct(F.col("rated_at"), F.col("rating"))

@@ -15,8 +15,8 @@ from tessera.functions import is_half_step
 from tessera.operators import recommend as rec
 from tessera.operators.sampling import seeded_split
 from tessera.plans.movies import movie_tags
-from tessera.session import cut_lineage
-from tessera.sources.tables import read_table
+from tessera.session import run_dir
+from tessera.sources.tables import read_table, write_parquet
 
 SPLIT_SEED = 33
 TEST_FRACTION = 0.1
@@ -41,8 +41,11 @@ def _sides(spark, base_dir):
     # Every predictor reads the split several times (test rows, training means,
     # profiles, the global mean).  Left lazy, each read would re-scan and
     # re-de-duplicate both feeds with its own filter pushed below the
-    # de-duplication; checkpointing the split makes that shuffle happen once.
-    s = cut_lineage(rating_split(spark, base_dir))
+    # de-duplication; writing the split makes that shuffle happen once, and each
+    # read opens only the folder and the columns it needs.
+    path = run_dir(spark, "rating_split")
+    write_parquet(rating_split(spark, base_dir), path, ["split"])
+    s = spark.read.parquet(path)
     train = s.where(F.col("split") == "train").drop("split")
     test = s.where(F.col("split") == "test").drop("split")
     return train, test

@@ -17,7 +17,7 @@ from tessera.operators.aggregate import per_distinct, top_k
 from tessera.operators.calendar import month_calendar, month_start, resample_monthly
 from tessera.operators.distribution import correlation_matrix, zscore
 from tessera.operators.profile import describe_text, distinct_counts
-from tessera.operators.reshape import pivot_long, vocabulary
+from tessera.operators.reshape import level_set, pivot_long
 from tessera.operators.sets import membership, set_except, set_intersect, set_union
 from tessera.session import cut_lineage, run_dir
 from tessera.sources.tables import read_table, write_parquet
@@ -151,12 +151,21 @@ def describe_orders_text(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 # --------------------------------------------------------------- monthly
+def monthly_order_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Orders per year and month, for months that have any."""
+    day = parse_date("order_date", ORDER_DATE_FORMAT)
+    orders = read_table(spark, base_dir, "shop_orders").select("order_id", day.alias("day")).where("day is not null")
+    return orders.groupBy(F.year("day").alias("year"), F.month("day").alias("month")).agg(
+        F.count_distinct("order_id").alias("orders")
+    )
+
+
 def monthly_category_mix(spark: SparkSession, base_dir: str, write: bool = True) -> DataFrame:
     """Monthly quantity per category, the month total and each category's share.
 
     Months run from the first to the last month with a sale, gaps included; a
     category with no sale in a month shows 0.  The categories found in the
-    sales become pivot levels (a checked, bounded list), the month calendar is
+    sales become pivot levels, the month calendar is
     joined to the pivoted months, and the table is returned long.
     """
     # The join and the (month, category) aggregate run once; the result is
@@ -167,15 +176,14 @@ def monthly_category_mix(spark: SparkSession, base_dir: str, write: bool = True)
             F.sum("quantity").alias("quantity")
         )
     )
-    levels = vocabulary(monthly_raw, "category")
+    levels = level_set(monthly_raw, "category")
     monthly = pivot_long(monthly_raw, ["month"], "category", {"quantity": F.sum("quantity")}, levels)
     cal = month_calendar(monthly_raw, "month")
     cells = cal.join(monthly, "month", "left")
     # Calendar months without sales have no pivot row: give them every level.
-    empty = F.array(*[F.lit(level) for level in levels])
-    cells = cells.select(
+    cells = cells.withColumn("levels", levels).select(
         "month",
-        F.when(F.col("category").isNull(), empty).otherwise(F.array("category")).alias("cats"),
+        F.when(F.col("category").isNull(), F.col("levels")).otherwise(F.array("category")).alias("cats"),
         "quantity",
     ).select("month", F.explode("cats").alias("category"), F.coalesce("quantity", F.lit(0)).cast("long").alias("quantity"))
     totals = cells.groupBy("month").agg(F.sum("quantity").alias("month_total"))

@@ -17,7 +17,7 @@ from tessera.functions.timefmt import unix_micros_ntz
 from tessera.operators.aggregate import share_of_total
 from tessera.operators.distribution import box_summary, histogram
 from tessera.operators.profile import date_coverage, table_profile
-from tessera.operators.reshape import pivot_long, vocabulary
+from tessera.operators.reshape import level_set, pivot_long
 from tessera.session import cut_lineage, run_dir
 from tessera.sources.tables import read_table, write_parquet
 
@@ -177,7 +177,7 @@ def hourly_event_counts(spark: SparkSession, base_dir: str, name: str = "click")
 def user_event_pivot(spark: SparkSession, base_dir: str) -> DataFrame:
     """Events per (user, event name) for every user and every name; absent pairs are 0."""
     raw = raw_params(spark, base_dir)
-    names = vocabulary(raw, "event_name")
+    names = level_set(raw, "event_name")
     return pivot_long(events(raw), ["user_pseudo_id"], "event_name", {"events": F.count(F.lit(1))}, names,
                       fill={"events": 0}).select("user_pseudo_id", "event_name", F.col("events").cast("long"))
 
@@ -227,7 +227,41 @@ def user_activity_distribution(spark: SparkSession, base_dir: str, bins: int = 2
     return histogram(per_user, "c", bins, "users")
 
 
+def events_with_scroll_counts(spark: SparkSession, base_dir: str, bins: int = 20) -> DataFrame:
+    """Every event with the number of scrolls of its user, null for users without any.
+
+    Writes the events, heaviest scrollers first, and beside them the histogram of
+    the counts over events, in which busy users weigh more.
+    """
+    all_events = events(raw_params(spark, base_dir))
+    scrolls = all_events.where(F.col("event_name") == "scroll").groupBy("user_pseudo_id").agg(
+        F.count(F.lit(1)).alias("scroll_count")
+    )
+    counted = all_events.join(scrolls, "user_pseudo_id", "left").select(
+        "user_pseudo_id", parse_ntz("event_timestamp_kst", TS_FORMAT).alias("event_ts"), "event_name", "scroll_count"
+    )
+    out = run_dir(spark, "events_with_scroll_counts")
+    write_parquet(counted.orderBy(F.desc_nulls_last("scroll_count")), f"{out}/events")
+    written = spark.read.parquet(f"{out}/events")
+    write_parquet(histogram(written, "scroll_count", bins, "events"), f"{out}/histogram")
+    return written
+
+
 # ------------------------------------------------------------------ clicks
+def click_audience(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Clicks, clicking users and share of all clicks per country and per traffic medium."""
+    dimensions = ["geo_country", "traffic_source_medium"]
+    clicks = raw_params(spark, base_dir).where(F.col("event_name") == "click").groupBy(*EVENT_KEY).agg(
+        *[F.min(d).alias(d) for d in dimensions]
+    )
+    total = clicks.agg(F.count(F.lit(1))).scalar()
+    entries = F.array(*[F.struct(F.lit(d).alias("dimension"), F.col(d).alias("value")) for d in dimensions])
+    counted = clicks.select("user_pseudo_id", F.inline(entries)).groupBy("dimension", "value").agg(
+        F.count(F.lit(1)).alias("clicks"), F.count_distinct("user_pseudo_id").alias("users")
+    )
+    return counted.withColumn("share", F.col("clicks") / total)
+
+
 def click_domain_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Outbound clicks and distinct clicking users per link domain."""
     c = param_value(raw_params(spark, base_dir), "link_domain", ["click"])

@@ -8,18 +8,6 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-#: Settings the library is tuned for.  Callers building their own session may
-#: pass these to ``SparkSession.builder.config``; nothing here forces them.
-RECOMMENDED_CONF = {
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.coalescePartitions.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.execution.arrow.pyspark.enabled": "true",
-    "spark.ui.enabled": "false",
-}
-
-
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
@@ -44,18 +32,44 @@ def run_dir(spark: SparkSession, job: str) -> str:
 #: Layout version of persistent state (keyed tables, stream checkpoints).  A
 #: change to how such state is stored or aggregated bumps it, so old state is
 #: never read with new code.
-STATE_VERSION = 3
+STATE_VERSION = 4
+
+
+def file_states(spark: SparkSession, path: str) -> set[str]:
+    """Name, size and time of every data file below ``path``, on whatever store it lies."""
+    root = spark._jvm.org.apache.hadoop.fs.Path(path)
+    store = root.getFileSystem(spark._jsc.hadoopConfiguration())
+    states = set()
+    if store.exists(root):
+        files = store.listFiles(root, True)
+        while files.hasNext():
+            file = files.next()
+            if file.getPath().getName()[0] not in "_.":
+                states.add(f"{file.getPath()}|{file.getLen()}|{file.getModificationTime()}")
+    return states
 
 
 def stable_dir(spark: SparkSession, job: str, *inputs: str) -> str:
-    """A folder that is the same on every run of ``job`` over the same inputs.
+    """A folder that is the same on every run of ``job`` over the same or grown inputs.
 
     Keyed tables (upserts, streaming checkpoints) live here so that a rerun
-    continues where the previous run stopped.
+    continues where the previous run stopped.  The folder lists the input files
+    it has seen; once one of them has changed or gone, a new folder is begun.
     """
     ident = "|".join(os.path.abspath(p) if "://" not in p else p for p in inputs)
     digest = hashlib.sha1(ident.encode("utf-8")).hexdigest()[:16]
-    return f"{shared_dir(spark)}/tessera/state-v{STATE_VERSION}/{job}/{digest}"
+    root = f"{shared_dir(spark)}/tessera/state-v{STATE_VERSION}/{job}/{digest}"
+    now = set().union(*(file_states(spark, p) for p in inputs))
+    generation = 0
+    while True:
+        folder = f"{root}/{generation}"
+        listed = f"{folder}/_seen_inputs/files"
+        seen = {r[0] for r in spark.read.text(listed).collect()} if file_states(spark, listed) else set()
+        if seen <= now:
+            if now - seen:
+                spark.createDataFrame([(f,) for f in sorted(now - seen)], "value string").coalesce(1).write.mode("append").text(listed)
+            return folder
+        generation += 1
 
 
 def cut_lineage(df):

@@ -15,14 +15,18 @@ _CSV_OPTIONS = {
     "escape": '"',
     "encoding": "UTF-8",
     "multiLine": "true",
-    "nullValue": "",
-    "emptyValue": '""',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
 }
+#: A field without quotes is null and one with empty quotes is an empty text.  The
+#: reader compares fields with its null value, so that must be no possible text.
+_WRITE_OPTIONS = {**_CSV_OPTIONS, "nullValue": "", "emptyValue": '""'}
+_READ_OPTIONS = {**_CSV_OPTIONS, "nullValue": "\x00null", "emptyValue": ""}
 
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Write a folder of headed CSV files, one per partition."""
-    df.write.mode("errorifexists").options(**_CSV_OPTIONS).option("quoteAll", "false").csv(path)
+    df.write.mode("errorifexists").options(**_WRITE_OPTIONS).option("quoteAll", "false").csv(path)
 
 
 def read_csv(
@@ -38,7 +42,7 @@ def read_csv(
     ``date_format`` and ``timestamp_format`` give the text layout of the
     schema's date and zone-free timestamp columns (for example ``dd-MM-yyyy``).
     """
-    reader = spark.read.options(**_CSV_OPTIONS)
+    reader = spark.read.options(**_READ_OPTIONS)
     if date_format:
         reader = reader.option("dateFormat", date_format)
     if timestamp_format:

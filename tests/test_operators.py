@@ -118,7 +118,7 @@ def test_ols_matches_lstsq(spark):
     assert 0 <= min(res.p_value) and max(res.p_value) <= 1
 
 
-def test_t_and_f_tails_known_values():
+def test_t_and_f_tails_known_values(spark):
     # Two-sided p of t = 2.0 with 10 df, and the 97.5% quantile with 20 df.
     assert math.isclose(regression.t_two_sided_p(2.0, 10), 0.07338803, rel_tol=1e-6)
     assert math.isclose(regression.t_quantile(0.975, 20), 2.08596345, rel_tol=1e-7)
@@ -140,6 +140,22 @@ def test_one_hot_drop_first(spark):
     assert [tuple(r) for r in out.collect()] == [(0, 1), (0, 0), (1, 0)]
 
 
+def test_one_hot_keeps_levels_that_differ_in_case(spark):
+    df = spark.createDataFrame([("Drama",), ("drama",), ("Action",), (None,)], "g string")
+    out = one_hot_drop_first(df, ["g"])
+    assert out.columns == ["g_Drama", "g_drama_2"]
+    assert [tuple(r) for r in out.collect()] == [(1, 0), (0, 1), (0, 0), (0, 0)]
+
+
+def test_pivot_long_takes_levels_that_differ_in_case_null_keys_and_many_levels(spark):
+    rows = [(None, "Drama", 1), (None, "drama", 2), ("a", None, 3)]
+    df = spark.createDataFrame(rows, "k string, p string, v long")
+    got = {(r.k, r.p): r.s for r in pivot_long(df, ["k"], "p", {"s": F.sum("v")}).collect()}
+    assert got == {(None, "Drama"): 1, (None, "drama"): 2, ("a", "Drama"): None, ("a", "drama"): None}
+    wide = spark.range(12_000).select(F.lit(1).alias("k"), F.col("id").alias("p"))
+    assert pivot_long(wide, ["k"], "p", {"n": F.count("*")}).count() == 12_000
+
+
 def test_month_calendar_and_resample_keep_gaps(spark):
     df = spark.createDataFrame([("2018-10-03", 5), ("2018-12-31", 7), ("2018-10-20", 1)], "d string, q long")
     df = df.withColumn("d", F.to_date("d"))
