@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.texts import alnum_words
+from tessera.llm.texts import alnum_words, hand_over
 
 WINDOW = 13
 
@@ -122,6 +122,7 @@ def benchmark_overlap(
     whether at least a twentieth of the words are hit.  Null and empty texts have no
     words; an item without words never occurs, and one without an id has the id "".
     """
+    hand_over(docs.sparkSession)
     found = [_matches(docs, text, block, window) for block in blocks(benchmark, item_id, item_text, block_words, window)]
     found = found or [_matches(docs, text, [], window)]
     scans = docs.withColumn(into, F.array(*found))

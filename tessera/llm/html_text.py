@@ -17,6 +17,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tessera.llm.texts import hand_over
+
 _MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>", re.DOTALL)
 _ATTRIBUTE = re.compile(r"([^\s=/\"'>]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+)))?")
 _SPACE = re.compile(r"[ \t\n\r\f]+")
@@ -258,6 +260,7 @@ def visible_text(markup: str | None) -> str:
 
 def extract_text(pages: DataFrame, markup: str = "html", into: str = "text") -> DataFrame:
     """Add the column ``into`` with the visible text of every page."""
+    hand_over(pages.sparkSession)
 
     @F.pandas_udf("string")
     def extracted(part: pd.Series) -> pd.Series:

@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from tessera.llm.texts import hand_over
 from tessera.session import run_dir
 
 #: Frequency classes of words: the bit length of the count, at most.
@@ -206,6 +207,7 @@ def score_texts(docs: DataFrame, held_out: Column, doc_id: str = "doc_id", text:
     A null text is empty, and has its end token only.
     """
     spark = docs.sparkSession
+    hand_over(spark, 10_000)  # a block with more texts asks for fewer counts
     base = run_dir(spark, "lm_score")
     _coded(docs, doc_id, text, held_out).write.parquet(f"{base}/coded")
     coded = spark.read.parquet(f"{base}/coded")

@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm.components import connected_components
-from tessera.llm.texts import in_slices
+from tessera.llm.texts import hand_over, in_slices
 from tessera.session import run_dir
 
 REGISTERS, BAND = 128, 4
@@ -258,6 +258,7 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     rows without one are linked with nothing and stay, and rows that repeat an id share its group.
     """
     spark = docs.sparkSession
+    hand_over(spark)
     base = run_dir(spark, "near_dedup")
     _sketches(docs, doc_id, text, shingle_words).write.parquet(f"{base}/sketches")
     sketches = spark.read.parquet(f"{base}/sketches")

@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.llm.texts import in_slices
+from tessera.llm.texts import hand_over, in_slices
 from tessera.llm.word_tokens import word_encoder
 from tessera.session import run_dir
 
@@ -132,6 +132,7 @@ def pack(
     ``tokenizer_file`` defaults to the word-level BPE file in ``TOKENIZER_DIR``.
     """
     spark = docs.sparkSession
+    hand_over(spark)
     tokenizer_file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     path = run_dir(spark, "packing")
     pieces(docs, tokenizer_file, capacity, doc_id, text).write.parquet(path)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import string
 from collections.abc import Iterable, Iterator
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 #: Maps the UTF-8 bytes of a text so that ``split()`` gives its alphanumeric
@@ -16,6 +16,11 @@ _WORD_BYTES = bytes(
 )
 
 
+def hand_over(spark: SparkSession, rows: int = 1_000) -> None:
+    """Let Spark hand so many rows at once to Python; its default is meant for rows much shorter than texts."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", rows)
+
+
 def fold_case(text: Column) -> Column:
     """Lower-case A-Z only; a null text counts as empty."""
     return F.translate(F.coalesce(text, F.lit("")), string.ascii_uppercase, string.ascii_lowercase)

@@ -19,6 +19,8 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tessera.llm.texts import hand_over
+
 #: Stands for the space before a word.
 SPACE = "▁"
 UNKNOWN_PENALTY = 10.0
@@ -95,6 +97,7 @@ def count_tokens(docs: DataFrame, model_file: str | None = None, text: str = "te
     ``model_file`` defaults to the sentencepiece file in ``TOKENIZER_DIR``.
     """
     model_file = model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    hand_over(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(read_vocabulary(model_file))
 
     @F.pandas_udf("long")

@@ -24,6 +24,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tessera.llm.texts import hand_over
 from tessera.session import run_dir
 
 #: Words and clause ends; signs glued to a word are left out.
@@ -110,13 +111,14 @@ def score_text(text: str | None, grammar: Grammar, seen: dict[str, float]) -> fl
 
 def with_toxicity(docs: DataFrame, grammar: Grammar, text: str = "text", into: str = "toxicity") -> DataFrame:
     """Add the column ``into``, a score from 0 to 1, to every row; null texts count as empty."""
+    hand_over(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(grammar)
 
     @F.pandas_udf("double")
     def score(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         seen: dict[str, float] = {}
         for part in parts:
-            if len(seen) > 500_000:
+            if len(seen) > 200_000:
                 seen.clear()
             yield pd.Series([score_text(body, shared.value, seen) for body in part], dtype="float64")
 
@@ -159,6 +161,7 @@ def learn_grammar(
     labelled rows the grammar knows only its built-in words.
     """
     spark = docs.sparkSession
+    hand_over(spark)
     labels = labels.where(F.col(toxic).isin(0, 1)).select(F.col(doc_id).alias("doc_id"), F.col(toxic).alias("toxic"))
     share = min(1.0, most_rows / max(1, labels.count()))
     sample = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))

@@ -20,6 +20,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.llm.texts import hand_over
+
 #: Bytes that are inflated at once.
 CHUNK = 1 << 20
 _HTTP = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
@@ -112,6 +114,7 @@ def write_archives(
     at least ``least_revisit`` bytes, the one with the largest id gets the payload and the others
     refer to it; pages without an id always get theirs.
     """
+    hand_over(pages.sparkSession, 200)
     body = F.coalesce(F.col(markup).cast("binary"), F.lit(b""))
     pages = pages.select(F.col(page_id).alias("page_id"), F.col(url).cast("string").alias("url"), body.alias("payload"))
     pages = pages.withColumn("digest", F.sha1("payload"))

@@ -28,7 +28,7 @@ _WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]
 class WordEncoder:
     """Encodes texts exactly as ``Tokenizer.encode(text, add_special_tokens=False)`` does."""
 
-    def __init__(self, tokenizer: str, remember: int = 700_000) -> None:
+    def __init__(self, tokenizer: str, remember: int = 400_000) -> None:
         """``tokenizer``: the JSON of the tokenizer file; ``remember``: chunks kept from call to call."""
         self._remember = remember
         self._known: dict[str, bytes] = {}
