@@ -101,7 +101,16 @@ def duplicate_groups(
 
 
 def drop_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """``docs`` without the rows whose text a document with a larger id has too."""
-    groups = duplicate_groups(docs, doc_id, text)
-    dropped = groups.where(~F.col("kept") & F.col("doc_id").isNotNull()).select(F.col("doc_id").alias(doc_id))
-    return docs.join(dropped, doc_id, "left_anti")
+    """``docs`` with one row of each text, one that has the largest id.
+
+    Rows are told apart by id and text: another text under the same id is not touched, and of
+    rows that repeat both, any one stays.
+    """
+    keys = ["__id", "__digest"]
+    groups = duplicate_groups(docs, doc_id, text).groupBy(F.col("doc_id").alias("__id"), F.col("text_sha256").alias("__digest"))
+    groups = groups.agg(F.first("kept").alias("kept"), F.count("*").alias("n"))
+    rows = docs.withColumn("__row_digest", F.sha2(fold_case(F.col(text)), 256))
+    same = F.col(doc_id).eqNullSafe(F.col("__id")) & (F.col("__row_digest") == F.col("__digest"))
+    single = rows.join(groups.where("not kept or n > 1").select(keys), same, "left_anti")
+    repeated = rows.join(groups.where("kept and n > 1").select(keys), same, "left_semi")
+    return single.union(repeated.dropDuplicates([doc_id, "__row_digest"])).drop("__row_digest")

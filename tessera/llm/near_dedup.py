@@ -293,7 +293,10 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
 
 
 def drop_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle_words: int = 5) -> DataFrame:
-    """``docs`` with one document of each group of near duplicates."""
-    groups = near_duplicate_groups(docs, doc_id, text, shingle_words)
-    dropped = groups.where(~F.col("kept") & F.col("doc_id").isNotNull()).select(F.col("doc_id").alias(doc_id))
-    return docs.join(dropped, doc_id, "left_anti")
+    """``docs`` with one document of each group of near duplicates.
+
+    Rows that share an id all stay if one of them does, so no text is lost to another's group.
+    """
+    groups = near_duplicate_groups(docs, doc_id, text, shingle_words).where("doc_id is not null")
+    dropped = groups.groupBy(F.col("doc_id").alias(doc_id)).agg(F.bool_or("kept").alias("kept")).where("not kept")
+    return docs.join(dropped.select(doc_id), doc_id, "left_anti")

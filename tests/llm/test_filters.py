@@ -37,6 +37,12 @@ def test_exact_duplicates_fold_ascii_only_and_keep_the_largest_id(spark):
     assert {r["doc_id"] for r in left.collect()} == {9, 3, 4, 6, 7, None}
 
 
+def test_exact_duplicates_with_repeated_ids_and_rows_lose_no_text(spark):
+    rows = [(5, "a"), (5, "b"), (9, "A"), (7, "c"), (7, "C"), (7, "c"), (None, "b"), (None, "d"), (None, "d"), (8, None), (8, "")]
+    left = exact_dedup.drop_duplicates(documents(spark, rows)).collect()
+    assert sorted((r["doc_id"] or 0, (r["text"] or "").lower()) for r in left) == [(0, "d"), (5, "b"), (7, "c"), (8, ""), (9, "a")]
+
+
 def test_directory_splits_overfull_buckets(spark):
     entries = exact_dedup.digests(documents(spark, [(i, f"text {i}") for i in range(400)]))
     chains = entries.groupBy("digest").count()
@@ -95,6 +101,12 @@ def test_near_duplicates_without_an_id_stay(spark):
     assert sorted(r["doc_id"] or 0 for r in left.collect()) == [0, 2, 2]
 
 
+def test_near_duplicates_with_a_repeated_id_lose_no_text(spark):
+    one, other = (" ".join(invented(seed, 50)) for seed in (1, 2))
+    left = near_dedup.drop_near_duplicates(documents(spark, [(5, one), (5, other), (3, other), (6, one)]))
+    assert {r["text"] for r in left.collect()} == {one, other}
+
+
 def test_registers_estimate_similarity():
     rng = np.random.default_rng(1)
     common, a, b = (rng.integers(0, 2**63, n, dtype="u8") for n in (3000, 500, 1500))
