@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 
 from tessera.llm.texts import hand_over
 
-#: Bytes that are inflated at once.
-CHUNK = 1 << 20
+#: Bytes that are inflated at once; what follows a record in its last piece is copied, so pieces are small.
+CHUNK = 1 << 14
 _HTTP = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
 
 RECORD = "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long, url string, payload binary"
