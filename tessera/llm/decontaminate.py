@@ -7,7 +7,7 @@ end there, so most words are skipped; where the shift is zero, the bucket of tha
 word pair lists the patterns to compare word by word.
 
 Benchmark items are searched for in blocks of ``block_words`` words, each broadcast
-on its own, so memory does not grow with the benchmark.  Documents are scanned where
+on its own; a Python worker holds the tables of all blocks.  Documents are scanned where
 they are read and never shuffled.
 """
 
