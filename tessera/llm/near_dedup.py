@@ -3,7 +3,9 @@
 1. Every document becomes a sketch: ``REGISTERS`` minima of hashed shingles, kept as
    truncated, exponentially spaced levels.  Documents with equal shingle sets become one node.
 2. Registers are cut into bands; nodes that agree on a band meet there.  Each node is paired
-   only with one pivot of the band, drawn anew for each band, so pairs grow with the nodes.
+   with one pivot of the band, drawn anew for each band, so pairs grow with the nodes.  Where
+   that leaves nodes unlike the pivot, they are compared among themselves; more than
+   ``TOGETHER`` of them are first split by the bands that follow, each part with its own pivot.
 3. The registers of a pair give the most likely similarity, using both set sizes.  Pairs that
    are far too different are dropped; the others join nodes to clusters, which hold every link.
 4. Within the clusters, full shingle sets decide.  A cluster of more than ``TOGETHER`` nodes is
@@ -11,11 +13,14 @@
    of the cluster, block by block.
 
 Two documents with a similarity of exactly 0.8 miss all bands with probability
-``(1 - 0.8**4)**32``, about 5e-8; more similar ones do so less often.
+``(1 - 0.8**4)**32``, about 5e-8; more similar ones do so less often.  If all bands where they
+meet are split, they must agree on two bands, which fails with a probability of about 1e-6, and
+on three if the parts are split again, about 1e-5.
 """
 
 from __future__ import annotations
 
+import functools
 import math
 from collections import defaultdict
 from collections.abc import Iterator
@@ -40,6 +45,9 @@ BASE = 1.001
 PERCENT = 80
 #: Pairs whose estimated similarity is below this are no reason to compare their neighbourhood.
 RELATED = 0.5
+#: A node this similar to a pivot has only near duplicates that are related to the pivot as well:
+#: they differ by a fifth at most, and estimates by a tenth.
+SETTLED = 0.8
 #: Characters of the texts whose words a task looks up together.
 READ_TOGETHER = 4_000_000
 #: Bits of the filter that keeps most texts without near duplicates out of the last step.
@@ -156,25 +164,81 @@ def _similarity(a: pd.Series, b: pd.Series, size_a: pd.Series, size_b: pd.Series
     return pd.Series(likely_similarity(*registers, size_a.to_numpy(), size_b.to_numpy()))
 
 
-def related_pairs(nodes: DataFrame) -> DataFrame:
-    """Pairs (``pivot``, ``node``, ``similarity``) that agree on a band and are likely similar."""
+def _band_key(registers: Column, band: int) -> Column:
     width = 2 * BAND
-    keys = [F.xxhash64(F.lit(k), F.substring("registers", 1 + width * k, width)) for k in range(REGISTERS // BAND)]
-    bands = nodes.select("node", F.explode(F.array(*keys)).alias("key"))
+    return F.xxhash64(F.lit(band), F.substring(registers, 1 + width * band, width))
+
+
+def _compared(bands: DataFrame, ends: DataFrame) -> DataFrame:
+    """Each node of a band and the band's pivot, once, with their likely similarity and all ``bands`` they meet in."""
     order = F.xxhash64("node", "key")
     pivots = bands.groupBy("key").agg(F.min(F.struct(order, "node"))["node"].alias("pivot"), F.count("*").alias("n"))
-    pairs = bands.join(pivots.where("n > 1"), "key").where("node != pivot").select("pivot", "node").distinct()
-    ends = nodes.select("node", "registers", "n_shingles")
+    pairs = bands.join(pivots.where("n > 1"), "key").where("node != pivot")
+    # A band of two nodes is settled by their comparison, so only larger ones are remembered.
+    pairs = pairs.groupBy("pivot", "node").agg(F.collect_list(F.when(F.col("n") > 2, F.struct("key", "band"))).alias("bands"))
     similarity = F.pandas_udf(_similarity, "double")
     return (
         pairs.join(ends, "node")
         .join(ends.toDF("pivot", "pivot_registers", "pivot_shingles"), "pivot")
         .withColumn("similarity", similarity("registers", "pivot_registers", "n_shingles", "pivot_shingles"))
-        .select("pivot", "node", "similarity")
-        .where(F.col("similarity") >= RELATED)
+        .select("pivot", "node", "similarity", "bands")
     )
 
 
+def pairs_apart(nodes: np.ndarray, registers: np.ndarray, sizes: np.ndarray, apart: np.ndarray) -> Iterator[pd.DataFrame]:
+    """Related pairs among nodes of a band, of which at least one is ``apart`` from the band's pivot."""
+    left = np.ones(len(nodes), dtype=bool)
+    for i in np.flatnonzero(apart):
+        if not left[i]:
+            continue
+        left[i] = False
+        others = np.flatnonzero(left)
+        # The share of equal registers is near the similarity; only where it is not small the estimate is worth its time.
+        others = others[(registers[others] == registers[i]).mean(axis=1) >= RELATED - 0.2]
+        if len(others):
+            similarity = likely_similarity(registers[others], registers[[i]], sizes[others], sizes[i])
+            left[others[similarity >= SETTLED]] = False
+            near = similarity >= RELATED
+            yield pd.DataFrame({"pivot": nodes[i], "node": nodes[others[near]], "similarity": similarity[near]})
+
+
+def _pairs_apart(group: pd.DataFrame) -> pd.DataFrame:
+    registers = np.frombuffer(b"".join(group["registers"]), "<u2").reshape(-1, REGISTERS)
+    found = pairs_apart(group["node"].to_numpy(), registers, group["n_shingles"].to_numpy(), group["apart"].to_numpy())
+    return pd.concat([pd.DataFrame({"pivot": [], "node": [], "similarity": []}), *found])
+
+
+def related_pairs(nodes: DataFrame) -> DataFrame:
+    """Pairs (``pivot``, ``node``, ``similarity``) that connect all likely similar nodes that agree on a band."""
+    spark = nodes.sparkSession
+    base = run_dir(spark, "near_dedup_pairs")
+    ends = nodes.select("node", "registers", "n_shingles")
+    keys = [F.struct(_band_key(F.col("registers"), k).alias("key"), F.lit(k).alias("band")) for k in range(REGISTERS // BAND)]
+    bands, found = nodes.select("node", F.inline(F.array(*keys))), []
+    while True:
+        path = f"{base}/{len(found)}"
+        _compared(bands, ends).write.parquet(f"{path}/compared")
+        compared = spark.read.parquet(f"{path}/compared")
+        found.append(compared.where(F.col("similarity") >= RELATED).select("pivot", "node", "similarity"))
+
+        apart = F.col("similarity") < RELATED
+        unsettled = compared.where(F.col("similarity") < SETTLED).select("node", apart.alias("apart"), F.inline("bands"))
+        crowds = unsettled.groupBy("key").agg(F.count("*").alias("n"), F.bool_or("apart").alias("any_apart")).where("n > 1 and any_apart")
+        unsettled.join(crowds.select("key", "n"), "key").join(ends, "node").write.parquet(f"{path}/unsettled")
+        unsettled = spark.read.parquet(f"{path}/unsettled")
+        few = unsettled.where(F.col("n") <= TOGETHER).groupBy("key")
+        found.append(few.applyInPandas(_pairs_apart, "pivot long, node long, similarity double"))
+
+        many = unsettled.where(F.col("n") > TOGETHER)
+        if many.isEmpty():
+            return functools.reduce(DataFrame.union, found).groupBy("pivot", "node").agg(F.max("similarity").alias("similarity"))
+        further = [
+            F.when(F.col("band") < k, F.struct(F.xxhash64("key", _band_key(F.col("registers"), k)).alias("key"), F.lit(k).alias("band")))
+            for k in range(1, REGISTERS // BAND)
+        ]
+        bands = many.select("node", F.explode(F.array_compact(F.array(*further))).alias("at")).select("node", "at.*")
+
+
 def _links_within(members: DataFrame, shingle_words: int, *keys: str) -> DataFrame:
     def compare(group: pd.DataFrame) -> pd.DataFrame:
         group = group.drop_duplicates("node", ignore_index=True)

@@ -107,6 +107,23 @@ def test_near_duplicates_with_a_repeated_id_lose_no_text(spark):
     assert {r["text"] for r in left.collect()} == {one, other}
 
 
+@pytest.mark.parametrize("together", [500, 8])
+def test_near_copies_meet_in_a_band_full_of_dissimilar_sets(spark, monkeypatch, together):
+    monkeypatch.setattr(near_dedup, "TOGETHER", together)
+    rng = np.random.default_rng(2)
+    short = rng.integers(0, 2**15, (32, 4), dtype="u2")
+    other = short.copy()
+    other[[k for k in range(32) if k not in (0, 5, 9)], 0] += 1  # equal in three bands, and in three of four registers elsewhere
+    rows = [(0, short.tobytes(), 100), (1, other.tobytes(), 100)]
+    for i in range(40):
+        longer = rng.integers(2**15, 2**16, (32, 4), dtype="u2")
+        shared = [0] + [5] * (i < 12) + [9] * (i >= 28)
+        longer[shared] = short[shared]
+        rows.append((2 + i, longer.tobytes(), 280))
+    nodes = spark.createDataFrame(rows, "node long, registers binary, n_shingles long")
+    assert [{r["pivot"], r["node"]} for r in near_dedup.related_pairs(nodes).collect()] == [{0, 1}]
+
+
 def test_registers_estimate_similarity():
     rng = np.random.default_rng(1)
     common, a, b = (rng.integers(0, 2**63, n, dtype="u8") for n in (3000, 500, 1500))
