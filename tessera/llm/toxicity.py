@@ -3,11 +3,13 @@
 Small transducers read the words of a text one after another and write marks: insult, threat,
 target, negation and reported speech.  A composed one reads the marks of each clause and gives
 matched insults and threats their weight: more if the clause also names a target, less after a
-negation or inside reported speech.  Words outside a matched clause never count.
+negation or inside reported speech.  Words outside a matched clause never count.  In texts of more
+than ``CLAUSES`` clauses, the matches are set against the number of clauses.
 
 Insults inflect, so the insult transducer accepts word beginnings.  Their weights come from
 labelled texts: the log odds of meeting the beginning in a toxic rather than a clean text, less
-a margin for chance.  Near copies among the labelled texts count once.
+a margin for chance.  Built-in insults weigh less if clean labelled texts use them.  Near copies
+among the labelled texts count once.
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ import math
 import re
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
@@ -31,7 +33,7 @@ from tessera.session import run_dir
 _SYMBOL = re.compile(r"[^\W\d_]+(?:['’][^\W\d_]+)?|[.!?;\n]")
 _CLAUSE_END = frozenset(".!?;\n")
 
-#: Insults known before any training, and their weight.
+#: Insults known before any training, and their weight unless labelled texts lower it.
 INSULTS = frozenset(
     "idiot moron stupid loser scum trash clown pathetic worthless disgusting imbecile dumb jerk bastard freak"
     " idiota estúpido imbécil basura idiote crétin connard abruti dummkopf trottel abschaum arschloch".split()
@@ -47,6 +49,8 @@ REPORTS = frozenset("said says wrote writes claimed called quoted sagte schrieb
 THREAT_WEIGHT = 4.0
 #: Factors on a match: with a target in the clause, after a negation, in reported speech.
 TARGETED, NEGATED, REPORTED = 1.2, 0.3, 0.5
+#: Clauses of a text whose matches count in full; in one twice as long they count half.
+CLAUSES = 10
 #: Words between a negation and what it negates, at most.
 NEGATION_REACH = 3
 
@@ -60,15 +64,16 @@ EXPLAINED = 0.6
 
 @dataclass(frozen=True)
 class Grammar:
-    """Weights of insulting word beginnings, and the log odds of a text without any match."""
+    """Weights of insulting word beginnings, the log odds of a text without any match, and built-in insults."""
 
     stems: dict[str, float]
     prior: float
+    known: dict[str, float] = field(default_factory=lambda: dict.fromkeys(INSULTS, INSULT_WEIGHT))
 
     def insult(self, word: str) -> float:
         """Weight of ``word`` as an insult, 0 if it is none."""
         learned = max((self.stems.get(word[:n], 0.0) for n in range(SHORTEST, min(LONGEST, len(word)) + 1)), default=0.0)
-        return max(learned, INSULT_WEIGHT if word in INSULTS else 0.0)
+        return max(learned, self.known.get(word, 0.0))
 
 
 def clause_weight(words: list[str], insults: dict[str, float]) -> float:
@@ -100,12 +105,15 @@ def score_text(text: str | None, grammar: Grammar, seen: dict[str, float]) -> fl
     odds = grammar.prior
     if insults or not THREATS.isdisjoint(symbols):
         clause: list[str] = []
+        total, clauses = 0.0, 0
         for symbol in [*symbols, "."]:
             if symbol not in _CLAUSE_END:
                 clause.append(symbol)
             elif clause:
-                odds += clause_weight(clause, insults)
+                total += clause_weight(clause, insults)
+                clauses += 1
                 clause = []
+        odds += total / max(1.0, clauses / CLAUSES)
     return 1 / (1 + math.exp(-min(odds, 30.0)))
 
 
@@ -136,16 +144,24 @@ def _signatures(texts: pd.Series) -> pd.Series:
 
 
 def _beginnings(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Texts per word beginning and label."""
+    """Texts per word beginning and label; built-in insults also count as whole words, with a space after them."""
     counts: dict[int, Counter] = {0: Counter(), 1: Counter()}
     for part in parts:
         for body, toxic in zip(part["text"], part["toxic"], strict=True):
             words = {w for w in _SYMBOL.findall((body or "").lower()) if len(w) >= SHORTEST}
             counts[toxic].update({w[:n] for w in words for n in range(SHORTEST, min(LONGEST, len(w)) + 1)})
+            counts[toxic].update(w + " " for w in words & INSULTS)
     table = pd.DataFrame({"toxic": counts[1], "clean": counts[0]}).fillna(0).astype("int64")
     yield table.rename_axis("stem").reset_index()
 
 
+def known_weight(toxic: int, clean: int, n_toxic: float, n_clean: float) -> float:
+    """Weight of a built-in insult that so many labelled texts hold: ``INSULT_WEIGHT`` at most, less with clean ones."""
+    unseen = 1 / n_toxic
+    odds = (toxic / n_toxic + unseen) / (clean / n_clean + unseen * math.exp(-INSULT_WEIGHT))
+    return min(INSULT_WEIGHT, max(0.0, math.log(odds)))
+
+
 def learn_grammar(
     docs: DataFrame,
     labels: DataFrame,
@@ -180,10 +196,14 @@ def learn_grammar(
     counts = rows.select("text", "toxic").mapInPandas(_beginnings, "stem string, toxic long, clean long")
     hits, misses = F.sum("toxic") + 0.5, F.sum("clean") + 0.5
     weight = F.log(hits / n_toxic) - F.log(misses / n_clean) - MARGIN * F.sqrt(1 / hits + 1 / misses)
-    best = counts.groupBy("stem").agg(weight.alias("weight")).where(F.col("weight") > LEAST).orderBy(F.desc("weight"), "stem").limit(most_stems)
-    found = {r["stem"]: r["weight"] for r in best.collect()}
+    whole = F.col("stem").endswith(" ")
+    stems = counts.groupBy("stem").agg(weight.alias("weight"), F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+    best = stems.where(whole | (F.col("weight") > LEAST)).orderBy(F.desc(whole), F.desc("weight"), "stem").limit(most_stems + len(INSULTS)).collect()
+    known = dict.fromkeys(INSULTS, INSULT_WEIGHT)
+    known |= {r["stem"][:-1]: known_weight(r["toxic"], r["clean"], n_toxic, n_clean) for r in best if r["stem"].endswith(" ")}
+    found = {r["stem"]: r["weight"] for r in best if not r["stem"].endswith(" ")}
     explained = {stem[:-1] for stem, w in found.items() if w >= found.get(stem[:-1], math.inf) - EXPLAINED}
-    return Grammar({stem: w for stem, w in found.items() if stem not in explained}, math.log(n_toxic / n_clean) if totals else -2.0)
+    return Grammar({stem: w for stem, w in found.items() if stem not in explained}, math.log(n_toxic / n_clean) if totals else -2.0, known)
 
 
 def drop_toxic(docs: DataFrame, grammar: Grammar, text: str = "text", threshold: float = 0.5) -> DataFrame:

@@ -170,6 +170,24 @@ def test_clauses_weigh_targets_negation_and_reports():
     assert score("I will hurt you.") > 0.5 > score("It will hurt.")
 
 
+def test_single_matches_do_not_make_a_long_text_toxic():
+    """The texts are made up for this test."""
+    grammar = toxicity.Grammar({}, -2.0)
+    plain = "The council met again on a quiet morning. " * 40
+    for match in ("They took out the trash.", "That was a stupid mistake.", "We will beat them on Sunday."):
+        assert toxicity.score_text(plain + match, grammar, {}) < 0.5 < toxicity.score_text(match, grammar, {})
+        assert toxicity.score_text((plain + match) * 20, grammar, {}) < 0.5
+    assert toxicity.score_text("You stupid idiot. " * 100, grammar, {}) > 0.5
+
+
+def test_clean_labelled_texts_lower_built_in_insults(spark):
+    """The texts are made up for this test."""
+    rows = [(i, " ".join([*invented(i, 30), "trash" if i % 4 else "moron"])) for i in range(80)]
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i, _ in rows], "doc_id long, toxic int")
+    grammar = toxicity.learn_grammar(documents(spark, rows), labels)
+    assert grammar.insult("trash") < 0.5 and grammar.insult("moron") >= grammar.insult("idiot") == toxicity.INSULT_WEIGHT
+
+
 def test_insults_are_learned_from_labels(spark):
     """The insults are invented for this test: 'zork' with any ending."""
     rng = random.Random(3)
