@@ -1,9 +1,10 @@
 """Visible text of HTML pages, laid out as a reader sees it.
 
 Markup is read into a tree: elements close where the rules of HTML imply it (a new paragraph,
-list item, row or cell ends the last one), void elements hold nothing, and stray end tags are
-left out.  The tree is then rendered: hidden parts give nothing, blocks stand on their own lines
+list item, row or cell ends the last one), a cell outside a row begins one, void elements hold
+nothing, and stray end tags are left out.  The tree is then rendered: hidden parts give nothing, blocks stand on their own lines
 with blank lines between paragraphs, list items get their marks, and table cells are aligned.
+What stands in a table but outside its cells comes before the table.
 """
 
 from __future__ import annotations
@@ -33,6 +34,8 @@ BLOCKS = frozenset(
     "address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure footer form"
     " h1 h2 h3 h4 h5 h6 header hr html legend li main menu nav ol option p pre section summary table ul".split()
 )
+#: Hold the cells of a table.
+TABLE_PARTS = frozenset("thead tbody tfoot tr".split())
 #: Tables inside so many others are rendered as plain blocks.
 DEEPEST = 20
 #: Set apart by blank lines.
@@ -59,6 +62,7 @@ class Element:
     tag: str
     hidden: bool = False
     start: int = 1
+    around_cells: bool = False
     children: list[Element | str] = field(default_factory=list)
 
 
@@ -109,6 +113,20 @@ class _Builder:
                 self.imply_end(tags, beyond)
                 return
 
+    def place_in_table(self, tag: str) -> None:
+        """Before a row or cell: begin the row that a cell lacks, and note which elements stand around it."""
+        if not self.count["table"]:
+            return
+        if tag in ("td", "th") and next(e.tag for e in reversed(self.open) if e.tag in ("tr", "table")) == "table":
+            self.place_in_table("tr")
+            row = Element("tr")
+            self.add(row)
+            self.enter(row)
+        for element in reversed(self.open):
+            if element.tag == "table" or element.around_cells:
+                return
+            element.around_cells = True
+
 
 def parse(markup: str) -> Element:
     """The tree of ``markup`` under a nameless root."""
@@ -128,6 +146,8 @@ def parse(markup: str) -> Element:
             tree.imply_end(*_ENDS_PARAGRAPH)
         if tag in IMPLIED:
             tree.imply_end(*IMPLIED[tag])
+        if tag in TABLE_PARTS or tag in ("td", "th"):
+            tree.place_in_table(tag)
         element = _element(tag, attributes)
         tree.add(element)
         if tag in RAW:
@@ -177,28 +197,22 @@ class _Lines:
         return "".join(self.parts).strip("\n")
 
 
-def _rows(element: Element, tables: int) -> list[list[str]]:
-    """The cells of a table's rows, each on one line."""
-    rows, waiting = [], [element]
-    while waiting:
-        part = waiting.pop()
-        for child in part.children if part.tag == "tr" else []:
-            if isinstance(child, Element) and child.tag in ("td", "th") and not child.hidden:
-                rows[-1:] = [[*rows[-1], " ".join(render(child, tables).split())]] if rows else []
-        inner = [] if part.tag == "tr" else [c for c in part.children if isinstance(c, Element) and not c.hidden]
-        for child in reversed(inner):
-            if child.tag in ("thead", "tbody", "tfoot", "tr"):
-                waiting.append(child)
-        if waiting and waiting[-1].tag == "tr":
-            rows.append([])
-    return [row for row in rows if row]
-
-
 def _table(element: Element, out: _Lines) -> None:
-    for child in element.children:  # captions, and text that stands outside the cells
-        if isinstance(child, str) or child.tag not in ("thead", "tbody", "tfoot", "tr", "colgroup"):
+    rows: list[list[str]] = []
+    waiting = element.children[::-1]
+    while waiting:
+        child = waiting.pop()
+        if isinstance(child, Element) and child.hidden:
+            continue
+        if isinstance(child, Element) and child.tag in ("td", "th"):
+            rows[-1].append(" ".join(render(child, out.tables + 1).split()))
+        elif isinstance(child, Element) and (child.tag in TABLE_PARTS or child.around_cells):
+            if child.tag == "tr":
+                rows.append([])
+            waiting.extend(reversed(child.children))
+        else:  # captions, and text that stands outside the cells
             _walk(child, out)
-    rows = _rows(element, out.tables + 1)
+    rows = [row for row in rows if row]
     widths = [max(len(row[i]) for row in rows if i < len(row)) for i in range(max(map(len, rows), default=0))]
     for row in rows:
         out.line()

@@ -30,6 +30,12 @@ def tokenizer_dir() -> str:
         ("<ul><li>a<li>b<ol start=3><li>c</ol></ul>d", "- a\n- b\n  3. c\n\nd"),
         ("<table><tr><th>k<th>value<tr><td>long<td>1</table>", "k     value\nlong  1"),
         ("a<div hidden>b</div><script>'</p>'</script><i style='display: none'>c</i>d", "ad"),
+        ("<table><tr><form><td>a<td>b</form><tr><td>c</table>", "a  b\nc"),
+        ("<table><form><tr><td>a<td>b<tr><td>c</form></table>", "a  b\nc"),
+        ("<table><tbody><td>a<td>b</tr><td>c</table>", "a  b\nc"),
+        ("<table><colgroup><col><tr><td>a</table>", "a"),
+        ("<table><tbody>one <tr>two <b>three</b><td>a</table>b", "one two three\na\n\nb"),
+        ("<td>a</td>b", "ab"),
         ("<pre>a  b\n c</pre>", "a  b\n c"),
         ("</p></div>x < y <!-- open", "x < y"),
         ("", ""),
