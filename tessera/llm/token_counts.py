@@ -3,8 +3,9 @@
 An Aho-Corasick automaton finds every vocabulary piece in a word.  Dynamic programming then keeps,
 for each position, only the best score and how many pieces lead to it.  Ties and unknown
 characters go as in the ``tokenizers`` library: the piece that begins first wins a tie, a
-character without a piece of its own costs ten more than the worst piece, and unknown characters
-in a row are one token.
+character without a piece of its own costs ten more than the worst piece.  If the vocabulary has
+pieces for bytes, an unknown character is as many tokens as it has bytes in UTF-8; else unknown
+characters in a row are one token.
 """
 
 from __future__ import annotations
@@ -38,11 +39,20 @@ def read_vocabulary(model_file: str) -> list[tuple[str, float]]:
     return [("<unk>", 0.0), *((piece, -math.log(rank) - whole) for rank, piece in enumerate(pieces, 1))]
 
 
+def has_byte_pieces(model_file: str) -> bool:
+    """Whether a sentencepiece file has a piece for each byte, for characters that no other piece covers."""
+    model = sentencepiece.SentencePieceProcessor(model_file=model_file)
+    return sum(model.is_byte(i) for i in range(len(model))) == 256
+
+
 class TokenCounter:
     """Counts the tokens of texts under a unigram vocabulary."""
 
-    def __init__(self, vocabulary: list[tuple[str, float]], remember: int = 500_000) -> None:
-        """``vocabulary``: as from :func:`read_vocabulary`; ``remember``: words whose counts are kept."""
+    def __init__(self, vocabulary: list[tuple[str, float]], remember: int = 500_000, byte_pieces: bool = False) -> None:
+        """``vocabulary``: as from :func:`read_vocabulary`; ``remember``: words whose counts are kept;
+        ``byte_pieces``: whether unknown characters are cut into bytes.
+        """
+        self._byte_pieces = byte_pieces
         self._pieces = ahocorasick.Automaton()
         for piece, score in vocabulary[1:]:
             self._pieces.add_word(piece, (len(piece), score))
@@ -73,7 +83,8 @@ class TokenCounter:
                     best[end], count[end], unknown[end] = total, count[end - length] + 1, False
             total = best[end - 1] + self._unknown
             if word[end - 1] not in self._characters and total > best[end]:
-                best[end], count[end], unknown[end] = total, count[end - 1] + (not unknown[end - 1]), True
+                more = len(word[end - 1].encode("utf-8", "replace")) if self._byte_pieces else not unknown[end - 1]
+                best[end], count[end], unknown[end] = total, count[end - 1] + more, True
         return count[-1]
 
     def text(self, text: str | None) -> int:
@@ -99,10 +110,11 @@ def count_tokens(docs: DataFrame, model_file: str | None = None, text: str = "te
     model_file = model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     hand_over(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(read_vocabulary(model_file))
+    byte_pieces = has_byte_pieces(model_file)
 
     @F.pandas_udf("long")
     def counted(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        counter = TokenCounter(shared.value)
+        counter = TokenCounter(shared.value, byte_pieces=byte_pieces)
         for part in parts:
             yield pd.Series([counter.text(body) for body in part], dtype="int64")
 

@@ -108,6 +108,18 @@ def test_token_counts_equal_the_tokenizer(spark, data_root, tokenizer_dir):
     assert {r["doc_id"]: r["n_tokens"] for r in token_counts.count_tokens(docs).collect()} == {1: 0, 2: 2}
 
 
+def test_uncovered_characters_count_as_bytes(spark, tokenizer_dir):
+    vocabulary = token_counts.read_vocabulary(f"{tokenizer_dir}/piece_bpe_32k.model")
+    worst = min(score for _, score in vocabulary)
+    pieces = [*vocabulary, *((f"<0x{b:02X}>", worst) for b in range(256))]
+    tokenizer = Tokenizer(models.Unigram(pieces, unk_id=0, byte_fallback=True))
+    tokenizer.pre_tokenizer = pre_tokenizers.Metaspace(prepend_scheme="always", split=True)
+    texts = [*ODD, "ሰላም ዓለም", "a\n\n\nb", "xሰy\n"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r["doc_id"]: r["n_tokens"] for r in token_counts.count_tokens(docs).collect()}
+    assert found == {i: len(tokenizer.encode(text).ids) for i, text in enumerate(texts)}
+
+
 def test_word_encoder_equals_the_tokenizer(spark, data_root, tokenizer_dir):
     with open(f"{tokenizer_dir}/word_bpe_49k.json", encoding="utf-8") as file:
         encoder = WordEncoder(file.read())
