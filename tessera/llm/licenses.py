@@ -1,11 +1,12 @@
-"""Licence notices in texts, found through a positional index of rare licence words.
+"""Licence notices in texts, found through a positional index of licence words.
 
 1. One pass over the texts keeps, for each, the positions of the words that licence notices use.
 2. From these come the document frequencies of the licence words, over all texts.
-3. Each text looks up its rarest licence words in the postings of the notice templates.
+3. Each text with a template's key phrase looks up all its licence words in the postings of the
+   notice templates, but for the most common words of the language.
    A word at position p that a template has at position q speaks for that template at p - q;
    words that agree on the place add up, weighted by their inverse document frequency.
-4. A template whose words agree well enough counts if its key phrase stands in the text.
+4. A template whose words agree well enough on one place counts.
 
 Everything runs on Spark expressions; whole texts are never shuffled.
 """
@@ -41,8 +42,6 @@ TEMPLATES = [
 #: Template words too common to look up.
 COMMON = frozenset("a and any are by in is of or the this to under use with without".split())
 
-#: Rarest licence words that a text looks up; more than any single notice has.
-RAREST = 16
 #: Share of a template's weight that must agree on one place.
 AGREEMENT = 0.8
 
@@ -93,15 +92,12 @@ def notices(texts: DataFrame) -> DataFrame:
     whole = postings.groupBy("template").agg(F.sum("weight").alias("whole"))
     postings = F.broadcast(postings.join(whole, "template"))  # as many rows as the templates have words
 
-    order = [r["word"] for r in weights.orderBy(F.desc("weight"), "word").collect() if r["word"] not in COMMON]
-    rare = F.slice(F.array_intersect(F.lit(order), F.col("hits.word")), 1, RAREST)
     keys = F.filter(F.array(*(F.when(F.size(_places(k)) > 0, F.lit(k)) for k in _KEYS)), lambda k: k.isNotNull())
     looked_up = (
         texts.where(F.size("hits") > 0)
-        .select("row", "hits", rare.alias("rare"), keys.alias("keys"))
+        .select("row", "hits", keys.alias("keys"))
         .where(F.size("keys") > 0)
-        .select("row", "rare", "keys", F.inline("hits"))
-        .where(F.array_contains("rare", F.col("word")))
+        .select("row", "keys", F.inline("hits"))
     )
     return (
         looked_up.join(postings, "word")

@@ -96,6 +96,13 @@ def test_licences(spark):
     assert found[5]["first_word"] is None and found[5]["score"] == 0 and found[1]["score"] == pytest.approx(1)
 
 
+def test_licence_notice_among_many_rarer_licence_words(spark):
+    others = "gnu affero apache redistribution source binary forms modification permitted creative commons zero universal domain dedication lesser mozilla hereby granted charge"
+    rows = [(0, "Released under the MIT license. " + " x ".join(others.split())), *((i, "license x mit x released") for i in range(1, 30))]
+    found = licenses.scan_licences(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["labels"] for r in found} == {0: "mit"} | dict.fromkeys(range(1, 30), "")
+
+
 def test_token_counts_equal_the_tokenizer(spark, data_root, tokenizer_dir):
     vocabulary = token_counts.read_vocabulary(f"{tokenizer_dir}/piece_bpe_32k.model")
     tokenizer = Tokenizer(models.Unigram(vocabulary, unk_id=0, byte_fallback=False))
