@@ -9,7 +9,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import decontaminate, exact_dedup, html_text, licenses, lm_score, near_dedup, packing, token_counts, toxicity, warc
+from tessera.llm import (
+    decontaminate,
+    exact_dedup,
+    html_text,
+    licenses,
+    lm_score,
+    merkle,
+    near_dedup,
+    packing,
+    token_counts,
+    toxicity,
+    turn_repair,
+    warc,
+)
 from tessera.session import run_dir
 
 
@@ -88,3 +101,37 @@ def document_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
 def text_probabilities(spark: SparkSession, base_dir: str) -> DataFrame:
     """Probability of each document under a model that a seventh of the documents is held out from."""
     return lm_score.score_texts(_table(spark, base_dir, "documents"), _fold("doc_id", 7) == 2)
+
+
+def conversation_repairs(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Faults, edits and repaired digest of every conversation whose ``conv_id`` is in ``conversations``.
+
+    A conversation without turns has no faults and an empty repair.
+    """
+    report, repaired = turn_repair.repair_conversations(turns)
+    known = conversations.select(F.col("conv_id").alias("id")).distinct()
+    digests = turn_repair.conversation_digests(repaired).withColumnRenamed("conv_id", "of")
+    found = known.join(report, F.col("id").eqNullSafe(F.col("conv_id")), "left").join(digests, F.col("id").eqNullSafe(F.col("of")), "left")
+    counts = ["gaps", "blank", "duplicate", "truncated", "illegal", "cost"]
+    return found.select(
+        F.col("id").alias("conv_id"),
+        *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in counts],
+        F.coalesce("audit", F.lit("")).alias("audit"),
+        F.coalesce("digest", F.sha2(F.lit(""), 256)).alias("repaired_sha256"),
+    )
+
+
+def document_manifest(docs: DataFrame, received: str = "text") -> DataFrame:
+    """Merkle manifest of documents, and whether the texts in the column ``received`` agree with it."""
+    fields = ["doc_id", "source", "lang", "n_chars"]
+    leaves = docs.withColumn("received_leaf", merkle.leaf(*fields, received))
+    found = merkle.manifest(leaves, [*fields, "text"], carry=["received_leaf"])
+    beside = F.flatten(F.transform("proof", lambda level: F.array(level["left"], level["right"])))
+    return found.select(
+        "doc_id",
+        "leaf",
+        "subroot",
+        "root",
+        F.sha2(F.array_join(beside, ""), 256).alias("proof_sha256"),
+        merkle.fold("received_leaf", "proof").alias("folded_root"),
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
