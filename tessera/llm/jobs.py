@@ -18,6 +18,7 @@ from tessera.llm import (
     merkle,
     near_dedup,
     packing,
+    repeats,
     token_counts,
     toxicity,
     turn_repair,
@@ -135,3 +136,10 @@ def document_manifest(docs: DataFrame, received: str = "text") -> DataFrame:
         F.sha2(F.array_join(beside, ""), 256).alias("proof_sha256"),
         merkle.fold("received_leaf", "proof").alias("folded_root"),
     ).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def unique_words(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What is left of each document without passages of 35 words or more that occur elsewhere."""
+    found = repeats.remove_repeats(_table(spark, base_dir, "documents").select("doc_id", "text"))
+    kept = F.sha2("unique.text", 256).alias("kept_sha256")
+    return found.select("doc_id", "unique.n_words", "unique.n_removed", kept)
