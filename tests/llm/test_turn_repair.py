@@ -55,7 +55,7 @@ def test_repaired_turns(spark):
         (1, 0, "system", "Be kind."), (1, 1, "user", "Hello?"), (1, 2, "user", "Still there?"), (1, 3, "assistant", "Yes"),
         (2, 5, "user", "Once."), (2, 5, "user", "Once."), (2, 8, "assistant", "Reply. \n"), (2, None, "user", " \t"),
         (3, 1, None, None), (4, 0, "tool", "x."), (4, 1, "assistant", "Done."), (None, 0, "user", "No id."),
-    ]
+    ]
     report, turns = turn_repair.repair_conversations(chats(spark, rows))
     found = {r["conv_id"]: r for r in report.collect()}
     assert set(found) == {1, 2, 3, 4, None}
