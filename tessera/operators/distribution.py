@@ -8,8 +8,10 @@ join with a one-row table and no unpartitioned window is needed.
 
 from __future__ import annotations
 
+import functools
 import itertools
 import math
+import operator
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -69,19 +71,31 @@ def histogram(df: DataFrame, column: str, bins: int = 10, count_name: str = "cou
     )
 
 
-def grid_counts(df: DataFrame, x: str, y: str, bins: int = 10, count_name: str = "count") -> DataFrame:
-    """Counts of (x bin, y bin) cells holding at least one row; bins as in :func:`histogram`."""
+def grid_counts(
+    df: DataFrame, x: str, y: str, bins: int = 10, count_name: str = "count", group_cols: list[str] | None = None
+) -> DataFrame:
+    """Counts of (x bin, y bin) cells holding at least one row; bins as in :func:`histogram`.
+
+    With ``group_cols``, every group has a grid over its own range.
+    """
+    keys = list(group_cols or [])
     vals = df.where(F.col(x).isNotNull() & F.col(y).isNotNull()).select(
-        F.col(x).cast("double").alias("x"), F.col(y).cast("double").alias("y")
+        *keys, F.col(x).cast("double").alias("__x"), F.col(y).cast("double").alias("__y")
     )
-    b = vals.select(F.struct(F.min("x").alias("xlo"), F.max("x").alias("xhi"),
-                             F.min("y").alias("ylo"), F.max("y").alias("yhi"))).scalar()
+    names = {"xlo": F.min("__x"), "xhi": F.max("__x"), "ylo": F.min("__y"), "yhi": F.max("__y")}
+    bounds = F.struct(*[value.alias(name) for name, value in names.items()])
+    if keys:
+        vals = join_groups(vals, vals.groupBy(*keys).agg(bounds.alias("__b")), keys)
+        b = F.col("__b")
+    else:
+        b = vals.select(bounds).scalar()
     xlo, xhi = _edges(b["xlo"], b["xhi"])
     ylo, yhi = _edges(b["ylo"], b["yhi"])
     return vals.select(
-        bin_index(F.col("x"), xlo, xhi, bins).alias(f"{x}_bin"),
-        bin_index(F.col("y"), ylo, yhi, bins).alias(f"{y}_bin"),
-    ).groupBy(f"{x}_bin", f"{y}_bin").agg(F.count(F.lit(1)).alias(count_name))
+        *keys,
+        bin_index(F.col("__x"), xlo, xhi, bins).alias(f"{x}_bin"),
+        bin_index(F.col("__y"), ylo, yhi, bins).alias(f"{y}_bin"),
+    ).groupBy(*keys, f"{x}_bin", f"{y}_bin").agg(F.count(F.lit(1)).alias(count_name))
 
 
 # ------------------------------------------------------------ kernel density
@@ -125,36 +139,31 @@ def box_summary(
 
     Quartiles are exact (:func:`exact_quantiles`, linear interpolation) unless
     ``approx_accuracy`` asks for the mergeable ``percentile_approx`` sketch.
-    The per-group quartiles are then joined back to the values for one more
-    aggregate that finds the whiskers and counts the outliers.  Without groups
-    the quartiles are one row, joined on a constant key.
+    Values are counted first; the fences then meet each distinct value once.
     """
     keys = list(group_cols or [])
-    v = F.col(column).cast("double")
-    vals = df.where(v.isNotNull()).select(*keys, v.alias("v"))
+    counts = value_counts_of(df, column, keys)
     probs = [0.25, 0.5, 0.75]
     if approx_accuracy is not None:
-        sketch = F.percentile_approx("v", F.array(*[F.lit(p) for p in probs]), approx_accuracy).alias("q")
-        quart = (vals.groupBy(*keys) if keys else vals.groupBy()).agg(sketch).select(
-            *keys, *[F.col("q")[i].alias(f"q{i}") for i in range(3)]
-        )
+        value = F.col(f"`{column}`").cast("double")
+        sketch = F.percentile_approx(value, F.array(*[F.lit(p) for p in probs]), approx_accuracy).alias("q")
+        quart = df.where(value.isNotNull()).groupBy(*keys).agg(sketch).select(*keys, *[F.col("q")[i].alias(f"q{i}") for i in range(3)])
     else:
-        quart = exact_quantiles(vals, "v", probs, keys or None)
-    if not keys:
-        vals, quart, keys = vals.withColumn("__all", F.lit(0)), quart.withColumn("__all", F.lit(0)), ["__all"]
-    q1, med, q3 = F.col("q0"), F.col("q1"), F.col("q2")
-    low_fence = q1 - 1.5 * (q3 - q1)
-    high_fence = q3 + 1.5 * (q3 - q1)
-    out = vals.join(quart, keys).groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.first(q1).alias("q1"), F.first(med).alias("median"), F.first(q3).alias("q3"),
-        F.min(F.when(F.col("v") >= low_fence, F.col("v"))).alias("low_whisker"),
-        F.max(F.when(F.col("v") <= high_fence, F.col("v"))).alias("high_whisker"),
-        F.count_if((F.col("v") < low_fence) | (F.col("v") > high_fence)).alias("outliers"),
+        quart = quantiles_of_counts(counts, probs, keys)
+    if keys:
+        fenced = join_groups(counts, quart, keys)
+    else:
+        whole = quart.select(F.struct("*")).scalar()
+        fenced = counts.select("*", *[whole[f"q{i}"].alias(f"q{i}") for i in range(3)])
+    v, c, q1, q3 = F.col("v"), F.col("c"), F.col("q0"), F.col("q2")
+    inside = v.between(q1 - 1.5 * (q3 - q1), q3 + 1.5 * (q3 - q1))
+    return fenced.groupBy(*keys).agg(
+        F.coalesce(F.sum("c"), F.lit(0)).alias("n"),
+        F.max("q0").alias("q1"), F.max("q1").alias("median"), F.max("q2").alias("q3"),
+        F.min(F.when(inside, v)).alias("low_whisker"),
+        F.max(F.when(inside, v)).alias("high_whisker"),
+        F.coalesce(F.sum(F.when(~inside, c)), F.lit(0)).alias("outliers"),
     )
-    if keys == ["__all"]:
-        out = out.drop("__all")
-    return out.withColumn("n", F.col("n").cast("long"))
 
 
 # --------------------------------------------------------- interval / zscore
@@ -218,69 +227,66 @@ def correlation_matrix(df: DataFrame, columns: list[str], with_pairs: bool = Fal
 
 
 # ------------------------------------------------------------ exact quantiles
+def join_groups(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """Join on equal ``keys``, where null equals null."""
+    right = right.withColumnsRenamed({k: f"__right_{k}" for k in keys})
+    same = [F.col(f"`{k}`").eqNullSafe(F.col(f"`__right_{k}`")) for k in keys]
+    return left.join(right, same, how).drop(*[f"__right_{k}" for k in keys])
+
+
+def value_counts_of(df: DataFrame, column: str, keys: list[str]) -> DataFrame:
+    """How often each value ``v`` of ``column`` occurs per group, as ``c``; nulls are left out."""
+    value = F.col(f"`{column}`").cast("double")
+    return df.where(value.isNotNull()).groupBy(*keys, value.alias("v")).agg(F.count(F.lit(1)).alias("c"))
+
+
 def exact_quantiles(
-    df: DataFrame,
-    column: str,
-    probs: list[float],
-    group_cols: list[str] | None = None,
-    buckets: int = 64,
+    df: DataFrame, column: str, probs: list[float], group_cols: list[str] | None = None, slices: int = 1024
 ) -> DataFrame:
-    """Exact linearly-interpolated quantiles of ``column`` per group, with bounded task memory.
-
-    The value at fractional rank p(n-1) is interpolated between the values at
-    the neighbouring integer ranks.  Rows are first counted per distinct value
-    (map-side combined), then each value's rank range comes from a running sum
-    over the values in order, which is a sort that can spill, not an in-memory
-    map.  Without groups the values are additionally cut into ``buckets`` ranges
-    at approximate quantiles, so the running sums are computed in parallel and
-    stitched together with the bucket totals; a single hot group therefore
-    never lands in one task.  Returns the group columns and one column
-    ``q<i>`` per probability.
+    """Exact linearly-interpolated quantiles of ``column`` per group, one column ``q<i>`` per probability.
+
+    The value at fractional rank p(n-1) is interpolated between the values at the
+    neighbouring integer ranks.
     """
-    group_cols = list(group_cols or [])
-    vals = df.where(F.col(column).isNotNull()).select(*group_cols, F.col(column).cast("double").alias("v"))
-    if group_cols:
-        part = group_cols
-        counts = vals.groupBy(*group_cols, "v").agg(F.count(F.lit(1)).alias("c"))
-        w = Window.partitionBy(*part).orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        ranked = counts.withColumn("hi", F.sum("c").over(w))
-        totals = ranked.groupBy(*group_cols).agg(F.max("hi").alias("n"))
-        ranked = ranked.join(totals, group_cols)
+    keys = list(group_cols or [])
+    return quantiles_of_counts(value_counts_of(df, column, keys), probs, keys, slices)
+
+
+def quantiles_of_counts(counts: DataFrame, probs: list[float], keys: list[str], slices: int = 1024) -> DataFrame:
+    """:func:`exact_quantiles` of values ``v`` that occur ``c`` times in their group.
+
+    A group's range of values is cut into ``slices``, evenly on a logarithmic scale.
+    Slices are counted first, and only those that hold a wanted rank are sorted, so a
+    group with most of the rows is never in one task.
+    """
+    scale = F.signum("v") * F.log1p(F.abs("v"))
+    ends = [F.min(scale).alias("lo"), F.max(scale).alias("hi"), F.sum("c").alias("n")]
+    if keys:
+        placed = join_groups(counts, counts.groupBy(*keys).agg(*ends), keys)
     else:
-        cut_probs = [i / buckets for i in range(1, buckets)]
-        cuts = vals.select(F.percentile_approx("v", [float(p) for p in cut_probs], 10_000)).scalar()
-        # Bucket = number of distinct cut points below the value: its position in
-        # the sorted union of the cuts and itself.  Monotone in the value, so
-        # every bucket is a contiguous value range.
-        counts = vals.groupBy("v").agg(F.count(F.lit(1)).alias("c")).withColumn(
-            "b", F.array_position(F.sort_array(F.array_union(cuts, F.array(F.col("v")))), F.col("v")) - 1
-        )
-        w = Window.partitionBy("b").orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        ranked = counts.withColumn("hi", F.sum("c").over(w))
-        per_bucket = ranked.groupBy("b").agg(F.max("hi").alias("size"))
-        # A window over the bucket table (at most ``buckets`` rows) gives each
-        # bucket's starting rank.
-        offsets = per_bucket.select(
-            "b", (F.sum("size").over(Window.orderBy("b")) - F.col("size")).alias("offset")
-        )
-        n = per_bucket.select(F.sum("size")).scalar()
-        ranked = ranked.join(offsets, "b").select(
-            "v", "c", (F.col("hi") + F.col("offset")).alias("hi"), n.alias("n")
-        )
-    lo = F.col("hi") - F.col("c")
-    exprs = []
-    for i, p in enumerate(probs):
-        pos = F.lit(float(p)) * (F.col("n") - 1)
-        k = F.floor(pos)
-        # Ranks [lo, hi) hold this value; pick the values at ranks k and k + 1.
-        exprs += [
-            F.max(F.when((lo <= k) & (k < F.col("hi")), F.col("v"))).alias(f"__a{i}"),
-            F.max(F.when((lo <= k + 1) & (k + 1 < F.col("hi")), F.col("v"))).alias(f"__b{i}"),
-            F.max(pos - k).alias(f"__f{i}"),
-        ]
-    picked = ranked.groupBy(*group_cols).agg(*exprs)
-    out = [
-        (F.col(f"__a{i}") + F.col(f"__f{i}") * (F.coalesce(F.col(f"__b{i}"), F.col(f"__a{i}")) - F.col(f"__a{i}"))).alias(f"q{i}")
-        for i in range(len(probs))
-    ]
-    return picked.select(*group_cols, *out)
+        whole = counts.select(F.struct(*ends)).scalar()
+        placed = counts.select("*", *[whole[name].alias(name) for name in ("lo", "hi", "n")])
+    width = F.col("hi") - F.col("lo")
+    finite = (width > 0) & (width < float("inf"))
+    place = F.when(finite, F.floor((scale - F.col("lo")) / width * slices)).otherwise(0)
+    placed = placed.select(*keys, "v", "c", "n", place.alias("slice"))
+
+    # At most one row per group and slice.
+    earlier = Window.partitionBy(*keys).orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = placed.groupBy(*keys, "slice").agg(F.sum("c").alias("size"), F.max("n").alias("n"))
+    sizes = sizes.withColumn("before", F.coalesce(F.sum("size").over(earlier), F.lit(0)))
+    ranks = [F.lit(float(p)) * (F.col("n") - 1) for p in probs]
+    wanted = [(F.col("before") <= F.floor(r) + 1) & (F.floor(r) < F.col("before") + F.col("size")) for r in ranks]
+    near = join_groups(placed.drop("n"), sizes.where(functools.reduce(operator.or_, wanted)), [*keys, "slice"])
+    upto = Window.partitionBy(*keys, "slice").orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    near = near.withColumn("end", F.col("before") + F.sum("c").over(upto))
+
+    def value_at(rank: Column) -> Column:
+        """Ranks from ``end - c`` up to ``end`` hold the value."""
+        return F.max(F.when((F.col("end") - F.col("c") <= rank) & (rank < F.col("end")), F.col("v")))
+
+    picked = []
+    for i, r in enumerate(ranks):
+        low, high, part = value_at(F.floor(r)), value_at(F.floor(r) + 1), F.max(r - F.floor(r))
+        picked.append((low + F.when(part > 0, part * (high - low)).otherwise(0.0)).alias(f"q{i}"))
+    return near.groupBy(*keys).agg(*picked)

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tessera.operators.distribution import exact_quantiles, join_groups
+
 #: Quartile probabilities of the numeric summary.
 QUARTILES = [0.25, 0.5, 0.75]
 
@@ -40,54 +42,21 @@ def table_profile(df: DataFrame) -> DataFrame:
     )
 
 
-def _summary_exprs(c: str, prefix: str):
-    x = _q(c).cast("double")
-    return [
-        F.count(x).alias(f"{prefix}count"),
-        F.avg(x).alias(f"{prefix}mean"),
-        F.stddev_samp(x).alias(f"{prefix}std"),
-        F.min(x).alias(f"{prefix}min"),
-        F.percentile(x, F.array(*[F.lit(p) for p in QUARTILES])).alias(f"{prefix}q"),
-        F.max(x).alias(f"{prefix}max"),
-    ]
-
-
 def describe_numeric(df: DataFrame, columns: list[str]) -> DataFrame:
-    """count, mean, sample std, min, quartiles (linear interpolation) and max per column.
-
-    Exact quartiles use ``percentile``, which keeps a count per distinct value of
-    each column; for very high-cardinality columns use ``approx=True`` variants
-    in :mod:`tessera.operators.distribution`.
-    """
-    exprs = []
-    for i, c in enumerate(columns):
-        exprs += _summary_exprs(c, f"c{i}_")
-    wide = df.agg(*exprs)
-    entries = F.array(
-        *[
-            F.struct(
-                F.lit(c).alias("column"),
-                F.col(f"c{i}_count").alias("count"),
-                F.col(f"c{i}_mean").alias("mean"),
-                F.col(f"c{i}_std").alias("std"),
-                F.col(f"c{i}_min").alias("min"),
-                F.col(f"c{i}_q")[0].alias("q25"),
-                F.col(f"c{i}_q")[1].alias("q50"),
-                F.col(f"c{i}_q")[2].alias("q75"),
-                F.col(f"c{i}_max").alias("max"),
-            )
-            for i, c in enumerate(columns)
-        ]
-    )
-    return wide.select(F.inline(entries))
+    """count, mean, sample std, min, quartiles (linear interpolation) and max per column."""
+    entries = F.array(*[F.struct(F.lit(c).alias("column"), _q(c).cast("double").alias("value")) for c in columns])
+    return describe_by_group(df.select(F.inline(entries)), ["column"], "value")
 
 
 def describe_by_group(df: DataFrame, group_cols: list[str], column: str) -> DataFrame:
-    """The numeric summary of ``column`` for every group, in one grouped pass."""
-    return df.groupBy(*group_cols).agg(*_summary_exprs(column, "")).select(
-        *group_cols, "count", "mean", "std", "min",
-        F.col("q")[0].alias("q25"), F.col("q")[1].alias("q50"), F.col("q")[2].alias("q75"),
-        "max",
+    """The numeric summary of ``column`` for every group; exact quartiles however large a group is."""
+    x = _q(column).cast("double")
+    stats = df.groupBy(*group_cols).agg(
+        F.count(x).alias("count"), F.avg(x).alias("mean"), F.stddev_samp(x).alias("std"), F.min(x).alias("min"), F.max(x).alias("max")
+    )
+    quartiles = exact_quantiles(df, column, QUARTILES, group_cols)
+    return join_groups(stats, quartiles, group_cols, "left").select(
+        *group_cols, "count", "mean", "std", "min", F.col("q0").alias("q25"), F.col("q1").alias("q50"), F.col("q2").alias("q75"), "max"
     )
 
 

@@ -126,3 +126,30 @@ def coefficient_rows(label: str, res: OlsResult) -> list[tuple]:
 
 def fit_row(label: str, res: OlsResult) -> tuple:
     return (label, res.n, *[_nan_to_none(v) for v in (res.r2, res.adj_r2, res.f_stat, res.f_p_value)])
+
+
+def line_fit(df: DataFrame, x: str, y: str, group_cols: list[str]) -> DataFrame:
+    """Means, sample deviations, correlation and the line ``y = intercept + slope * x`` of every group.
+
+    One grouped aggregate; rows lacking ``x`` or ``y`` are left out.  The correlation is null
+    where a measure is constant, the line where ``x`` is, and both for a single row.
+    """
+    pairs = df.where(F.col(x).isNotNull() & F.col(y).isNotNull())
+    stats = pairs.groupBy(*group_cols).agg(
+        F.count(F.lit(1)).alias("count"),
+        F.avg(x).alias("x_mean"),
+        F.stddev_samp(x).alias("x_std"),
+        F.avg(y).alias("y_mean"),
+        F.stddev_samp(y).alias("y_std"),
+        F.covar_samp(x, y).alias("__cov"),
+        F.struct((F.min(x) < F.max(x)).alias("x"), (F.min(y) < F.max(y)).alias("y")).alias("__varies"),
+    )
+    varies, cov = F.col("__varies"), F.col("__cov")
+    r = cov / F.col("x_std") / F.col("y_std")
+    slope = F.when(varies["x"], cov / F.col("x_std") / F.col("x_std"))
+    return stats.select(
+        *group_cols, "count", "x_mean", "x_std", "y_mean", "y_std",
+        F.when(varies["x"] & varies["y"], F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r))).alias("correlation"),
+        slope.alias("slope"),
+        (F.col("y_mean") - slope * F.col("x_mean")).alias("intercept"),
+    )

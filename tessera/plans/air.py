@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions import utc_date
+from tessera.sources.csv_io import read_csv
 from tessera.sources.tables import read_table
 
 #: Value the sensors report when they have no reading.
@@ -20,6 +21,15 @@ def readings(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "air_quality")
 
 
+def import_readings(spark: SparkSession, path: str) -> DataFrame:
+    """Readings from headed CSV files, as a station's export delivers them.
+
+    Types are found from the values, so a file with further columns needs no new code.
+    Sentinels stay, as later jobs decide on them.
+    """
+    return read_csv(spark, path, infer=True)
+
+
 def air_quality_daily(spark: SparkSession, base_dir: str) -> DataFrame:
     """Daily readings, mean, min and max per (station, pollutant); sentinel and nulls removed."""
     r = readings(spark, base_dir).dropDuplicates().where(

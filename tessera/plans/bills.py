@@ -128,15 +128,14 @@ def describe_bills(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def describe_bills_by_day(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Numeric summary of total_bill per day, in one grouped pass."""
+    """Numeric summary of total_bill per day, with exact quartiles."""
     return describe_by_group(bills(spark, base_dir), ["day"], "total_bill")
 
 
 def bill_median_by_day(spark: SparkSession, base_dir: str) -> DataFrame:
     """Exact median total bill per day."""
-    return bills(spark, base_dir).groupBy("day").agg(
-        F.count(F.lit(1)).alias("n"), F.median("total_bill").alias("median")
-    )
+    by_day = describe_by_group(bills(spark, base_dir), ["day"], "total_bill")
+    return by_day.select("day", F.col("count").alias("n"), F.col("q50").alias("median"))
 
 
 def bill_correlation_matrix(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from tessera.functions import epoch_to_utc_ntz, is_half_step, parse_ntz_any, strip_space
 from tessera.operators.aggregate import top_k
 from tessera.operators.distribution import gaussian_kde
-from tessera.operators.profile import value_counts
+from tessera.operators.profile import describe_by_group, value_counts
 from tessera.session import run_dir, stable_dir
 from tessera.sources import versioned
 from tessera.sources.tables import read_table, table_path, write_parquet
@@ -173,18 +173,9 @@ def ratings_activity_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     per = v.groupBy("user_id").agg(F.count(F.lit(1)).alias("n")).select(F.lit("user").alias("entity"), "n").unionByName(
         v.groupBy("movie_id").agg(F.count(F.lit(1)).alias("n")).select(F.lit("movie").alias("entity"), "n")
     )
-    q = F.percentile(F.col("n").cast("double"), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
-    return per.groupBy("entity").agg(
-        F.count(F.lit(1)).alias("entities"),
-        F.avg("n").alias("mean"),
-        F.stddev_samp("n").alias("std"),
-        F.min("n").alias("min"),
-        q.alias("q"),
-        F.max("n").alias("max"),
-    ).select(
-        "entity", "entities", "mean", "std", F.col("min").cast("long"),
-        F.col("q")[0].alias("q25"), F.col("q")[1].alias("q50"), F.col("q")[2].alias("q75"),
-        F.col("max").cast("long"),
+    return describe_by_group(per, ["entity"], "n").select(
+        "entity", F.col("count").alias("entities"), "mean", "std", F.col("min").cast("long"),
+        "q25", "q50", "q75", F.col("max").cast("long"),
     )
 
 

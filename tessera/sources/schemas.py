@@ -60,6 +60,8 @@ DIGIT_IMAGES = _schema(
     ("image_id", _L), ("label", _L), ("pixels", T.ArrayType(T.ShortType(), True))
 )
 
+POINTS = _schema(("id", _L), ("dataset", _S), ("x", _D), ("y", _D))
+
 #: Table name -> schema, for :func:`tessera.sources.tables.read_table`.
 RAW_TABLES = {
     "movies": MOVIES,
@@ -73,4 +75,5 @@ RAW_TABLES = {
     "rally_plays": RALLY_PLAYS,
     "air_quality": AIR_QUALITY,
     "digit_images": DIGIT_IMAGES,
+    "points": POINTS,
 }

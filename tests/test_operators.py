@@ -16,12 +16,14 @@ from tessera.operators.classify import confusion_counts
 from tessera.operators.distribution import (
     box_summary,
     correlation_matrix,
+    exact_quantiles,
     gaussian_kde,
     grid_counts,
     histogram,
     zscore,
 )
-from tessera.operators.profile import describe_numeric, describe_text, distinct_counts, table_profile
+from tessera.operators.profile import describe_by_group, describe_numeric, describe_text, distinct_counts, table_profile
+from tessera.operators.regression import line_fit
 from tessera.operators.reshape import one_hot_drop_first, pivot_long
 from tessera.operators.sampling import seeded_sample, seeded_split
 from tessera.operators.sets import set_except, set_intersect, set_union, union_tagged
@@ -224,22 +226,68 @@ def test_confusion_counts_has_every_cell(spark):
 @pytest.mark.parametrize("values", [[4, 1, 7], [4, 1, 2, 7], [1], [1, 2, 3, 4, 5], [1, 2, 3, 4, 5, 8]])
 def test_group_median_literal_cases(spark, values):
     df = spark.createDataFrame([("g", float(v)) for v in values], "k string, v double")
-    assert df.groupBy("k").agg(F.median("v").alias("m")).first().m == float(np.median(values))
+    assert exact_quantiles(df, "v", [0.5], ["k"]).first().q0 == float(np.median(values))
 
 
 @pytest.mark.parametrize("grouped", [False, True])
 def test_exact_quantiles_match_numpy(spark, grouped):
-    from tessera.operators.distribution import exact_quantiles
-
     rng = np.random.default_rng(11)
     vals = np.concatenate([rng.integers(0, 50, 700).astype(float), rng.normal(100, 30, 300).round(3)])
     keys = rng.integers(0, 3, len(vals))
     df = spark.createDataFrame([(int(k), float(v)) for k, v in zip(keys, vals)], "g long, v double")
     probs = [0.0, 0.1, 0.25, 0.5, 0.75, 0.99, 1.0]
     if grouped:
-        got = {r.g: [r[f"q{i}"] for i in range(len(probs))] for r in exact_quantiles(df, "v", probs, ["g"], 8).collect()}
+        got = {r.g: [r[f"q{i}"] for i in range(len(probs))] for r in exact_quantiles(df, "v", probs, ["g"], slices=8).collect()}
         for g in range(3):
             assert np.allclose(got[g], np.percentile(vals[keys == g], [p * 100 for p in probs]))
     else:
-        row = exact_quantiles(df, "v", probs, buckets=8).first()
+        row = exact_quantiles(df, "v", probs, slices=8).first()
         assert np.allclose([row[f"q{i}"] for i in range(len(probs))], np.percentile(vals, [p * 100 for p in probs]))
+
+
+def test_quantiles_of_a_dominant_group_are_sorted_in_small_parts(spark):
+    """One group holds nearly all rows, over many scales; another has no key."""
+    rng = np.random.default_rng(3)
+    values = np.concatenate([rng.lognormal(0, 6, 30_000), -rng.lognormal(0, 6, 10_000), np.zeros(5_000)])
+    rows = [("big", float(v)) for v in values] + [("one", 7.0), (None, 1.0), (None, 2.0), ("none", None)]
+    df = spark.createDataFrame(rows, "g string, v double").repartition(8)
+    found = {r.g: r for r in describe_by_group(df, ["g"], "v").collect()}
+    assert np.allclose([found["big"][q] for q in ("q25", "q50", "q75")], np.percentile(values, [25, 50, 75]), rtol=1e-12)
+    assert (found["one"].q25, found["one"].std, found[None].q50) == (7.0, None, 1.5)
+    assert (found["none"]["count"], found["none"].q50, found["none"].max) == (0, None, None)
+
+
+def test_box_summary_of_groups_without_values_or_key(spark):
+    df = spark.createDataFrame([(None, 1.0), (None, 2.0), (None, 99.0), (None, 3.0), ("a", None)], "g string, v double")
+    rows = box_summary(df, "v", ["g"]).collect()
+    assert [(r.g, r.n, r.outliers, r.high_whisker) for r in rows] == [(None, 4, 1, 3.0)]
+    assert box_summary(df.where("v is null"), "v").first().n == 0
+
+
+def test_grid_per_group_covers_each_range(spark):
+    rng = np.random.default_rng(9)
+    points = {g: rng.normal(0, scale, (200, 2)) for g, scale in (("narrow", 1e-3), ("wide", 1e6))}
+    df = spark.createDataFrame([(g, *map(float, p)) for g, ps in points.items() for p in ps], "g string, x double, y double")
+    cells = grid_counts(df, "x", "y", 5, "n", ["g"]).collect()
+    for g, ps in points.items():
+        expected, _, _ = np.histogram2d(ps[:, 0], ps[:, 1], 5)
+        got = np.zeros((5, 5))
+        for r in cells:
+            if r.g == g:
+                got[r.x_bin, r.y_bin] = r.n
+        assert (got == expected).all()
+
+
+def test_line_fit_of_constant_and_single_points(spark):
+    rng = np.random.default_rng(4)
+    x = rng.normal(1e6, 1, 500)
+    y = 3 * x + rng.normal(0, 1, 500)
+    rows = [("line", float(a), float(b)) for a, b in zip(x, y)]
+    rows += [("flat", 1.0, 2.0), ("flat", 2.0, 2.0), ("upright", 1.0, 2.0), ("upright", 1.0, 3.0), ("single", 1.0, 1.0), ("line", None, 0.0)]
+    found = {r.g: r for r in line_fit(spark.createDataFrame(rows, "g string, x double, y double"), "x", "y", ["g"]).collect()}
+    slope, intercept = np.polyfit(x - x.mean(), y, 1)
+    assert np.allclose([found["line"].slope, found["line"].correlation], [slope, np.corrcoef(x, y)[0, 1]])
+    assert np.isclose(found["line"].intercept, intercept - slope * x.mean(), rtol=1e-6)
+    assert (found["flat"].slope, found["flat"].intercept, found["flat"].correlation) == (0.0, 2.0, None)
+    assert (found["upright"].slope, found["upright"].correlation) == (None, None)
+    assert (found["single"].x_std, found["single"].slope, found["single"]["count"]) == (None, None, 1)

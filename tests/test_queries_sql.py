@@ -14,10 +14,10 @@ from decimal import Decimal
 import duckdb
 import pytest
 
-from tessera.plans import air, bills, movies, ratings, recommend, shop, volleyball, web
+from tessera.plans import air, bills, movies, points, ratings, recommend, shop, volleyball, web
 
 TABLES = ["movies", "ratings", "manual_ratings", "shop_orders", "order_details", "web_event_params", "bills",
-          "rosters", "rally_plays", "air_quality", "digit_images"]
+          "rosters", "rally_plays", "air_quality", "digit_images", "points"]
 
 CASES = {
     "bills_day_time_pivot": (bills.day_time_pivot, bills.DAY_TIME_PIVOT_SQL),
@@ -33,6 +33,7 @@ CASES = {
     "bill_median_by_day": (bills.bill_median_by_day, bills.BILL_MEDIAN_BY_DAY_SQL),
     "bill_correlation_matrix": (bills.bill_correlation_matrix, bills.BILL_CORRELATION_SQL),
     "bill_size_bands": (bills.bill_size_bands, bills.BILL_SIZE_BANDS_SQL),
+    "group_summary": (points.group_summary, points.GROUP_SUMMARY_SQL),
     "release_year_counts": (movies.release_year_counts, movies.RELEASE_YEAR_COUNTS_SQL),
     "movie_catalogue_build": (movies.movie_catalogue_build, movies.CLEAN_CATALOGUE_SQL),
     "catalogue_csv_export": (movies.catalogue_csv_export, movies.CLEAN_CATALOGUE_SQL),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tessera import session
 from tessera.operators.distribution import box_summary
-from tessera.sources import versioned
+from tessera.sources import csv_io, versioned
 
 
 class _Conf:
@@ -71,3 +71,29 @@ def test_box_summary_sketch_mode_is_close_to_exact(spark):
     assert exact.n == approx.n == 2000
     for a, b in [(exact.q1, approx.q1), (exact.median, approx.median), (exact.q3, approx.q3)]:
         assert abs(a - b) <= 0.5
+
+
+def test_csv_types_are_found_and_texts_survive(spark, scratch_dir):
+    texts = [" outer ", "two\nlines", "a\r\nb", "", None, 'say "no", then', "대기", "12"]
+    rows = [(i, t, f"00{i}", [1e-9, None, -999.0][i % 3], 2**53 + i, i % 2 == 0, f"2020-02-2{i}", "12\n" if i else "3") for i, t in enumerate(texts)]
+    columns = "n int, label string, code string, value double, big long, even boolean, day string, lines string"
+    df = spark.createDataFrame(rows, columns).withColumn("none", F.lit(None).cast("string"))
+    df = df.withColumn("at", F.concat("day", F.lit(" 23:30:00.000001+09:00"))).withColumn("wall", F.concat("day", F.lit("T23:30:00")))
+    csv_io.write_csv(df.repartition(3), f"{scratch_dir}/typed")
+    back = csv_io.read_csv(spark, f"{scratch_dir}/typed", infer=True)
+    assert [t for _, t in back.dtypes] == [
+        "bigint", "string", "string", "double", "bigint", "boolean", "date", "string", "string", "timestamp", "timestamp_ntz"
+    ]
+    assert sorted(((r.n, r.label, r.code, r.value, r.big, r.even, str(r.day), r.lines) for r in back.collect()), key=str) == sorted(rows, key=str)
+    assert back.where("n = 3").select(F.unix_micros("at")).first()[0] == 1_582_468_200_000_001
+    assert str(back.where("n = 3").first().wall) == "2020-02-23 23:30:00"
+
+
+def test_csv_types_of_values_that_only_look_like_numbers(spark):
+    texts = spark.createDataFrame(
+        [("12345678901234567890", "1", "2021-02-30", "1.5", "2021-01-01T00:00Z"), ("1", "+1", "2021-01-01", " 2", "2021-01-01T00:00")],
+        "long_number string, signed string, no_day string, spaced string, mixed_zone string",
+    )
+    assert {t for _, t in csv_io.with_found_types(texts).dtypes} == {"string"}
+    none = csv_io.with_found_types(texts.limit(0))
+    assert none.count() == 0 and none.columns == texts.columns
