@@ -10,17 +10,24 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+#: Bytes that one round of SHA-256 takes in.
+_BLOCK = 64
+
 #: Size of the hash space, 2^32.
 SPACE = 1 << 32
 
 
-def seeded_u32(seed: int, *keys) -> Column:
-    """Unsigned 32-bit draw for the key columns under ``seed``."""
+def seeded_md5(seed: int, *keys) -> Column:
+    """Hexadecimal digest of the key columns under ``seed``."""
     parts = [F.lit(f"{seed}")]
     for k in keys:
         parts += [F.lit(":"), (F.col(k) if isinstance(k, str) else k).cast("string")]
-    digest = F.md5(F.concat(*parts))
-    return F.conv(F.substring(digest, 1, 8), 16, 10).cast("long")
+    return F.md5(F.concat(*parts))
+
+
+def seeded_u32(seed: int, *keys) -> Column:
+    """Unsigned 32-bit draw for the key columns under ``seed``."""
+    return F.conv(F.substring(seeded_md5(seed, *keys), 1, 8), 16, 10).cast("long")
 
 
 def fraction_cut(fraction: float) -> int:
@@ -28,3 +35,14 @@ def fraction_cut(fraction: float) -> int:
     import math
 
     return int(math.ceil(fraction * SPACE))
+
+
+def keyed_digest(c, secret: str) -> Column:
+    """HMAC-SHA256 of a text as hexadecimal digits: equal texts agree, and only who has ``secret`` can repeat it."""
+    import hashlib
+
+    key = secret.encode("utf-8")
+    key = (hashlib.sha256(key).digest() if len(key) > _BLOCK else key).ljust(_BLOCK, b"\0")
+    inner, outer = (F.lit(bytes(b ^ pad for b in key)) for pad in (0x36, 0x5C))
+    text = (F.col(c) if isinstance(c, str) else c).cast("binary")
+    return F.sha2(F.concat(outer, F.unhex(F.sha2(F.concat(inner, text), 256))), 256)

@@ -56,3 +56,30 @@ def split_part(c, sep: str, index: int) -> Column:
     import re
 
     return F.get(F.split(_col(c), re.escape(sep)), index)
+
+
+def slice_text(c, start: int | None = None, stop: int | None = None) -> Column:
+    """Characters from ``start`` up to ``stop``, counted from 0, or from the end where negative."""
+    text = _col(c)
+    size = F.length(text)
+
+    def place(at: int | None, otherwise: Column) -> Column:
+        if at is None:
+            return otherwise
+        return F.least(F.lit(at), size) if at >= 0 else F.greatest(size + at, F.lit(0))
+
+    first = place(start, F.lit(0))
+    return F.substring(text, first + 1, F.greatest(place(stop, size) - first, F.lit(0)))
+
+
+def pad_start(c, width: int, fill: str = "0") -> Column:
+    """Text filled at its start to ``width`` characters; longer texts stay whole."""
+    text = _col(c).cast("string")
+    return F.lpad(text, F.greatest(F.length(text), F.lit(width)), F.lit(fill))
+
+
+def mask_start(c, keep: int, fill: str = "*") -> Column:
+    """Text whose characters except the last ``keep`` are ``fill``; texts of ``keep`` or fewer are all ``fill``."""
+    text = _col(c)
+    size = F.length(text)
+    return F.concat(F.repeat(F.lit(fill), F.when(size > keep, size - keep).otherwise(size)), F.when(size > keep, slice_text(text, -keep)).otherwise(""))

@@ -107,6 +107,57 @@ def explain_predictions(
     )
 
 
+def best_titles(
+    profile: DataFrame, titles: DataFrame, rated: DataFrame, k: int, user: str = "user_id", item: str = "movie_id"
+) -> DataFrame:
+    """The ``k`` best unrated titles of every user, without scoring all pairs of users and titles.
+
+    ``profile``: ``user``, ``tag`` and ``score``.  ``titles``: ``item``, its array ``tags`` and how
+    ``popular`` it is.  ``rated``: distinct ``user`` and ``item``.  A title scores the mean of the
+    profile over those of its tags that have one, rounded to nine decimals; equal scores go to
+    the more popular title, then to the smaller id.
+
+    Titles with equal tags score alike, so they share a shelf.  Users are scored
+    against shelves, take titles from the best shelves only, and from each no more than
+    ``k`` beyond those that they have rated.
+    """
+    placed = titles.select(item, "popular", F.array_join(F.array_sort("tags"), "|").alias("shelf"), "tags")
+    by_popularity = Window.partitionBy("shelf").orderBy(F.desc("popular"), item)
+    placed = placed.withColumn("place", F.row_number().over(by_popularity))
+    shelves = placed.groupBy("shelf").agg(F.count(F.lit(1)).alias("size"), F.first("tags").alias("tags"))
+    shelves = shelves.select("shelf", "size", F.explode("tags").alias("tag"))
+
+    scored = profile.join(shelves, "tag").groupBy(user, "shelf").agg(
+        F.round(F.avg("score"), 9).alias("score"), F.max("size").alias("size")
+    )
+    known = rated.join(placed.select(item, "shelf"), item).groupBy(user, "shelf").agg(F.count(F.lit(1)).alias("known"))
+    open_shelves = scored.join(known, [user, "shelf"], "left").withColumn("known", F.coalesce("known", F.lit(0)))
+    # How many titles a user can still take from strictly better shelves.
+    better = Window.partitionBy(user).orderBy("key").rangeBetween(Window.unboundedPreceding, -1)
+    open_shelves = open_shelves.withColumn("key", -F.round(F.col("score") * 1_000_000_000).cast("long"))
+    open_shelves = open_shelves.withColumn("before", F.coalesce(F.sum(F.col("size") - F.col("known")).over(better), F.lit(0)))
+
+    reach = F.least(F.col("size"), F.col("known") + k)
+    taken = open_shelves.where(F.col("before") < k).select(user, "shelf", "score", F.explode(F.sequence(F.lit(1), reach.cast("int"))).alias("place"))
+    candidates = taken.join(placed.drop("tags"), ["shelf", "place"]).join(rated, [user, item], "left_anti")
+    rank = F.row_number().over(Window.partitionBy(user).orderBy(F.desc("score"), F.desc("popular"), item))
+    return candidates.withColumn("rank", rank).where(F.col("rank") <= k).select(user, "rank", item, "score")
+
+
+def left_out_means(rows: DataFrame, fold: str, by: str | None = None, rating: str = "rating") -> DataFrame:
+    """Mean rating outside each fold, in all or per value of ``by``, for every fold with rows.
+
+    Taken from sums per fold, so all folds are trained in one pass.  Null where the
+    other folds hold no rating.
+    """
+    keys = [by] if by else []
+    sums = rows.groupBy(*keys, fold).agg(F.sum(rating).alias("s"), F.count(rating).alias("n"))
+    # One row per fold in each window.
+    whole = Window.partitionBy(*keys) if by else Window.partitionBy(F.lit(0))
+    others = F.sum("n").over(whole) - F.col("n")
+    return sums.select(*keys, fold, F.when(others > 0, F.try_divide(F.sum("s").over(whole) - F.col("s"), others)).alias("mean"))
+
+
 def squared_error_summary(df: DataFrame, actual: str, predictions: dict[str, Column],
                           fallbacks: dict[str, Column] | None = None) -> DataFrame:
     """MSE, RMSE, row count and fallback count per named predictor, in one pass."""

@@ -102,7 +102,7 @@ def newest_ratings(spark: SparkSession, base_dir: str, n: int = 5) -> DataFrame:
     return numbered.select("position", "user_id", "movie_id", "rating", "rated_at", "source")
 
 
-def _latest_per_pair(events: DataFrame) -> DataFrame:
+def latest_per_pair(events: DataFrame) -> DataFrame:
     """Latest event per (user, title), the highest rating breaking a time tie, and the event count."""
     order = F.struct(F.col("rated_at"), F.col("rating"))
     return events.groupBy("user_id", "movie_id").agg(
@@ -146,7 +146,7 @@ def merge_latest_ratings(spark: SparkSession, incoming: DataFrame, root: str) ->
     touched = {r[0] for r in keys.select("bucket").distinct().collect()}
     if touched:
         history = fresh if log is None else log.unionByName(fresh)
-        recomputed = _latest_per_pair(
+        recomputed = latest_per_pair(
             history.join(keys.drop("bucket"), ["user_id", "movie_id"], "left_semi").distinct()
         )
         current = versioned.read_buckets(spark, f"{root}/current", CURRENT_SCHEMA, touched)
@@ -179,6 +179,13 @@ def ratings_activity_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def ratings_time_of_day(spark: SparkSession, base_dir: str, zone: str = "Asia/Seoul") -> DataFrame:
+    """Valid ratings per weekday (Monday is 1) and hour on clocks in ``zone``, whatever the session's zone."""
+    local = F.convert_timezone(F.lit("UTC"), F.lit(zone), epoch_to_utc_ntz("rated_epoch"))
+    timed = valid_bulk(spark, base_dir).select(local.alias("at"))
+    return timed.groupBy((F.weekday("at") + 1).alias("weekday"), F.hour("at").alias("hour")).agg(F.count(F.lit(1)).alias("ratings"))
+
+
 def rating_value_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Raw frequency of every non-null rating value, invalid ones included, ranked."""
     r = read_table(spark, base_dir, "ratings")
@@ -295,7 +302,7 @@ FROM g CROSS JOIN c CROSS JOIN s GROUP BY g.point, g.x, s.n, s.h
 
 # Valid rating events of both feeds: bulk epoch seconds as UTC wall time, and
 # hand-typed text in exactly one of the three accepted shapes.
-_EVENTS_CTE = """
+EVENTS_CTE = """
 b AS (SELECT user_id, movie_id, rating, (to_timestamp(rated_epoch) AT TIME ZONE 'UTC') AS rated_at, 'bulk' AS source
       FROM (SELECT DISTINCT * FROM ratings)),
 m AS (SELECT user_id, movie_id, rating, regexp_replace(rated_at, '^\\s+|\\s+$', '', 'g') AS t
@@ -309,11 +316,18 @@ ev AS (SELECT * FROM (SELECT * FROM b UNION ALL SELECT * FROM mp)
        WHERE """ + _VALID + """ AND rated_at IS NOT NULL)
 """
 
-RATINGS_INGEST_SQL = "WITH " + _EVENTS_CTE + " SELECT user_id, movie_id, rating, rated_at, source FROM ev"
+RATINGS_INGEST_SQL = "WITH " + EVENTS_CTE + " SELECT user_id, movie_id, rating, rated_at, source FROM ev"
 
-LATEST_RATINGS_SQL = "WITH " + _EVENTS_CTE + """
+LATEST_RATINGS_SQL = "WITH " + EVENTS_CTE + """
 , d AS (SELECT DISTINCT user_id, movie_id, rating, rated_at FROM ev),
 r AS (SELECT *, row_number() OVER (PARTITION BY user_id, movie_id ORDER BY rated_at DESC, rating DESC) AS k,
              count(*) OVER (PARTITION BY user_id, movie_id) AS events FROM d)
 SELECT user_id, movie_id, rating, rated_at, events FROM r WHERE k = 1
 """
+
+#: Korea has kept UTC+9 since 1988.
+RATINGS_TIME_OF_DAY_SQL = """
+WITH r AS (SELECT DISTINCT * FROM ratings WHERE rating BETWEEN 0.5 AND 5.0 AND rating * 2 = floor(rating * 2)),
+t AS (SELECT make_timestamp(rated_epoch * 1000000) + INTERVAL 9 HOUR AS local FROM r)
+SELECT isodow(local)::INT AS weekday, hour(local)::INT AS hour, count(*) AS ratings FROM t GROUP BY ALL
+"""

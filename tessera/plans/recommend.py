@@ -11,10 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions import is_half_step
+from tessera.functions import is_half_step, strip_space
 from tessera.operators import recommend as rec
-from tessera.operators.sampling import seeded_split
-from tessera.plans.movies import movie_tags
+from tessera.operators.factors import factor_predictions
+from tessera.operators.sampling import exact_folds, seeded_split
+from tessera.plans.movies import movie_tags, with_tags
+from tessera.plans.ratings import EVENTS_CTE, latest_per_pair, rating_events
 from tessera.session import run_dir
 from tessera.sources.tables import read_table, write_parquet
 
@@ -136,6 +138,63 @@ def explain_prediction(spark: SparkSession, base_dir: str) -> DataFrame:
     return rec.explain_predictions(test, tags, profile, rec.global_mean(train))
 
 
+def recommend_titles(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` catalogue titles that suit each user's genre profile best, among those not rated yet."""
+    movies = with_tags(read_table(spark, base_dir, "movies"))
+    path = run_dir(spark, "recommend_titles")
+    ratings = valid_ratings(spark, base_dir).join(movies.select("movie_id"), "movie_id", "left_semi")
+    write_parquet(ratings, f"{path}/ratings")
+    ratings = spark.read.parquet(f"{path}/ratings")
+    profile = rec.tag_profile(ratings, movie_tags(spark, base_dir)).select("user_id", F.col("genre").alias("tag"), "score")
+    popular = ratings.groupBy("movie_id").agg(F.count(F.lit(1)).alias("n"))
+    titles = movies.join(popular, "movie_id", "left").select("movie_id", "tags", F.coalesce("n", F.lit(0)).alias("popular"))
+    best = rec.best_titles(profile, titles.where(F.size("tags") > 0), ratings.select("user_id", "movie_id").distinct(), k)
+    named = best.join(movies.select("movie_id", strip_space("title").alias("title")), "movie_id")
+    write_parquet(named.select("user_id", "rank", "movie_id", "title", "score"), f"{path}/recommendations")
+    return spark.read.parquet(f"{path}/recommendations")
+
+
+# ----------------------------------------------------------- latent factors
+def factor_model_predictions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Predict every test rating from latent factors of users and titles.
+
+    Also writes the model's error on the test ratings beside that of the training mean.
+    """
+    train, test = _sides(spark, base_dir)
+    path = run_dir(spark, "factor_model")
+    write_parquet(factor_predictions(train, test), f"{path}/predictions")
+    predictions = spark.read.parquet(f"{path}/predictions")
+    errors = rec.squared_error_summary(
+        predictions, "rating", {"factors": F.col("prediction"), "global_mean": rec.global_mean(train)}, {"factors": ~F.col("known")}
+    )
+    write_parquet(errors, f"{path}/errors")
+    return predictions
+
+
+# --------------------------------------------------------- cross validation
+def predictor_cross_validation(spark: SparkSession, base_dir: str, folds: int = 10) -> DataFrame:
+    """Error of the mean predictors on each of ``folds`` equal parts of the current ratings.
+
+    Writes every rating with its fold.  Each fold is predicted from all others.
+    """
+    path = f"{run_dir(spark, 'cross_validation')}/folds"
+    current = latest_per_pair(rating_events(spark, base_dir)).select("user_id", "movie_id", "rating")
+    write_parquet(exact_folds(current, SPLIT_SEED, ["user_id", "movie_id"], folds), path)
+    rows = spark.read.parquet(path)
+    means = rows.join(rec.left_out_means(rows, "fold").withColumnRenamed("mean", "overall"), "fold")
+    for key, name in (("user_id", "of_user"), ("movie_id", "of_item")):
+        means = means.join(rec.left_out_means(rows, "fold", key).withColumnRenamed("mean", name), ["fold", key])
+    predictors = {
+        "global_mean": F.col("overall"),
+        "user_mean": F.coalesce("of_user", "overall"),
+        "item_mean": F.coalesce("of_item", "overall"),
+    }
+    entries = [F.struct(F.lit(name).alias("predictor"), F.pow(F.col("rating") - p, 2).alias("error")) for name, p in predictors.items()]
+    return means.select("fold", F.inline(F.array(*entries))).groupBy("fold", "predictor").agg(
+        F.count(F.lit(1)).alias("test_rows"), F.sqrt(F.avg("error")).alias("rmse")
+    )
+
+
 # ------------------------------------------------------- expected-result SQL
 # DuckDB statements of the same results over views named after the tables.
 
@@ -223,3 +282,33 @@ EXPLAIN_PREDICTION_SQL = _CONTENT_CTE + """
 SELECT ps.user_id, ps.movie_id, ps.genre, ps.score, coalesce(pp.p, gm.g) AS prediction
 FROM ps JOIN pp USING (user_id, movie_id) CROSS JOIN gm
 """
+
+RECOMMEND_TITLES_SQL = "WITH " + _SPLIT_CTE + """
+, tags AS (SELECT DISTINCT movie_id, regexp_replace(g, '^\\s+|\\s+$', '', 'g') AS genre
+           FROM (SELECT movie_id, unnest(string_split(genres, '|')) AS g FROM movies)
+           WHERE regexp_replace(g, '^\\s+|\\s+$', '', 'g') <> ''),
+r AS (SELECT * FROM v WHERE movie_id IN (SELECT movie_id FROM movies)),
+prof AS (SELECT user_id, genre, avg(rating) AS p FROM r JOIN tags USING (movie_id) GROUP BY user_id, genre),
+popular AS (SELECT movie_id, count(*) AS n FROM r GROUP BY movie_id),
+scores AS (SELECT user_id, movie_id, round(avg(p), 9) AS score FROM prof JOIN tags USING (genre)
+           WHERE (user_id, movie_id) NOT IN (SELECT user_id, movie_id FROM r) GROUP BY user_id, movie_id),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY score DESC, coalesce(n, 0) DESC, movie_id) AS rank
+           FROM scores LEFT JOIN popular USING (movie_id))
+SELECT user_id, rank::INT AS rank, movie_id, regexp_replace(title, '^\\s+|\\s+$', '', 'g') AS title, score
+FROM ranked JOIN movies USING (movie_id) WHERE rank <= 10
+"""
+
+CROSS_VALIDATION_SQL = "WITH " + EVENTS_CTE + """
+, latest AS (SELECT user_id, movie_id, max_by(rating, (rated_at, rating)) AS rating FROM ev GROUP BY user_id, movie_id),
+dealt AS (SELECT *, (10 * (row_number() OVER (ORDER BY md5('33:' || user_id || ':' || movie_id)) - 1)
+                     // count(*) OVER ())::INT AS fold FROM latest),
+f AS (SELECT DISTINCT fold FROM dealt),
+g AS (SELECT f.fold, avg(rating) AS m FROM f JOIN dealt d ON d.fold <> f.fold GROUP BY f.fold),
+u AS (SELECT f.fold, user_id, avg(rating) AS m FROM f JOIN dealt d ON d.fold <> f.fold GROUP BY f.fold, user_id),
+i AS (SELECT f.fold, movie_id, avg(rating) AS m FROM f JOIN dealt d ON d.fold <> f.fold GROUP BY f.fold, movie_id),
+p AS (SELECT d.fold, d.rating, g.m AS overall, coalesce(u.m, g.m) AS of_user, coalesce(i.m, g.m) AS of_item
+      FROM dealt d LEFT JOIN g USING (fold) LEFT JOIN u USING (fold, user_id) LEFT JOIN i USING (fold, movie_id))
+SELECT fold, 'global_mean' AS predictor, count(*) AS test_rows, sqrt(avg((rating - overall) ^ 2)) AS rmse FROM p GROUP BY fold
+UNION ALL SELECT fold, 'user_mean', count(*), sqrt(avg((rating - of_user) ^ 2)) FROM p GROUP BY fold
+UNION ALL SELECT fold, 'item_mean', count(*), sqrt(avg((rating - of_item) ^ 2)) FROM p GROUP BY fold
+"""

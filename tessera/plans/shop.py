@@ -8,11 +8,14 @@ text, where ``(123)`` means -123.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions import accounting_amount, norm_name, parse_date, round_half_even, safe_div
-from tessera.functions.text import strip_space
+from tessera.functions.hashing import keyed_digest
+from tessera.functions.text import mask_start, strip_space
 from tessera.operators.aggregate import per_distinct, top_k
 from tessera.operators.calendar import month_calendar, month_start, resample_monthly
 from tessera.operators.distribution import correlation_matrix, zscore
@@ -151,6 +154,44 @@ def describe_orders_text(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 # --------------------------------------------------------------- monthly
+def bought_together(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pairs of sub-categories in the same orders, with the pair's support and lift."""
+    baskets = read_table(spark, base_dir, "order_details").groupBy("order_id").agg(F.collect_set("sub_category").alias("held"))
+    total = baskets.select(F.count(F.lit(1))).scalar()
+    holding = baskets.select(F.explode("held").alias("one")).groupBy("one").agg(F.count(F.lit(1)).alias("n"))
+    pairs = baskets.select(F.explode("held").alias("first"), "held")
+    pairs = pairs.select("first", F.explode(F.filter("held", lambda other: other > F.col("first"))).alias("second"))
+    pairs = pairs.groupBy("first", "second").agg(F.count(F.lit(1)).alias("orders"))
+    for side in ("first", "second"):
+        pairs = pairs.join(holding.select(F.col("one").alias(side), F.col("n").alias(f"{side}_orders")), side)
+    lift = F.col("orders") * total / (F.col("first_orders") * F.col("second_orders"))
+    return pairs.select("first", "second", "orders", (F.col("orders") / total).alias("support"), lift.alias("lift"))
+
+
+def shared_orders_export(spark: SparkSession, base_dir: str, secret: str | None = None) -> DataFrame:
+    """Write the orders for outsiders: masked order ids, pseudonyms instead of customers, months instead of days.
+
+    Customers keep their pseudonyms as long as ``secret`` stays the same.  Without one, the
+    setting ``spark.tessera.pseudonym.secret`` is used, and without that a random one, so
+    that every export has pseudonyms of its own.  Spark's event log shows plans and with
+    them the key: keep it as safe as the names.
+    """
+    secret = secret or spark.conf.get("spark.tessera.pseudonym.secret", None) or secrets.token_hex()
+    per_order = sales_lines(spark, base_dir).groupBy("order_id").agg(
+        F.min("customer_name").alias("customer_name"), F.min("order_date").alias("order_date"), F.min("state").alias("state"),
+        *[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c) for c in ("quantity", "amount")],
+    )
+    shared = per_order.select(
+        mask_start("order_id", 3).alias("order_ref"),
+        keyed_digest(norm_name("customer_name"), secret).alias("customer_code"),
+        month_start("order_date").alias("order_month"),
+        "state", "quantity", "amount",
+    )
+    path = f"{run_dir(spark, 'shared_orders')}/orders"
+    write_parquet(shared, path)
+    return spark.read.parquet(path)
+
+
 def monthly_order_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Orders per year and month, for months that have any."""
     day = parse_date("order_date", ORDER_DATE_FORMAT)
@@ -444,3 +485,12 @@ SELECT var_a, var_b, corr, n AS pairs FROM pc
 UNION ALL SELECT var_b, var_a, corr, n FROM pc
 UNION ALL SELECT var_a, var_a, CASE WHEN s > 0 THEN 1.0 END, n FROM d
 """
+
+BOUGHT_TOGETHER_SQL = """
+WITH h AS (SELECT DISTINCT order_id, sub_category AS s FROM order_details),
+t AS (SELECT count(DISTINCT order_id) AS n FROM h), c AS (SELECT s, count(*) AS n FROM h GROUP BY s)
+SELECT a.s AS first, b.s AS second, count(*) AS orders, count(*) / any_value(t.n) AS support,
+       count(*) * any_value(t.n) / (any_value(ca.n) * any_value(cb.n)) AS lift
+FROM h a JOIN h b ON a.order_id = b.order_id AND a.s < b.s JOIN c ca ON ca.s = a.s JOIN c cb ON cb.s = b.s CROSS JOIN t
+GROUP BY a.s, b.s
+"""

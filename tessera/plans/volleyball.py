@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tessera.functions.text import pad_start
 from tessera.operators.aggregate import best_per_group, rows_at_extreme, success_rate
 from tessera.sources.tables import read_table
 
@@ -65,6 +66,19 @@ def set_results(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def match_scoreboard(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Running score and winning streak after every rally, as seen by the team that won it."""
+    in_set = ["match_id", "set_no"]
+    won = F.row_number().over(Window.partitionBy(*in_set, "team").orderBy("rally"))
+    played = F.row_number().over(Window.partitionBy(*in_set).orderBy("rally"))
+    r = rallies(spark, base_dir).groupBy(*in_set, "rally").agg(F.min("point_team").alias("team"))
+    r = r.withColumn("points", won.cast("long")).withColumn("other_points", played.cast("long") - F.col("points"))
+    # The others' points stand still while a team keeps winning.
+    streak = F.row_number().over(Window.partitionBy(*in_set, "team", "other_points").orderBy("rally"))
+    score = F.concat(pad_start("points", 2), F.lit(":"), pad_start("other_points", 2))
+    return r.select(*in_set, "rally", "team", "points", "other_points", score.alias("score"), streak.cast("long").alias("streak"))
+
+
 def roster_position_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """People and distinct numbered players per (team, position)."""
     return rosters(spark, base_dir).groupBy("team", "position").agg(
@@ -169,3 +183,15 @@ SELECT t.match_id, t.team, coalesce(p.points, 0)::BIGINT AS points, coalesce(w.s
        pl.sets_played::BIGINT AS sets_played
 FROM teams t LEFT JOIN p USING (match_id, team) LEFT JOIN w USING (match_id, team) LEFT JOIN pl USING (match_id)
 """
+
+MATCH_SCOREBOARD_SQL = """
+WITH r AS (SELECT DISTINCT match_id, set_no, rally, point_team AS team FROM rally_plays),
+p AS (SELECT *, count(*) OVER (PARTITION BY match_id, set_no, team ORDER BY rally) AS points,
+             count(*) OVER (PARTITION BY match_id, set_no ORDER BY rally) AS played,
+             CASE WHEN lag(team) OVER (PARTITION BY match_id, set_no ORDER BY rally) = team THEN 0 ELSE 1 END AS turned FROM r),
+q AS (SELECT *, sum(turned) OVER (PARTITION BY match_id, set_no ORDER BY rally) AS run FROM p)
+SELECT match_id, set_no, rally, team, points, played - points AS other_points,
+       CASE WHEN points < 10 THEN '0' ELSE '' END || points || ':' || CASE WHEN played - points < 10 THEN '0' ELSE '' END || (played - points) AS score,
+       count(*) OVER (PARTITION BY match_id, set_no, run ORDER BY rally) AS streak
+FROM q
+"""

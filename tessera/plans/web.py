@@ -18,6 +18,7 @@ from tessera.operators.aggregate import share_of_total
 from tessera.operators.distribution import box_summary, histogram
 from tessera.operators.profile import date_coverage, table_profile
 from tessera.operators.reshape import level_set, pivot_long
+from tessera.operators.sequence import next_pairs
 from tessera.session import cut_lineage, run_dir
 from tessera.sources.tables import read_table, write_parquet
 
@@ -241,12 +242,37 @@ def events_with_scroll_counts(spark: SparkSession, base_dir: str, bins: int = 20
         "user_pseudo_id", parse_ntz("event_timestamp_kst", TS_FORMAT).alias("event_ts"), "event_name", "scroll_count"
     )
     out = run_dir(spark, "events_with_scroll_counts")
-    write_parquet(counted.orderBy(F.desc_nulls_last("scroll_count")), f"{out}/events")
+    write_parquet(counted.orderBy(F.desc_nulls_last("scroll_count"), "user_pseudo_id", "event_ts", "event_name"), f"{out}/events")
     written = spark.read.parquet(f"{out}/events")
     write_parquet(histogram(written, "scroll_count", bins, "events"), f"{out}/histogram")
     return written
 
 
+def page_flow(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Moves from each page to the one that the same visitor views next, with their users and share."""
+    titled = raw_params(spark, base_dir).where("event_name = 'page_view' and key = 'page_title'")
+    views = titled.groupBy(*EVENT_KEY).agg(F.min("string_value").alias("title")).where("title is not null")
+    views = views.withColumn("ts", parse_ntz("event_timestamp_kst", TS_FORMAT)).where("ts is not null")
+    pairs = next_pairs(views, "user_pseudo_id", unix_micros_ntz("ts"), "title")
+    # Counted per user first, so a busy pair of pages is summed from few rows.
+    per_user = pairs.groupBy("before", "after", "user_pseudo_id").agg(F.count(F.lit(1)).alias("n"))
+    flow = per_user.groupBy(F.col("before").alias("from_title"), F.col("after").alias("to_title")).agg(
+        F.sum("n").alias("moves"), F.count(F.lit(1)).alias("users")
+    )
+    return flow.withColumn("share", F.col("moves") / F.sum("moves").over(Window.partitionBy("from_title")))
+
+
+def visitor_retention(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many visitors first seen on each day are active on it and on later days."""
+    day = parse_date("event_date_kst", DATE_FORMAT)
+    # A visitor's array holds one entry per active day.
+    visitors = raw_params(spark, base_dir).groupBy("user_pseudo_id").agg(F.collect_set(day).alias("days")).where("size(days) > 0")
+    active = visitors.select(F.array_min("days").alias("first_day"), F.explode("days").alias("day"))
+    counts = active.groupBy("first_day", F.date_diff("day", "first_day").alias("days_later")).agg(F.count(F.lit(1)).alias("visitors"))
+    cohort = F.first("visitors").over(Window.partitionBy("first_day").orderBy("days_later"))
+    return counts.withColumn("cohort", cohort).withColumn("retention", F.col("visitors") / F.col("cohort"))
+
+
 # ------------------------------------------------------------------ clicks
 def click_audience(spark: SparkSession, base_dir: str) -> DataFrame:
     """Clicks, clicking users and share of all clicks per country and per traffic medium."""
@@ -516,3 +542,20 @@ SELECT e.user_pseudo_id, strptime(e.event_timestamp_kst, '%Y-%m-%d %H:%M:%S.%f')
        e.geo_continent, e.geo_country, e.traffic_source_medium, e.traffic_source
 FROM e JOIN p USING (user_pseudo_id, event_timestamp_kst, event_name)
 """
+
+PAGE_FLOW_SQL = """
+WITH e AS (SELECT user_pseudo_id AS u, event_timestamp_kst AS t, min(string_value) AS title FROM web_event_params
+           WHERE event_name = 'page_view' AND key = 'page_title' AND string_value IS NOT NULL GROUP BY ALL),
+m AS (SELECT u, title AS from_title, lead(title) OVER (PARTITION BY u ORDER BY t) AS to_title FROM e)
+SELECT from_title, to_title, count(*) AS moves, count(DISTINCT u) AS users,
+       count(*) / sum(count(*)) OVER (PARTITION BY from_title) AS share
+FROM m WHERE to_title IS NOT NULL GROUP BY from_title, to_title
+"""
+
+VISITOR_RETENTION_SQL = """
+WITH a AS (SELECT DISTINCT user_pseudo_id AS u, event_date_kst::DATE AS d FROM web_event_params),
+f AS (SELECT u, min(d) AS first_day FROM a GROUP BY u),
+c AS (SELECT first_day, count(*) AS cohort FROM f GROUP BY first_day)
+SELECT first_day, (d - first_day)::INT AS days_later, count(*) AS visitors, cohort, count(*) / cohort AS retention
+FROM a JOIN f USING (u) JOIN c USING (first_day) GROUP BY first_day, days_later, cohort
+"""

@@ -24,6 +24,8 @@ from tessera.functions import (
     tag_set,
     tokens,
 )
+from tessera.functions.hashing import keyed_digest
+from tessera.functions.text import mask_start, pad_start, slice_text
 
 
 def one(spark, rows, schema, expr):
@@ -133,3 +135,25 @@ def test_csv_round_trip_with_dates_and_awkward_text(spark, scratch_dir):
         fh.write("id,text,day\n1,x,07-04-2018\n")
     got = read_csv(spark, plain, schema, date_format="dd-MM-yyyy").first()
     assert got.day == date(2018, 4, 7)
+
+
+def test_slices_count_from_either_end(spark):
+    texts = ["B-100123", "한국어abc", "ab", "", None]
+    for start, stop in [(0, 2), (2, None), (-3, None), (None, -1), (-4, -1), (1, 100), (5, 2), (-100, 2)]:
+        got = one(spark, [(t,) for t in texts], "t string", slice_text("t", start, stop))
+        assert got == [None if t is None else t[start:stop] for t in texts], (start, stop)
+
+
+def test_padding_and_masking_keep_long_and_short_texts(spark):
+    assert one(spark, [(7,), (12,), (123,), (None,)], "n int", pad_start("n", 2)) == ["07", "12", "123", None]
+    assert one(spark, [("B-100123",), ("abc",), ("",), (None,)], "t string", mask_start("t", 3)) == ["*****123", "***", "", None]
+
+
+def test_keyed_digest_is_hmac(spark):
+    import hashlib
+    import hmac
+
+    for secret in ("made-up secret", "x" * 200):
+        texts = ["kim", "é" * 100, "", None]
+        want = [None if t is None else hmac.new(secret.encode(), t.encode(), hashlib.sha256).hexdigest() for t in texts]
+        assert one(spark, [(t,) for t in texts], "t string", keyed_digest("t", secret)) == want

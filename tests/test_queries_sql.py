@@ -58,6 +58,13 @@ CASES = {
     "content_based_predictions": (recommend.content_based_predictions, recommend.CONTENT_BASED_PREDICTIONS_SQL),
     "content_based_eval": (recommend.content_based_eval, recommend.CONTENT_BASED_EVAL_SQL),
     "explain_prediction": (recommend.explain_prediction, recommend.EXPLAIN_PREDICTION_SQL),
+    "recommend_titles": (recommend.recommend_titles, recommend.RECOMMEND_TITLES_SQL),
+    "predictor_cross_validation": (recommend.predictor_cross_validation, recommend.CROSS_VALIDATION_SQL),
+    "page_flow": (web.page_flow, web.PAGE_FLOW_SQL),
+    "visitor_retention": (web.visitor_retention, web.VISITOR_RETENTION_SQL),
+    "bought_together": (shop.bought_together, shop.BOUGHT_TOGETHER_SQL),
+    "match_scoreboard": (volleyball.match_scoreboard, volleyball.MATCH_SCOREBOARD_SQL),
+    "ratings_time_of_day": (ratings.ratings_time_of_day, ratings.RATINGS_TIME_OF_DAY_SQL),
     "order_values_report": (shop.order_values, shop.ORDER_VALUES_SQL),
     "shop_ingest": (shop.shop_ingest, shop.SALES_TABLE_SQL),
     "profit_amount_correlation": (shop.profit_amount_correlation, shop.PROFIT_AMOUNT_CORRELATION_SQL),

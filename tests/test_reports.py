@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
+from zoneinfo import ZoneInfo
 
 import numpy as np
 from pyspark.sql import functions as F
 
+from tessera.operators.sequence import next_pairs
 from tessera.plans import bills, ratings, shop, web
 from tessera.session import stable_dir
 from tessera.sources.csv_io import read_csv, write_csv
@@ -77,3 +80,39 @@ def test_latest_ratings_follow_a_replaced_table(spark, sf0001, scratch_dir):
     after = ratings.latest_ratings_merge(spark, scratch_dir).count()
     assert after < before
     assert after == ratings.rating_events(spark, scratch_dir).select("user_id", "movie_id").distinct().count()
+
+
+def test_page_flow_adds_up_in_any_slices(spark, sf001):
+    flow = web.page_flow(spark, sf001).toPandas()
+    titled = web.param_value(web.raw_params(spark, sf001), "page_title", ["page_view"]).select(*web.EVENT_KEY).distinct()
+    assert flow.moves.sum() == titled.count() - titled.select("user_pseudo_id").distinct().count()
+    assert np.allclose(flow.groupby("from_title").share.sum(), 1)
+    history = spark.createDataFrame([(u, t * t, f"p{(t * 7) % 5}") for u in "ab" for t in range(50)], "u string, t long, p string")
+    for width in (1, 100, 10**9):
+        pairs = next_pairs(history, "u", F.col("t"), "p", width).groupBy("u", "before", "after").count().collect()
+        expected = Counter((u, f"p{(t * 7) % 5}", f"p{(t * 7 + 7) % 5}") for u in "ab" for t in range(49))
+        assert {(r.u, r.before, r.after): r["count"] for r in pairs} == expected
+
+
+def test_ratings_time_of_day_follows_the_rules_of_its_zone(spark, sf0001):
+    epochs = [r.rated_epoch for r in ratings.valid_bulk(spark, sf0001).collect()]
+    before = spark.conf.get("spark.sql.session.timeZone")
+    for zone, session in (("Asia/Seoul", "America/New_York"), ("America/New_York", "Asia/Seoul")):
+        spark.conf.set("spark.sql.session.timeZone", session)
+        found = {(r.weekday, r.hour): r.ratings for r in ratings.ratings_time_of_day(spark, sf0001, zone).collect()}
+        times = [dt.datetime.fromtimestamp(e, ZoneInfo(zone)) for e in epochs]
+        assert found == Counter((t.isoweekday(), t.hour) for t in times)
+    spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_shared_orders_hide_customers_but_keep_them_apart(spark, sf001):
+    """The secrets are made up for the test."""
+    sales = shop.sales_lines(spark, sf001).toPandas()
+    first, again, other = (shop.shared_orders_export(spark, sf001, s).toPandas() for s in ("one", "one", "two"))
+    assert list(first.columns) == ["order_ref", "customer_code", "order_month", "state", "quantity", "amount"]
+    assert len(first) == sales.order_id.nunique() and first.amount.sum() == sales.amount.sum()
+    names = sales.customer_name.str.strip().str.lower()
+    assert first.customer_code.nunique() == names[names != ""].nunique()
+    assert set(first.customer_code.dropna()) == set(again.customer_code.dropna())
+    assert not set(first.customer_code.dropna()) & set(other.customer_code.dropna())
+    assert first.order_ref.str.fullmatch(r"\*{5}\d{3}").all() and all(m.day == 1 for m in first.order_month)
