@@ -7,8 +7,6 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.sources.tables import spread
-
 
 def as_features(df: DataFrame, array_col: str, name: str = "features") -> DataFrame:
     """Numeric array column -> dense ML vector column."""
@@ -25,6 +23,7 @@ def fit_forest(
     max_bins: int = 32,
     bootstrap: bool = True,
     stats_mb: int = 256,
+    partitions: int = 32,
 ):
     """Random forest with sqrt-feature subsets per split, as in common defaults.
 
@@ -33,7 +32,8 @@ def fit_forest(
     ``bootstrap=False`` every tree sees all training rows and the trees differ
     only by their random feature subsets, which helps on small training sets.
     ``stats_mb`` bounds a task's memory for split statistics; MLlib's random draws
-    depend on it, so it is fixed and not taken from the machine.
+    depend on it, so it is fixed and not taken from the machine.  So is the number of
+    ``partitions`` that training is dealt to: raise it for more than some 100 MB each.
     """
     rf = RandomForestClassifier(
         labelCol=label,
@@ -46,15 +46,11 @@ def fit_forest(
         subsamplingRate=1.0,
         bootstrap=bootstrap,
         minInstancesPerNode=1,
-        # Statistics memory sized to the heap each task can use; cached node
-        # ids save recomputing each row's node on deep trees.
+        # Cached node ids save recomputing each row's node on deep trees.
         maxMemoryInMB=stats_mb,
         cacheNodeIds=True,
     )
-    # Each pass over the data aggregates split statistics per partition; a
-    # small table read from one file would train on a single core, so it is
-    # spread over the cluster first (large inputs are left alone).
-    return rf.fit(spread(train.withColumn(label, F.col(label).cast("double"))))
+    return rf.fit(train.withColumn(label, F.col(label).cast("double")).repartition(partitions))
 
 
 def confusion_counts(

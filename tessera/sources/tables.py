@@ -26,11 +26,15 @@ def read_parquet(spark: SparkSession, path: str, schema: T.StructType | None = N
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Write ``df`` as Parquet; ``partition_by`` gives Hive-style folders for pruning."""
-    writer = df.write.mode("errorifexists")
+    """Write ``df`` as Parquet; ``partition_by`` gives Hive-style folders for pruning.
+
+    Rows of a folder are brought together first, so that it gets few files, and a folder
+    with many rows is still written by many tasks.
+    """
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+        df.hint("rebalance", *partition_by).write.mode("errorifexists").partitionBy(*partition_by).parquet(path)
+    else:
+        df.write.mode("errorifexists").parquet(path)
 
 
 def snapshot(df: DataFrame, path: str) -> DataFrame:
@@ -41,17 +45,3 @@ def snapshot(df: DataFrame, path: str) -> DataFrame:
     """
     write_parquet(df, path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a small input over the cluster's parallelism before heavy per-row work.
-
-    A table stored as one small file is read by a single task.  When ``df`` has
-    fewer partitions than the default parallelism it is repartitioned round
-    robin; inputs that already have enough partitions are returned unchanged,
-    so large tables never pay an extra shuffle.
-    """
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism:
-        return df.repartition(parallelism)
-    return df

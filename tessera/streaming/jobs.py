@@ -1,14 +1,14 @@
 """Streaming versions of the daily-users, page-reach and user-rating jobs.
 
-Each job reads its table as a file stream, applies every micro-batch with
-:func:`tessera.streaming.incremental.upsert_batch` through ``foreachBatch``,
-and keeps its progress in a checkpoint under the shared folder.  Run with
-``trigger(availableNow=True)`` it processes everything present and stops;
-running it again resumes from the checkpoint without counting anything twice.
-
-Late rows are never dropped: state is exact, not windowed, so a row 72 hours
-(or more) behind the newest event still updates its day and is deduplicated
-against everything seen before.
+Each job reads its table as a file stream.  Spark's state store remembers the rows
+seen and the totals of every group, so a batch reads only its own files, and writes the
+groups that it changed to a keyed table.  Progress and state lie in a checkpoint below the
+shared folder: a run processes everything present and stops, and the next one
+resumes without counting anything twice.
+
+Late rows are never dropped, so the state has no watermark and holds every
+distinct row's key.  For large streams, let the session keep it in RocksDB
+(``spark.sql.streaming.stateStore.providerClass``).
 """
 
 from __future__ import annotations
@@ -18,11 +18,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.functions import is_half_step, parse_date
+from tessera.plans.web import EVENT_KEY
 from tessera.session import stable_dir
 from tessera.sources.schemas import RAW_TABLES
 from tessera.sources.tables import table_path
 from tessera.sources.versioned import _fs
-from tessera.streaming.incremental import latest_result, upsert_batch
+from tessera.streaming.upsert import latest_result, upsert
 
 DAU_SCHEMA = T.StructType([
     T.StructField("event_date", T.DateType(), True),
@@ -59,84 +60,65 @@ def stream_table(spark: SparkSession, base_dir: str, name: str, files_per_batch:
     return reader.option("pathGlobFilter", leaf).parquet(parent)
 
 
-def run_upsert_stream(stream: DataFrame, root: str, group_cols, aggregate, schema) -> None:
-    """Drive ``stream`` to the end of the available input through the upsert sink."""
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        upsert_batch(batch, batch_id, root, group_cols, aggregate, schema)
+def keep_current(groups: DataFrame, root: str, keys: list[str], schema: T.StructType) -> DataFrame:
+    """Run ``groups``, a streaming aggregate, to the end of its input and return its current rows."""
+
+    def apply(changed: DataFrame, batch_id: int) -> None:
+        upsert(changed, batch_id, root, keys, schema)
 
     query = (
-        stream.writeStream.foreachBatch(apply)
+        groups.writeStream.outputMode("update")
+        .foreachBatch(apply)
         .option("checkpointLocation", f"{root}/checkpoint")
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
+    return latest_result(groups.sparkSession, root, schema)
 
 
-# ------------------------------------------------------------- daily users
-def daily_user_rows(stream: DataFrame) -> DataFrame:
-    """(day, user, event) rows of the export; repeats are removed by the sink's state."""
-    return stream.select(
-        parse_date("event_date_kst", "yyyy-MM-dd").alias("event_date"),
-        "user_pseudo_id", "event_timestamp_kst", "event_name",
-    ).where(F.col("event_date").isNotNull())
-
+def distinct_totals(stream: DataFrame, group: str, member: str, row: list[str], members: str, rows: str) -> DataFrame:
+    """Distinct ``row``s and distinct ``member``s of each group of a stream.
 
-def _dau_aggregate(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("event_date").agg(
-        F.count_distinct("user_pseudo_id").alias("users"), F.count(F.lit(1)).alias("events")
-    )
+    Every row also stands for its member, with nothing else: whichever comes first is
+    counted, and repeats of either are dropped, however far apart they arrive.
+    """
+    alone = [F.lit(None).cast(stream.schema[c].dataType).alias(c) for c in row]
+    both = F.array(F.struct(F.lit(False).alias("__alone"), *row), F.struct(F.lit(True).alias("__alone"), *alone))
+    once = stream.select(group, F.col(member).alias("__member"), F.inline(both)).dropDuplicates()
+    return once.groupBy(group).agg(F.count_if("__alone").alias(members), F.count_if(~F.col("__alone")).alias(rows))
 
 
+# ------------------------------------------------------------- daily users
 def streaming_daily_active_users(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct visitors and events per day, maintained over the export read as a stream."""
     root = stable_dir(spark, "stream_daily_users", table_path(base_dir, "web_event_params"))
-    stream = daily_user_rows(stream_table(spark, base_dir, "web_event_params"))
-    run_upsert_stream(stream, root, ["event_date"], _dau_aggregate, DAU_SCHEMA)
-    return latest_result(spark, root, DAU_SCHEMA)
+    day = parse_date("event_date_kst", "yyyy-MM-dd").alias("event_date")
+    rows = stream_table(spark, base_dir, "web_event_params").select(day, *EVENT_KEY)
+    totals = distinct_totals(rows, "event_date", "user_pseudo_id", EVENT_KEY, "users", "events")
+    return keep_current(totals, root, ["event_date"], DAU_SCHEMA)
 
 
 # -------------------------------------------------------------- page reach
-def page_view_rows(stream: DataFrame) -> DataFrame:
-    """(title, event) rows of page views that carry a page title."""
-    return stream.where(
-        (F.col("event_name") == "page_view") & (F.col("key") == "page_title") & F.col("string_value").isNotNull()
-    ).select(F.col("string_value").alias("page_title"), "user_pseudo_id", "event_timestamp_kst", "event_name")
-
-
-def _reach_aggregate(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("page_title").agg(
-        F.count(F.lit(1)).alias("views"), F.count_distinct("user_pseudo_id").alias("viewers")
-    )
-
-
 def streaming_page_reach(spark: SparkSession, base_dir: str) -> DataFrame:
     """Views and distinct viewers per page title, upserted as the export streams in."""
     root = stable_dir(spark, "stream_page_reach", table_path(base_dir, "web_event_params"))
-    stream = page_view_rows(stream_table(spark, base_dir, "web_event_params"))
-    run_upsert_stream(stream, root, ["page_title"], _reach_aggregate, REACH_SCHEMA)
-    return latest_result(spark, root, REACH_SCHEMA)
+    titled = "event_name = 'page_view' and key = 'page_title' and string_value is not null"
+    rows = stream_table(spark, base_dir, "web_event_params").where(titled)
+    rows = rows.select(F.col("string_value").alias("page_title"), *EVENT_KEY)
+    totals = distinct_totals(rows, "page_title", "user_pseudo_id", EVENT_KEY, "viewers", "views")
+    return keep_current(totals, root, ["page_title"], REACH_SCHEMA)
 
 
 # ------------------------------------------------------- user rating means
-def valid_rating_rows(stream: DataFrame) -> DataFrame:
-    """Rating rows with a valid half-step rating (whole rows, so repeats can be recognised)."""
-    return stream.where(is_half_step("rating")).select("user_id", "movie_id", "rating", "rated_epoch")
-
-
-def _user_means_aggregate(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("user_id").agg(
-        F.count(F.lit(1)).alias("ratings"), F.avg("rating").alias("mean_rating"),
-        F.max("rated_epoch").alias("last_rated_epoch"),
-    )
-
-
 def streaming_user_rating_means(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per-user rating count, mean and latest time, upserted by user as ratings stream in."""
     root = stable_dir(spark, "stream_user_means", table_path(base_dir, "ratings"))
-    stream = valid_rating_rows(stream_table(spark, base_dir, "ratings"))
-    run_upsert_stream(stream, root, ["user_id"], _user_means_aggregate, USER_MEANS_SCHEMA)
-    return latest_result(spark, root, USER_MEANS_SCHEMA)
+    once = stream_table(spark, base_dir, "ratings").where(is_half_step("rating")).dropDuplicates()
+    means = once.groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("ratings"), F.avg("rating").alias("mean_rating"), F.max("rated_epoch").alias("last_rated_epoch")
+    )
+    return keep_current(means, root, ["user_id"], USER_MEANS_SCHEMA)
 
 
 # ------------------------------------------------------- expected-result SQL

@@ -82,6 +82,22 @@ def test_latest_ratings_follow_a_replaced_table(spark, sf0001, scratch_dir):
     assert after == ratings.rating_events(spark, scratch_dir).select("user_id", "movie_id").distinct().count()
 
 
+def test_bill_fit_statistics_match_numpy(spark, sf001):
+    coded = bills.bill_dummies(spark, sf001).toPandas()
+    design = np.column_stack([np.ones(len(coded)), coded[bills.DUMMIES].to_numpy(float)])
+    found = {r.response: r for r in bills.ols_fit(spark, sf001).collect()}
+    for response in ("tip", "total_bill"):
+        known = coded[response].notna().to_numpy()
+        x, y = design[known], coded[response].to_numpy(float)[known]
+        residual = ((y - x @ np.linalg.lstsq(x, y, rcond=None)[0]) ** 2).sum()
+        r2 = 1 - residual / ((y - y.mean()) ** 2).sum()
+        k, left = x.shape[1] - 1, len(y) - x.shape[1]
+        expected = [len(y), r2, 1 - (1 - r2) * (len(y) - 1) / left, r2 / k / ((1 - r2) / left)]
+        r = found[response]
+        assert np.allclose([r.n, r.r2, r.adj_r2, r.f_stat], expected)
+        assert 0 <= r.f_p_value <= 1
+
+
 def test_page_flow_adds_up_in_any_slices(spark, sf001):
     flow = web.page_flow(spark, sf001).toPandas()
     titled = web.param_value(web.raw_params(spark, sf001), "page_title", ["page_view"]).select(*web.EVENT_KEY).distinct()

@@ -30,18 +30,6 @@ def _split(frame, parts):
     return [frame.iloc[i:i + size] for i in range(0, len(frame), size)]
 
 
-def _roots(scratch_dir):
-    """State folders of the daily-users stream written under the test's checkpoint folder."""
-    import glob
-
-    from tessera.session import stable_dir
-    from pyspark.sql import SparkSession
-
-    spark = SparkSession.getActiveSession()
-    root = stable_dir(spark, "stream_daily_users", f"{scratch_dir}/web_event_params.parquet")
-    return [p.replace("file:", "") for p in glob.glob(root.replace("file:", ""))]
-
-
 def _as_set(df):
     return sorted(tuple(r) for r in df.collect())
 
@@ -79,17 +67,12 @@ def test_user_rating_means_skip_invalid_and_repeats(spark, source, scratch_dir):
         assert r.ratings == row.n and abs(r.mean_rating - row.m) < 1e-9 and r.last_rated_epoch == row["last"]
 
 
-def test_state_compaction_keeps_results_exact(spark, source, scratch_dir, monkeypatch):
-    from tessera.streaming import incremental
-
-    monkeypatch.setattr(incremental, "COMPACT_EVERY", 2)
+def test_many_runs_with_repeats_and_very_late_rows(spark, source, scratch_dir):
     raw = pd.read_parquet(f"{source}/web_event_params.parquet")
     table = f"{scratch_dir}/web_event_params.parquet"
-    chunks = _split(raw, 5)
+    # The newest rows come first, so all others are late, and the last file repeats earlier rows.
+    chunks = _split(raw.iloc[::-1], 4)
     for i, chunk in enumerate(chunks):
-        # One new file per run, plus repeats of the first file's rows in the last one.
-        _write_parts(pd.concat([chunk, chunks[0].iloc[:200]]) if i == 4 else chunk, table, i, 1)
+        _write_parts(pd.concat([chunk, chunks[0].iloc[:200]]) if i == 3 else chunk, table, i, 1)
         got = _as_set(jobs.streaming_daily_active_users(spark, scratch_dir))
-    assert got == _as_set(web.daily_active_users(spark, scratch_dir))
-    seen = os.listdir(f"{[d for d in _roots(scratch_dir)][0]}/seen")
-    assert any(name.startswith("c-") for name in seen)
+        assert got == _as_set(web.daily_active_users(spark, scratch_dir))
