@@ -5,7 +5,10 @@
 2. Registers are cut into bands; nodes that agree on a band meet there.  Each node is paired
    with one pivot of the band, drawn anew for each band, so pairs grow with the nodes.  Where
    that leaves nodes unlike the pivot, they are compared among themselves; more than
-   ``TOGETHER`` of them are first split by the bands that follow, each part with its own pivot.
+   ``CROWD`` of them are first split by the bands that follow, each part with its own pivot.
+   The first band goes ahead: a node very similar to its pivot there takes part in another
+   band only where its registers differ from the pivot's, since the pivot meets all others
+   for it.  So a large group of near duplicates is compared a few times and not in every band.
 3. The registers of a pair give the most likely similarity, using both set sizes.  Pairs that
    are far too different are dropped; the others join nodes to clusters, which hold every link.
 4. Within the clusters, full shingle sets decide.  A cluster of more than ``TOGETHER`` nodes is
@@ -52,8 +55,10 @@ SETTLED = 0.8
 READ_TOGETHER = 4_000_000
 #: Bits of the filter that keeps most texts without near duplicates out of the last step.
 FILTER_BITS = 1 << 23
-#: Most nodes of a cluster that a task compares with each other.
+#: Most nodes of a cluster whose texts a task compares with each other.
 TOGETHER = 500
+#: Most nodes of a band whose registers a task compares with each other.
+CROWD = 2_000
 
 _ODD = np.random.default_rng(7).integers(0, 2**31, REGISTERS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 
@@ -169,8 +174,16 @@ def _band_key(registers: Column, band: int) -> Column:
     return F.xxhash64(F.lit(band), F.substring(registers, 1 + width * band, width))
 
 
+def _same_band(band: Column) -> Column:
+    start, width = band * (2 * BAND) + 1, F.lit(2 * BAND)
+    return F.substring("registers", start, width) == F.substring("pivot_registers", start, width)
+
+
 def _compared(bands: DataFrame, ends: DataFrame) -> DataFrame:
-    """Each node of a band and the band's pivot, once, with their likely similarity and all ``bands`` they meet in."""
+    """Each node of a band and the band's pivot, once, with their likely similarity and all ``bands`` they meet in.
+
+    ``alike`` lists the bands whose registers they have in common.
+    """
     order = F.xxhash64("node", "key")
     pivots = bands.groupBy("key").agg(F.min(F.struct(order, "node"))["node"].alias("pivot"), F.count("*").alias("n"))
     pairs = bands.join(pivots.where("n > 1"), "key").where("node != pivot")
@@ -181,7 +194,8 @@ def _compared(bands: DataFrame, ends: DataFrame) -> DataFrame:
         pairs.join(ends, "node")
         .join(ends.toDF("pivot", "pivot_registers", "pivot_shingles"), "pivot")
         .withColumn("similarity", similarity("registers", "pivot_registers", "n_shingles", "pivot_shingles"))
-        .select("pivot", "node", "similarity", "bands")
+        .withColumn("alike", F.filter(F.sequence(F.lit(0), F.lit(REGISTERS // BAND - 1)), _same_band))
+        .select("pivot", "node", "similarity", "bands", "alike")
     )
 
 
@@ -214,7 +228,17 @@ def related_pairs(nodes: DataFrame) -> DataFrame:
     base = run_dir(spark, "near_dedup_pairs")
     ends = nodes.select("node", "registers", "n_shingles")
     keys = [F.struct(_band_key(F.col("registers"), k).alias("key"), F.lit(k).alias("band")) for k in range(REGISTERS // BAND)]
-    bands, found = nodes.select("node", F.inline(F.array(*keys))), []
+    first = _pairs_in(nodes.select("node", F.inline(F.array(keys[0]))), ends, f"{base}/first")
+    alike = spark.read.parquet(f"{base}/first/0/compared").where(F.col("similarity") >= SETTLED).select("node", "alike")
+    bands = nodes.join(alike, "node", "left").select("node", "alike", F.inline(F.array(*keys[1:])))
+    others = bands.where("alike is null or not array_contains(alike, band)").drop("alike")
+    found = first + _pairs_in(others, ends, f"{base}/others")
+    return functools.reduce(DataFrame.union, found).groupBy("pivot", "node").agg(F.max("similarity").alias("similarity"))
+
+
+def _pairs_in(bands: DataFrame, ends: DataFrame, base: str) -> list[DataFrame]:
+    """Related pairs of nodes that meet in ``bands`` (``node``, ``key``, ``band``), in parts."""
+    spark, found = bands.sparkSession, []
     while True:
         path = f"{base}/{len(found)}"
         _compared(bands, ends).write.parquet(f"{path}/compared")
@@ -226,12 +250,12 @@ def related_pairs(nodes: DataFrame) -> DataFrame:
         crowds = unsettled.groupBy("key").agg(F.count("*").alias("n"), F.bool_or("apart").alias("any_apart")).where("n > 1 and any_apart")
         unsettled.join(crowds.select("key", "n"), "key").join(ends, "node").write.parquet(f"{path}/unsettled")
         unsettled = spark.read.parquet(f"{path}/unsettled")
-        few = unsettled.where(F.col("n") <= TOGETHER).groupBy("key")
+        few = unsettled.where(F.col("n") <= CROWD).groupBy("key")
         found.append(few.applyInPandas(_pairs_apart, "pivot long, node long, similarity double"))
 
-        many = unsettled.where(F.col("n") > TOGETHER)
+        many = unsettled.where(F.col("n") > CROWD)
         if many.isEmpty():
-            return functools.reduce(DataFrame.union, found).groupBy("pivot", "node").agg(F.max("similarity").alias("similarity"))
+            return found
         further = [
             F.when(F.col("band") < k, F.struct(F.xxhash64("key", _band_key(F.col("registers"), k)).alias("key"), F.lit(k).alias("band")))
             for k in range(1, REGISTERS // BAND)
