@@ -23,7 +23,7 @@ def fit_forest(
     max_bins: int = 32,
     bootstrap: bool = True,
     stats_mb: int = 256,
-    partitions: int = 32,
+    partitions: int = 8,
 ):
     """Random forest with sqrt-feature subsets per split, as in common defaults.
 
