@@ -200,8 +200,8 @@ def _compared(bands: DataFrame, ends: DataFrame) -> DataFrame:
 
 
 def pairs_apart(nodes: np.ndarray, registers: np.ndarray, sizes: np.ndarray, apart: np.ndarray) -> Iterator[pd.DataFrame]:
-    """Related pairs among nodes of a band, of which at least one is ``apart`` from the band's pivot."""
-    left = np.ones(len(nodes), dtype=bool)
+    """Pairs that connect the nodes of a band as all related pairs with a node ``apart`` from its pivot would."""
+    left, part = np.ones(len(nodes), dtype=bool), np.arange(len(nodes))
     for i in np.flatnonzero(apart):
         if not left[i]:
             continue
@@ -212,8 +212,12 @@ def pairs_apart(nodes: np.ndarray, registers: np.ndarray, sizes: np.ndarray, apa
         if len(others):
             similarity = likely_similarity(registers[others], registers[[i]], sizes[others], sizes[i])
             left[others[similarity >= SETTLED]] = False
-            near = similarity >= RELATED
-            yield pd.DataFrame({"pivot": nodes[i], "node": nodes[others[near]], "similarity": similarity[near]})
+            others, similarity = others[similarity >= RELATED], similarity[similarity >= RELATED]
+            # One pair for each part that is not connected with the node yet.
+            parts, first = np.unique(part[others], return_index=True)
+            first = first[parts != part[i]]
+            part[np.isin(part, parts)] = part[i]
+            yield pd.DataFrame({"pivot": nodes[i], "node": nodes[others[first]], "similarity": similarity[first]})
 
 
 def _pairs_apart(group: pd.DataFrame) -> pd.DataFrame:
