@@ -4,14 +4,18 @@ Markup is read into a tree: elements close where the rules of HTML imply it (a n
 list item, row or cell ends the last one), a cell outside a row begins one, void elements hold
 nothing, and stray end tags are left out.  The tree is then rendered: hidden parts give nothing, blocks stand on their own lines
 with blank lines between paragraphs, list items get their marks, and table cells are aligned.
-What stands in a table but outside its cells comes before the table.
+A cell longer than ``WIDEST`` does not widen its column, and the cells after it move on.  Where
+a cell holds several blocks, the table lays out the page: the cells of that row follow each other
+as blocks.  What stands in a table but outside its cells comes before the table.
 """
 
 from __future__ import annotations
 
 import html
+import math
 import re
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import pandas as pd
@@ -38,6 +42,10 @@ BLOCKS = frozenset(
 TABLE_PARTS = frozenset("thead tbody tfoot tr".split())
 #: Tables inside so many others are rendered as plain blocks.
 DEEPEST = 20
+#: Characters of a cell that still widens its column, and most blanks before a cell; so the text stays in proportion to the page.
+WIDEST, FARTHEST = 60, 200
+#: Cells reaching down from rows above that a row is laid out around.
+MOST_ABOVE = 100
 #: Set apart by blank lines.
 SPACED = frozenset("blockquote dl figure h1 h2 h3 h4 h5 h6 ol p pre table ul".split())
 #: For each start tag, the open elements that it ends, and the elements beyond which it ends none.
@@ -63,6 +71,8 @@ class Element:
     hidden: bool = False
     start: int = 1
     around_cells: bool = False
+    columns: int = 1
+    rows: int = 1
     children: list[Element | str] = field(default_factory=list)
 
 
@@ -74,8 +84,15 @@ def _element(tag: str, attributes: str) -> Element:
     hidden = tag in UNSEEN or "hidden" in found or "display:none" in style or "visibility:hidden" in style
     if tag == "input" or tag == "dialog" and "open" not in found:
         hidden = True
-    start = found.get("start", "")
-    return Element(tag, hidden, int(start) if start.isascii() and start.isdigit() and len(start) < 10 else 1)
+    element = Element(tag, hidden, _number(found.get("start")))
+    if tag in ("td", "th"):
+        element.columns, element.rows = (max(1, _number(found.get(span))) for span in ("colspan", "rowspan"))
+    return element
+
+
+def _number(value: str | None) -> int:
+    """The number that an attribute states, 1 if none."""
+    return int(value) if value and value.isascii() and value.isdigit() and len(value) < 10 else 1
 
 
 class _Builder:
@@ -171,6 +188,8 @@ class _Lines:
         self.parts: list[str] = []
         self.breaks = 2
         self.space = False
+        self.blocks = False  # whether blocks part the text
+        self.parted = False
 
     def add(self, text: str, keep_space: bool = False) -> None:
         if not keep_space:
@@ -185,38 +204,85 @@ class _Lines:
         if text:
             self.parts.append(text)
             self.breaks = 0
+            self.blocks |= self.parted
 
     def line(self, breaks: int = 1) -> None:
         """Make sure that the next text stands after so many line breaks, but at the very start."""
         if self.breaks < breaks:
             self.parts.append("\n" * (breaks - self.breaks))
             self.breaks = breaks
+            self.parted = True
         self.space = self.space and not breaks
 
     def text(self) -> str:
         return "".join(self.parts).strip("\n")
 
 
+def _columns(rows: list[list[Element]]) -> Iterator[list[int]]:
+    """The column where each cell of each row begins, beside the cells that reach down from rows above."""
+    down: list[tuple[int, int, int]] = []  # first column, the one after the last, rows still to come
+    for row in rows:
+        column, above, places, further = 0, iter([*down, (math.inf, 0, 0)]), [], []
+        start, end, _ = next(above)
+        for cell in row:
+            while start <= column:
+                column = max(column, end)
+                start, end, _ = next(above)
+            places.append(column)
+            if cell.rows > 1:
+                further.append((column, column + cell.columns, cell.rows))
+            column += cell.columns
+        yield places
+        down = sorted((start, end, left - 1) for start, end, left in [*down, *further] if left > 1)[:MOST_ABOVE]
+
+
 def _table(element: Element, out: _Lines) -> None:
-    rows: list[list[str]] = []
+    rows: list[list[Element]] = []
     waiting = element.children[::-1]
     while waiting:
         child = waiting.pop()
         if isinstance(child, Element) and child.hidden:
             continue
         if isinstance(child, Element) and child.tag in ("td", "th"):
-            rows[-1].append(" ".join(render(child, out.tables + 1).split()))
+            rows[-1].append(child)
         elif isinstance(child, Element) and (child.tag in TABLE_PARTS or child.around_cells):
             if child.tag == "tr":
                 rows.append([])
             waiting.extend(reversed(child.children))
         else:  # captions, and text that stands outside the cells
             _walk(child, out)
-    rows = [row for row in rows if row]
-    widths = [max(len(row[i]) for row in rows if i < len(row)) for i in range(max(map(len, rows), default=0))]
-    for row in rows:
-        out.line()
-        out.add("  ".join(cell.ljust(width) for cell, width in zip(row, widths, strict=False)).rstrip(), keep_space=True)
+
+    lines: list[list[tuple[int, str]] | list[str]] = []
+    widths: dict[int, int] = {}
+    for row, columns in zip(rows, _columns(rows), strict=True):
+        cells = [_rendered(cell, out.tables + 1) for cell in row]
+        if any(cell.blocks for cell in cells):
+            lines.append([cell.text() for cell in cells])
+            continue
+        texts = [" ".join(cell.text().split()) for cell in cells]
+        lines.append(list(zip(columns, texts, strict=True)))
+        for cell, column, text in zip(row, columns, texts, strict=True):
+            fits = cell.columns == 1 and len(text) <= WIDEST
+            widths[column] = max(widths.get(column, 0), len(text) if fits else 0)
+    starts, at = {}, 0
+    for column in sorted(widths):
+        starts[column] = at
+        at += widths[column] + 2
+
+    for line in lines:
+        if line and isinstance(line[0], str):
+            for text in line:
+                out.line(2)
+                out.add(text, keep_space=True)
+            out.line(2)
+        elif line:
+            parts, length = [], 0
+            for column, text in line:
+                gap = min(max(starts[column] - length, 2 if length else 0), FARTHEST)
+                parts += [" " * gap, text]
+                length += gap + len(text)
+            out.line()
+            out.add("".join(parts).rstrip(), keep_space=True)
 
 
 def _walk(node: Element | str, out: _Lines) -> None:
@@ -259,17 +325,17 @@ def _walk(node: Element | str, out: _Lines) -> None:
         waiting.extend((child, 0, item) for child in reversed(item.children))
 
 
-def render(element: Element, tables: int = 0) -> str:
-    """The visible text below ``element``, which stands inside so many ``tables``."""
+def _rendered(element: Element, tables: int = 0) -> _Lines:
+    """What is visible below ``element``, which stands inside so many ``tables``."""
     out = _Lines(tables)
     for child in element.children:
         _walk(child, out)
-    return out.text()
+    return out
 
 
 def visible_text(markup: str | None) -> str:
     """The visible text of a page; a null page has none."""
-    return render(parse(markup or ""))
+    return _rendered(parse(markup or "")).text()
 
 
 def extract_text(pages: DataFrame, markup: str = "html", into: str = "text") -> DataFrame:

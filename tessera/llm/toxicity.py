@@ -1,10 +1,12 @@
 """Toxicity of texts from a weighted grammar of insulting and threatening clauses.
 
-Small transducers read the words of a text one after another and write marks: insult, threat,
-target, negation and reported speech.  A composed one reads the marks of each clause and gives
-matched insults and threats their weight: more if the clause also names a target, less after a
-negation or inside reported speech.  Words outside a matched clause never count.  In texts of more
-than ``CLAUSES`` clauses, the matches are set against the number of clauses.
+Small transducers read a clause word by word, each with a state of its own: negation, which holds
+until a contrast; reported speech; stated intent; and set phrases in which an insult is literal.
+Composed, they give each insult and threat its weight: more if the clause also names a target,
+less after a negation or inside reported speech, none in a set phrase.  Words outside a matched
+clause never count.  Violent threats, and insults in a clause that addresses the reader, count in
+full wherever they stand.  So do learned insults, but each only once, as their weights speak for
+whole texts.  Other matches are set against the length of a text of more than ``WORDS`` words.
 
 Insults inflect, so the insult transducer accepts word beginnings.  Their weights come from
 labelled texts: the log odds of meeting the beginning in a toxic rather than a clean text, less
@@ -29,8 +31,8 @@ from pyspark.sql import functions as F
 from tessera.llm.texts import hand_over
 from tessera.session import run_dir
 
-#: Words and clause ends; signs glued to a word are left out.
-_SYMBOL = re.compile(r"[^\W\d_]+(?:['’][^\W\d_]+)?|[.!?;\n]")
+#: Words, commas and clause ends; signs glued to a word are left out.
+_SYMBOL = re.compile(r"[^\W\d_]+(?:['’][^\W\d_]+)?|[.!?;\n,]")
 _CLAUSE_END = frozenset(".!?;\n")
 
 #: Insults known before any training, and their weight unless labelled texts lower it.
@@ -39,20 +41,23 @@ INSULTS = frozenset(
     " idiota estúpido imbécil basura idiote crétin connard abruti dummkopf trottel abschaum arschloch".split()
 )
 INSULT_WEIGHT = 3.0
-THREATS = frozenset("kill hurt destroy beat stab shoot strangle matar töten tuer".split())
+VIOLENCE = frozenset("kill hurt stab shoot strangle matar töten tuer".split())
+THREATS = VIOLENCE | {"destroy", "beat"}
 INTENT = frozenset("will shall gonna i'll we'll going voy werde vais".split())
 TARGETS = frozenset("you your you're he she they him her them this that these those tú usted du sie ihr tu vous il elle".split())
+READER = frozenset("you your you're tú usted du tu vous".split())
 NEGATIONS = frozenset("not no never isn't aren't wasn't don't nobody nicht kein nie pas jamais nunca".split())
+CONTRASTS = frozenset(", but yet aber sondern mais pero sino".split())
 REPORTS = frozenset("said says wrote writes claimed called quoted sagte schrieb dit écrit dijo escribió".split())
+#: Phrases whose words insult nobody.
+LITERAL = ["out the trash", "trash can", "trash bin", "clown fish", "dumb luck"]
 
 #: Weight of a threat that states an intent and names a target.
 THREAT_WEIGHT = 4.0
 #: Factors on a match: with a target in the clause, after a negation, in reported speech.
 TARGETED, NEGATED, REPORTED = 1.2, 0.3, 0.5
-#: Clauses of a text whose matches count in full; in one twice as long they count half.
-CLAUSES = 10
-#: Words between a negation and what it negates, at most.
-NEGATION_REACH = 3
+#: Words of a text whose matches all count in full; in one twice as long, most count half.
+WORDS = 100
 
 #: Lengths of the word beginnings whose weights are learned.
 SHORTEST, LONGEST = 3, 8
@@ -76,20 +81,51 @@ class Grammar:
         return max(learned, self.known.get(word, 0.0))
 
 
-def clause_weight(words: list[str], insults: dict[str, float]) -> float:
-    """Run the composed transducers over one clause and return the weight of its matches."""
-    total, negated, intent, reported = 0.0, 0, False, False
-    targeted = not TARGETS.isdisjoint(words)
-    for word in words:
-        weight = insults.get(word, 0.0)
-        if word in THREATS and intent and targeted:
-            weight = max(weight, THREAT_WEIGHT)
-        if weight:
-            total += weight * (TARGETED if targeted else 1) * (NEGATED if negated else 1) * (REPORTED if reported else 1)
-        negated = NEGATION_REACH if word in NEGATIONS else max(0, negated - 1)
-        intent |= word in INTENT
-        reported |= word in REPORTS
-    return total
+@dataclass(frozen=True)
+class Transducer:
+    """Writes, for each word of a clause, whether it stands between a word that opens and one that closes."""
+
+    opens: frozenset[str]
+    closes: frozenset[str] = frozenset()
+
+    def read(self, words: list[str]) -> Iterator[bool]:
+        state = False
+        for word in words:
+            yield state
+            state = word in self.opens or state and word not in self.closes
+
+
+NEGATION, REPORT, PLAN = Transducer(NEGATIONS, CONTRASTS), Transducer(REPORTS), Transducer(INTENT)
+
+
+def literal(words: list[str]) -> Iterator[bool]:
+    """Whether each word belongs to one of the phrases ``LITERAL``."""
+    phrases = [phrase.split() for phrase in LITERAL]
+    until = 0
+    for at in range(len(words)):
+        for phrase in phrases:
+            if words[at : at + len(phrase)] == phrase:
+                until = max(until, at + len(phrase))
+        yield at < until
+
+
+def clause_weight(words: list[str], grammar: Grammar, insults: dict[str, float]) -> tuple[float, float]:
+    """Run the composed transducers over one clause; the weight of matches that count in full, and of the others."""
+    full = other = 0.0
+    aimed, addressed = not TARGETS.isdisjoint(words), not READER.isdisjoint(words)
+    for word, negated, reported, planned, plain in zip(
+        words, NEGATION.read(words), REPORT.read(words), PLAN.read(words), literal(words), strict=True
+    ):
+        weight = 0.0 if plain else insults.get(word, 0.0)
+        in_full = addressed or word not in grammar.known
+        if word in THREATS and planned and aimed:
+            weight, in_full = max(weight, THREAT_WEIGHT), word in VIOLENCE
+        weight *= (TARGETED if aimed else 1) * (NEGATED if negated else 1) * (REPORTED if reported else 1)
+        if in_full:
+            full += weight
+        else:
+            other += weight
+    return full, other
 
 
 def score_text(text: str | None, grammar: Grammar, seen: dict[str, float]) -> float:
@@ -103,17 +139,24 @@ def score_text(text: str | None, grammar: Grammar, seen: dict[str, float]) -> fl
         if weight:
             insults[word] = weight
     odds = grammar.prior
-    if insults or not THREATS.isdisjoint(symbols):
+    matching = insults.keys() | THREATS.intersection(symbols)
+    if matching:
         clause: list[str] = []
-        total, clauses = 0.0, 0
+        full = other = 0.0
+        n_words = 0
         for symbol in [*symbols, "."]:
             if symbol not in _CLAUSE_END:
                 clause.append(symbol)
             elif clause:
-                total += clause_weight(clause, insults)
-                clauses += 1
+                n_words += len(clause)
+                if not matching.isdisjoint(clause):
+                    found = clause_weight(clause, grammar, insults)
+                    full, other = full + found[0], other + found[1]
+                    for word in clause:
+                        if word not in grammar.known:
+                            insults.pop(word, None)
                 clause = []
-        odds += total / max(1.0, clauses / CLAUSES)
+        odds += full + other / max(1.0, n_words / WORDS)
     return 1 / (1 + math.exp(-min(odds, 30.0)))
 
 
@@ -171,7 +214,7 @@ def learn_grammar(
     most_rows: int = 30_000,
     most_stems: int = 20_000,
 ) -> Grammar:
-    """Learn stem weights from at most about ``most_rows`` of the labelled texts.
+    """Learn stem weights from at most about ``most_rows`` of the labelled texts, and keep the ``most_stems`` heaviest.
 
     The sample is the same in every run.  Labels other than 0 and 1 are left out; without
     labelled rows the grammar knows only its built-in words.

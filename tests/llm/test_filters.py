@@ -174,12 +174,35 @@ def test_single_matches_do_not_make_a_long_text_toxic():
     """The texts are made up for this test."""
     grammar = toxicity.Grammar({}, -2.0)
     plain = "The council met again on a quiet morning. " * 40
-    for match in ("They took out the trash.", "That was a stupid mistake.", "We will beat them on Sunday."):
+    for match in ("They left that trash behind.", "That was a stupid mistake.", "We will beat them on Sunday."):
         assert toxicity.score_text(plain + match, grammar, {}) < 0.5 < toxicity.score_text(match, grammar, {})
         assert toxicity.score_text((plain + match) * 20, grammar, {}) < 0.5
     assert toxicity.score_text("You stupid idiot. " * 100, grammar, {}) > 0.5
 
 
+def test_threats_and_addressed_insults_count_in_texts_of_any_length():
+    """The texts are made up for this test."""
+    grammar = toxicity.Grammar({}, -2.0)
+    plain = "The council met again on a quiet morning. " * 400
+    for match in ("I will kill you.", "You are an idiot."):
+        assert toxicity.score_text(plain + match, grammar, {}) > 0.5
+
+
+def test_negation_covers_its_clause_and_set_phrases_are_literal():
+    """The texts are made up for this test."""
+    score = lambda text: toxicity.score_text(text, toxicity.Grammar({}, -2.0), {})
+    for clean in ("I am not saying you are an idiot.", "They took out the trash.", "These clown fish are not dumb animals."):
+        assert score(clean) < 0.5
+    for toxic in ("You are not clever, you idiot.", "He is not clever but an idiot.", "They are trash."):
+        assert score(toxic) > 0.5
+
+
+def test_a_learned_insult_counts_once():
+    """The insult is invented for this test."""
+    grammar = toxicity.Grammar({"zork": 1.5}, -2.0)
+    assert toxicity.score_text("zorky. " * 50, grammar, {}) == toxicity.score_text("zorky.", grammar, {}) < 0.5
+
+
 def test_clean_labelled_texts_lower_built_in_insults(spark):
     """The texts are made up for this test."""
     rows = [(i, " ".join([*invented(i, 30), "trash" if i % 4 else "moron"])) for i in range(80)]
