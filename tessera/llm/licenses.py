@@ -4,8 +4,9 @@
 2. From these come the document frequencies of the licence words, over all texts.
 3. Each text with a template's key phrase looks up all its licence words in the postings of the
    notice templates, but for the most common words of the language.
-   A word at position p that a template has at position q speaks for that template at p - q;
-   words that agree on the place add up, weighted by their inverse document frequency.
+   A word at position p that a template has at position q speaks for that template at p - q,
+   if the text has the key phrase at its place there; words that agree on the place add up,
+   weighted by their inverse document frequency.
 4. A template whose words agree well enough on one place counts.
 
 Everything runs on Spark expressions; whole texts are never shuffled.
@@ -24,7 +25,7 @@ from tessera.session import run_dir
 #: Phrases whose every place is counted, and their labels.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
-#: Label, words of the notice, and the phrase that must stand in the text.
+#: Label, words of the notice, and the phrase of it that must stand in the text word for word.
 TEMPLATES = [
     ("agpl-3.0", "gnu affero general public license version 3", "affero general public license"),
     ("apache-2.0", "licensed under the apache license version 2 0", "apache license"),
@@ -32,8 +33,8 @@ TEMPLATES = [
     ("cc-by-4.0", "licensed under a creative commons attribution 4 0 international license", "creative commons attribution"),
     ("cc-by-nc-4.0", "licensed under cc by nc 4 0", "cc by nc"),
     ("cc0-1.0", "creative commons zero v1 0 universal public domain dedication", "public domain"),
-    ("gpl-2.0", "gnu general public license version 2", "public license version 2"),
-    ("gpl-3.0", "gnu general public license version 3", "public license version 3"),
+    ("gpl-2.0", "gnu general public license version 2", "gnu general public license version 2"),
+    ("gpl-3.0", "gnu general public license version 3", "gnu general public license version 3"),
     ("lgpl", "gnu lesser general public license", "lesser general public license"),
     ("mit", "released under the mit license", "mit license"),
     ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software", "permission is hereby granted"),
@@ -63,6 +64,11 @@ def _places(phrase: str) -> Column:
     return F.transform(F.filter("hits", begins), lambda hit: hit["at"])
 
 
+def _key_places(key: str) -> Column:
+    """``key`` with each of its places."""
+    return F.transform(_places(key), lambda at: F.struct(F.lit(key).alias("key"), at.alias("at")))
+
+
 def licence_words(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
     """``row``, ``doc_id``, ``n_words`` and ``hits``, the licence words with their positions."""
     words = F.array_remove(F.split(fold_case(F.col(text)), r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"), "")
@@ -80,8 +86,9 @@ def licence_words(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
 def notices(texts: DataFrame) -> DataFrame:
     """Templates that stand in each ``row``: ``label`` and ``agreement``, from 0 to 1."""
     spark = texts.sparkSession
-    templates = spark.createDataFrame([(i, *t) for i, t in enumerate(TEMPLATES)], "template int, label string, notice string, key string")
-    postings = templates.select("template", "label", "key", F.posexplode(F.split("notice", " ")).alias("place", "word"))
+    rows = [(i, *t, f" {t[1]} ".split(f" {t[2]} ")[0].count(" ")) for i, t in enumerate(TEMPLATES)]
+    templates = spark.createDataFrame(rows, "template int, label string, notice string, key string, key_place int")
+    postings = templates.select("template", "label", "key", "key_place", F.posexplode(F.split("notice", " ")).alias("place", "word"))
     postings = postings.where(~F.col("word").isin(*COMMON))
 
     words = texts.select("row", F.explode(F.array_distinct("hits.word")).alias("word"))
@@ -92,17 +99,18 @@ def notices(texts: DataFrame) -> DataFrame:
     whole = postings.groupBy("template").agg(F.sum("weight").alias("whole"))
     postings = F.broadcast(postings.join(whole, "template"))  # as many rows as the templates have words
 
-    keys = F.filter(F.array(*(F.when(F.size(_places(k)) > 0, F.lit(k)) for k in _KEYS)), lambda k: k.isNotNull())
+    keys = F.flatten(F.array(*(_key_places(key) for key in _KEYS)))
     looked_up = (
         texts.where(F.size("hits") > 0)
         .select("row", "hits", keys.alias("keys"))
         .where(F.size("keys") > 0)
         .select("row", "keys", F.inline("hits"))
     )
+    start = F.col("at") - F.col("place")
     return (
         looked_up.join(postings, "word")
-        .where(F.array_contains("keys", F.col("key")))
-        .groupBy("row", "label", "template", (F.col("at") - F.col("place")).alias("start"))
+        .where(F.exists("keys", lambda k: (k["key"] == F.col("key")) & (k["at"] == start + F.col("key_place"))))
+        .groupBy("row", "label", "template", start.alias("start"))
         .agg((F.sum("weight") / F.first("whole")).alias("agreement"))
         .where(F.col("agreement") >= AGREEMENT)
         .groupBy("row", "label")
