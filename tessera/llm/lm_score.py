@@ -27,8 +27,8 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from tessera.llm.texts import hand_over
 from tessera.session import run_dir
 
-#: Frequency classes of words: the bit length of the count, at most.
-CLASS_BITS = 4
+#: Frequency classes of words: the bit length of the count, in wider steps where the largest count needs them.
+CLASS_BITS = 5
 CLASSES = 1 << CLASS_BITS
 #: Decisions: followed as before, seen before, and the inner nodes of the tree of classes.
 FOLLOWS, SEEN, TREE = 0, 1, 2
@@ -73,10 +73,16 @@ def code_block(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return words, tokens, ends
 
 
-def decisions(tokens: np.ndarray, ends: np.ndarray, counts: np.ndarray, mass: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def word_class(length: np.ndarray | int, widest: int) -> np.ndarray | int:
+    """The class of words whose count has this bit length, if the largest count has ``widest`` bits."""
+    return -(-length * (CLASSES - 1) // max(widest, CLASSES - 1))
+
+
+def decisions(tokens: np.ndarray, ends: np.ndarray, counts: np.ndarray, mass: np.ndarray, widest: int) -> tuple[np.ndarray, np.ndarray]:
     """Each token's decisions in a byte, and the log10 share of the word among those in question.
 
-    ``counts``: training count of each word; ``mass``: sum of count + 1 over the words of each class.
+    ``counts``: training count of each word; ``mass``: sum of count + 1 over the words of each
+    class; ``widest``: bit length of the largest count.
     """
     sizes = np.diff(ends, prepend=0)
     starts = np.repeat(ends - sizes, sizes)
@@ -94,9 +100,9 @@ def decisions(tokens: np.ndarray, ends: np.ndarray, counts: np.ndarray, mass: np
     follows = foretold & (tokens[np.where(foretold, previous + 1, 0)] == tokens)
     seen = before > 0
     count = counts[tokens]
-    kind = np.minimum(np.frexp(count.astype("f8"))[1], CLASSES - 1)
+    kind = word_class(np.frexp(count.astype("f8"))[1].astype("i8"), widest)
     share = np.where(seen, before / np.maximum(place, 1), (count + 1) / mass[kind])
-    code = kind | foretold << 4 | follows << 5 | seen << 6
+    code = kind | foretold << CLASS_BITS | follows << CLASS_BITS + 1 | seen << CLASS_BITS + 2
     return code.astype("u1"), np.where(follows, 0.0, np.log10(share))
 
 
@@ -113,7 +119,7 @@ def contexts(codes: np.ndarray, ends: np.ndarray) -> np.ndarray:
 def bits(codes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """For each level of decisions: which tokens take one, at which node, and its outcome."""
     kind = codes & (CLASSES - 1)
-    foretold, follows, seen = codes >> 4 & 1, codes >> 5 & 1, codes >> 6 & 1
+    foretold, follows, seen = (codes >> CLASS_BITS + k & 1 for k in range(3))
     yield foretold > 0, np.full(len(codes), FOLLOWS), follows
     yield follows == 0, np.full(len(codes), SEEN), seen
     node = np.ones(len(codes), dtype="i8")
@@ -215,13 +221,15 @@ def score_texts(docs: DataFrame, held_out: Column, doc_id: str = "doc_id", text:
     words = coded.where("words is not null").select("block", F.posexplode(F.arrays_zip("words", "counts")).alias("at", "w")).select("block", "at", "w.*")
     words.groupBy(F.col("words").alias("word")).agg(F.sum("counts").alias("count")).write.parquet(f"{base}/counts")
     counts = spark.read.parquet(f"{base}/counts")
-    kind = F.when(F.col("count") == 0, 0).otherwise(F.least(F.length(F.bin("count")), F.lit(CLASSES - 1)))
-    classes = counts.groupBy(kind.alias("kind")).agg(F.sum("count").alias("n"), F.count("*").alias("v")).collect()
-    n, v = (sum(r[c] for r in classes if r["kind"]) for c in ("n", "v"))
-    mass = np.ones(CLASSES)
+    length = F.when(F.col("count") == 0, 0).otherwise(F.length(F.bin("count")))
+    classes = counts.groupBy(length.alias("length")).agg(F.sum("count").alias("n"), F.count("*").alias("v")).collect()
+    n, v = (sum(r[c] for r in classes if r["length"]) for c in ("n", "v"))
+    widest = max((r["length"] for r in classes), default=0)
+    mass = np.zeros(CLASSES)
     for r in classes:
-        if r["kind"]:
-            mass[r["kind"]] = r["n"] + r["v"]
+        if r["length"]:
+            mass[word_class(r["length"], widest)] += r["n"] + r["v"]
+    mass = np.maximum(mass, 1)
 
     def decide(texts: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
         known = np.zeros(len(asked), "i8")
@@ -229,7 +237,7 @@ def score_texts(docs: DataFrame, held_out: Column, doc_id: str = "doc_id", text:
         tokens = np.frombuffer(b"".join(texts["tokens"]), "<i4")
         sizes = texts["tokens"].str.len().to_numpy("i8") // 4
         ends = np.cumsum(sizes)
-        codes, shares = decisions(tokens, ends, known, mass)
+        codes, shares = decisions(tokens, ends, known, mass, widest)
         had, firsts = known[tokens], ends - sizes
         return pd.DataFrame(
             {

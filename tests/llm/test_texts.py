@@ -36,6 +36,10 @@ def tokenizer_dir() -> str:
         ("<table><colgroup><col><tr><td>a</table>", "a"),
         ("<table><tbody>one <tr>two <b>three</b><td>a</table>b", "one two three\na\n\nb"),
         ("<td>a</td>b", "ab"),
+        ("<table><tr><td colspan=2>ab<td>c<tr><td>d<td>e<td>f</table>", "ab    c\nd  e  f"),
+        ("<table><tr><td rowspan=2>ab<td>c<tr><td>d<tr><td>e<td>f</table>", "ab  c\n    d\ne   f"),
+        ("<table><tr><td><ul><li>a<li>b</ul><td><p>one<p>two</table>c", "- a\n- b\n\none\n\ntwo\n\nc"),
+        ("<table><tr><td>a<br>b<td><p>c</p></table>", "a b  c"),
         ("<pre>a  b\n c</pre>", "a  b\n c"),
         ("</p></div>x < y <!-- open", "x < y"),
         ("", ""),
@@ -51,6 +55,20 @@ def test_deep_markup():
     assert html_text.visible_text("<table><tr><td>" * 500 + "x").strip() == "x"
 
 
+def test_text_stays_in_proportion_to_tables():
+    for markup in (
+        "<table><tr><td>" + "x" * 60_000 + "<td>1" + "<tr><td>a<td>b" * 2000,
+        "<table><tr>" + "<td rowspan=9999>xxx" * 500 + "<tr><td>x" * 2000,
+        "<table>" + "<tr><td colspan=999999999 rowspan=999999999>y" * 1000,
+    ):
+        text = html_text.visible_text(markup)
+        assert len(text) < 25 * len(markup) and "".join(text.split()).count("x") == markup.count("x")
+
+
+def test_extract_text_of_an_empty_table(spark):
+    assert html_text.extract_text(spark.createDataFrame([], "page_id long, html string")).count() == 0
+
+
 def test_extract_text_keeps_rows(spark):
     pages = spark.createDataFrame([(1, None), (1, None), (2, "<p>x")], "page_id long, html string")
     assert sorted(r["text"] for r in html_text.extract_text(pages).collect()) == ["", "", "x"]
@@ -96,6 +114,19 @@ def test_licences(spark):
     assert found[5]["first_word"] is None and found[5]["score"] == 0 and found[1]["score"] == pytest.approx(1)
 
 
+def test_version_of_related_licences(spark):
+    rows = [
+        (1, "GNU Affero General Public License, version 3"),
+        (2, "GNU Lesser General Public License version 3"),
+        (3, "GNU General Public License version 2"),
+        (3, "GNU General Public License version 2"),
+        (4, "The GNU General Public License. Public License version 3 of the GNU project."),
+    ]
+    found = licenses.scan_licences(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r["doc_id"], r["labels"]) for r in found) == [(1, "agpl-3.0,gpl"), (2, "gpl,lgpl"), (3, "gpl,gpl-2.0"), (3, "gpl,gpl-2.0"), (4, "gpl")]
+    assert licenses.scan_licences(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
 def test_licence_notice_among_many_rarer_licence_words(spark):
     others = "gnu affero apache redistribution source binary forms modification permitted creative commons zero universal domain dedication lesser mozilla hereby granted charge"
     rows = [(0, "Released under the MIT license. " + " x ".join(others.split())), *((i, "license x mit x released") for i in range(1, 30))]
@@ -163,6 +194,12 @@ def test_scores_count_words_and_beat_the_base(spark, data_root):
     assert sum(r["score"] for r in new) > 0.9 * sum(r["base_score"] for r in new)
 
 
+def test_word_classes_follow_the_largest_count():
+    for widest in (3, 31, 47, 200):
+        classes = [lm_score.word_class(length, widest) for length in range(widest + 1)]
+        assert classes == sorted(classes) and classes[0] == 0 < classes[1] and classes[-1] == min(widest, lm_score.CLASSES - 1)
+
+
 def test_scores_of_odd_texts(spark):
     docs = spark.createDataFrame([(1, None), (2, ""), (3, " \n"), (None, "a"), (5, "b " * 5000)], "doc_id long, text string")
     found = {r["doc_id"]: r for r in lm_score.score_texts(docs, F.col("doc_id") == 3).collect()}
