@@ -7,6 +7,10 @@ no wide user x tag matrix.
 
 from __future__ import annotations
 
+import math
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -107,6 +111,76 @@ def explain_predictions(
     )
 
 
+#: Users and shelves that one task compares at a time.
+USERS_AT_ONCE, SHELVES_AT_ONCE = 2048, 65536
+
+
+def _scored_shelves(profile: DataFrame, shelves: DataFrame, known: DataFrame, k: int, user: str) -> DataFrame:
+    """Every user's best shelves with their scores: down to the ``k``-th of which the user has rated nothing.
+
+    Each of those ``k`` has a title to offer that goes before all titles of the shelves left
+    out.  Groups of users meet groups of shelves, and only the best ones leave a task, so no
+    row is made per user and shelf.
+    """
+    users = profile.groupBy(user).agg(F.collect_list(F.struct("tag", "score")).alias("tastes"))
+    seen = known.groupBy(user).agg(F.collect_list(F.xxhash64("shelf")).alias("seen"))
+    users = users.join(seen, user, "left").withColumn("seen", F.coalesce("seen", F.array().cast("array<long>")))
+    n_users, n_shelves = (
+        df.agg(F.approx_count_distinct(key)).first()[0] for df, key in ((profile, user), (shelves, "shelf"))
+    )
+    parts, blocks = math.ceil(n_users / USERS_AT_ONCE) or 1, math.ceil(n_shelves / SHELVES_AT_ONCE) or 1
+    kind = profile.schema[user].dataType
+    people = users.select(
+        F.pmod(F.xxhash64(user), F.lit(parts)).alias("part"),
+        F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))).alias("block"),
+        F.col(user).cast("string").alias("who"), "tastes.tag", "tastes.score", "seen",
+    )
+    offers = shelves.select(
+        F.explode(F.sequence(F.lit(0).cast("long"), F.lit(parts - 1).cast("long"))).alias("part"),
+        F.pmod(F.xxhash64("shelf"), F.lit(blocks)).alias("block"),
+        "shelf", F.xxhash64("shelf").alias("id"), "tags", "size", "lead.unpopular", "lead.first",
+    )
+
+    def compare(people: pd.DataFrame, offers: pd.DataFrame) -> pd.DataFrame:
+        return _best_of_block(people, offers, k)
+
+    groups = people.groupBy("part", "block").cogroup(offers.groupBy("part", "block"))
+    best = groups.applyInPandas(compare, "who string, shelf string, size long, score double")
+    return best.select(F.col("who").cast(kind).alias(user), "shelf", "size", "score")
+
+
+def _best_of_block(people: pd.DataFrame, offers: pd.DataFrame, k: int, at_once: int = 16) -> pd.DataFrame:
+    found = [pd.DataFrame({"who": [], "shelf": [], "size": [], "score": []})]
+    offers = offers.sort_values(["unpopular", "first"], ignore_index=True)
+    n = len(offers)
+    if n:
+        codes, tags = pd.factorize(np.concatenate(offers["tags"].to_numpy()))
+        starts = np.concatenate([[0], np.cumsum(offers["tags"].map(len).to_numpy())[:-1]])
+        tags, ids = pd.Index(tags), pd.Index(offers["id"])
+    for begin in range(0, len(people) if n else 0, at_once):
+        some = people.iloc[begin:begin + at_once]
+        liking, has = np.zeros((len(tags), len(some))), np.zeros((len(tags), len(some)))
+        rated = np.zeros((n, len(some)), bool)
+        for i, (names, scores, seen) in enumerate(zip(some["tag"], some["score"], some["seen"])):
+            at = tags.get_indexer(names)
+            liking[at[at >= 0], i], has[at[at >= 0], i] = scores[at >= 0], 1
+            at = ids.get_indexer(seen)
+            rated[at[at >= 0], i] = True
+        count = np.add.reduceat(has[codes], starts)
+        mean = np.add.reduceat(liking[codes], starts) / np.maximum(count, 1)
+        billionths = (np.sign(mean) * np.floor(np.abs(mean) * 1e9 + 0.5)).astype(np.int64)
+        # Higher is better; of equal scores, the shelf with the more popular first title.
+        order = np.where(count > 0, billionths * n - np.arange(n)[:, None], np.iinfo(np.int64).min)
+        unseen = np.where(rated, np.iinfo(np.int64).min, order)
+        last = np.partition(unseen.T, n - k, axis=1)[:, n - k] if n > k else np.iinfo(np.int64).min
+        who, shelf = np.nonzero(((order >= last) & (count > 0)).T)
+        found.append(pd.DataFrame({
+            "who": some["who"].to_numpy()[who], "shelf": offers["shelf"].to_numpy()[shelf],
+            "size": offers["size"].to_numpy()[shelf], "score": billionths[shelf, who] / 1e9,
+        }))
+    return pd.concat(found[1:] or found)
+
+
 def best_titles(
     profile: DataFrame, titles: DataFrame, rated: DataFrame, k: int, user: str = "user_id", item: str = "movie_id"
 ) -> DataFrame:
@@ -119,18 +193,16 @@ def best_titles(
 
     Titles with equal tags score alike, so they share a shelf.  Users are scored
     against shelves, take titles from the best shelves only, and from each no more than
-    ``k`` beyond those that they have rated.
+    ``k`` beyond those that they have rated.  ``profile`` and ``titles`` are read several times.
     """
     placed = titles.select(item, "popular", F.array_join(F.array_sort("tags"), "|").alias("shelf"), "tags")
     by_popularity = Window.partitionBy("shelf").orderBy(F.desc("popular"), item)
     placed = placed.withColumn("place", F.row_number().over(by_popularity))
-    shelves = placed.groupBy("shelf").agg(F.count(F.lit(1)).alias("size"), F.first("tags").alias("tags"))
-    shelves = shelves.select("shelf", "size", F.explode("tags").alias("tag"))
+    lead = F.min(F.struct((-F.col("popular")).alias("unpopular"), F.col(item).alias("first")))
+    shelves = placed.groupBy("shelf").agg(F.count(F.lit(1)).alias("size"), F.first("tags").alias("tags"), lead.alias("lead"))
 
-    scored = profile.join(shelves, "tag").groupBy(user, "shelf").agg(
-        F.round(F.avg("score"), 9).alias("score"), F.max("size").alias("size")
-    )
     known = rated.join(placed.select(item, "shelf"), item).groupBy(user, "shelf").agg(F.count(F.lit(1)).alias("known"))
+    scored = _scored_shelves(profile, shelves, known, k, user)
     open_shelves = scored.join(known, [user, "shelf"], "left").withColumn("known", F.coalesce("known", F.lit(0)))
     # How many titles a user can still take from strictly better shelves.
     better = Window.partitionBy(user).orderBy("key").rangeBetween(Window.unboundedPreceding, -1)

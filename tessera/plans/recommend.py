@@ -146,6 +146,8 @@ def recommend_titles(spark: SparkSession, base_dir: str, k: int = 10) -> DataFra
     write_parquet(ratings, f"{path}/ratings")
     ratings = spark.read.parquet(f"{path}/ratings")
     profile = rec.tag_profile(ratings, movie_tags(spark, base_dir)).select("user_id", F.col("genre").alias("tag"), "score")
+    write_parquet(profile, f"{path}/profile")
+    profile = spark.read.parquet(f"{path}/profile")
     popular = ratings.groupBy("movie_id").agg(F.count(F.lit(1)).alias("n"))
     titles = movies.join(popular, "movie_id", "left").select("movie_id", "tags", F.coalesce("n", F.lit(0)).alias("popular"))
     best = rec.best_titles(profile, titles.where(F.size("tags") > 0), ratings.select("user_id", "movie_id").distinct(), k)

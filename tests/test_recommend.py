@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tessera.operators.factors import factor_predictions, number_values
+from tessera.operators import recommend as operators
 from tessera.operators.recommend import best_titles
 from tessera.operators.sampling import exact_folds, exact_split
 from tessera.plans import recommend
@@ -53,6 +54,26 @@ def test_best_titles_equals_scoring_every_pair(spark):
     assert sorted(map(tuple, found)) == expected
 
 
+def test_users_keep_few_of_many_shelves(spark, monkeypatch):
+    """Made-up users and shelves, compared in several groups: no row for every pair of them."""
+    monkeypatch.setattr(operators, "USERS_AT_ONCE", 7)
+    monkeypatch.setattr(operators, "SHELVES_AT_ONCE", 100)
+    profile = [(u, f"t{t}", float((u * t) % 9 + 1)) for u in range(20) for t in range(20)]
+    shelves = [(f"t{a}|t{b}", 1, [f"t{a}", f"t{b}"], (-a, b)) for a in range(20) for b in range(a)]
+    found = operators._scored_shelves(
+        spark.createDataFrame(profile, "user_id long, tag string, score double"),
+        spark.createDataFrame(shelves, "shelf string, size long, tags array<string>, lead struct<unpopular: long, first: long>"),
+        spark.createDataFrame([(3, "t1|t0", 1)], "user_id long, shelf string, known long"),
+        4,
+        "user_id",
+    ).toPandas()
+    scores = {(u, t): s for u, t, s in profile}
+    assert 20 * 4 <= len(found) <= 20 * 4 * 4
+    for user, rows in found.groupby("user_id"):
+        best = sorted(((scores[user, a] + scores[user, b]) / 2 for _, _, (a, b), _ in shelves), reverse=True)
+        assert sorted(rows.score, reverse=True)[:4] == best[:4]
+
+
 def test_numbers_are_dense_and_ids_stay_apart(spark):
     ids = [2**62, 2**62 + 1, -5, 0, 2**32, 0, None]
     df = spark.createDataFrame([(i,) for i in ids], "id long").repartition(4)
