@@ -192,6 +192,14 @@ def test_engagement_time_box_summary(spark, odd):
         assert r.n == len(g) and np.allclose([r.q1, r.median, r.q3], [q1, med, q3])
 
 
+def test_events_are_folded_and_dealt_to_days_in_one_exchange(spark, odd):
+    folded = web.fold_events(web.raw_params(spark, odd))
+    plan = folded._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == plan.count("Exchange rangepartitioning(event_timestamp_kst") == 1
+    below = plan[plan.index("Exchange"):]
+    assert "Aggregate" not in below and "Sort" not in below
+
+
 def test_web_events_ingest_folds_parameters(spark, odd):
     got = web.web_events_ingest(spark, odd).toPandas()
     p = pq(odd, "web_event_params").drop_duplicates()
