@@ -9,5 +9,6 @@
 * :mod:`sampling`     seeded samples and splits
 * :mod:`sets`         union, intersection, difference, tagged unions
 * :mod:`recommend`    mean and content-based rating predictors
-* :mod:`classify`     random forests and confusion matrices
+* :mod:`forest`       random forests
+* :mod:`classify`     confusion matrices
 """

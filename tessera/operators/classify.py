@@ -1,58 +1,11 @@
-"""Classification with MLlib: random forests on array features and their evaluation."""
+"""Evaluation of classifiers."""
 
 from __future__ import annotations
 
-from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def as_features(df: DataFrame, array_col: str, name: str = "features") -> DataFrame:
-    """Numeric array column -> dense ML vector column."""
-    return df.withColumn(name, array_to_vector(F.transform(array_col, lambda v: v.cast("double"))))
-
-
-def fit_forest(
-    train: DataFrame,
-    label: str,
-    features: str = "features",
-    trees: int = 100,
-    seed: int = 42,
-    max_depth: int = 20,
-    max_bins: int = 32,
-    bootstrap: bool = True,
-    stats_mb: int = 256,
-    partitions: int = 8,
-):
-    """Random forest with sqrt-feature subsets per split, as in common defaults.
-
-    Depth is bounded explicitly (MLlib's default of 5 underfits images); tree
-    training is distributed by MLlib over the training partitions.  With
-    ``bootstrap=False`` every tree sees all training rows and the trees differ
-    only by their random feature subsets, which helps on small training sets.
-    ``stats_mb`` bounds a task's memory for split statistics; MLlib's random draws
-    depend on it, so it is fixed and not taken from the machine.  So is the number of
-    ``partitions`` that training is dealt to: raise it for more than some 100 MB each.
-    """
-    rf = RandomForestClassifier(
-        labelCol=label,
-        featuresCol=features,
-        numTrees=trees,
-        seed=seed,
-        maxDepth=max_depth,
-        maxBins=max_bins,
-        featureSubsetStrategy="sqrt",
-        subsamplingRate=1.0,
-        bootstrap=bootstrap,
-        minInstancesPerNode=1,
-        # Cached node ids save recomputing each row's node on deep trees.
-        maxMemoryInMB=stats_mb,
-        cacheNodeIds=True,
-    )
-    return rf.fit(train.withColumn(label, F.col(label).cast("double")).repartition(partitions))
-
-
 def confusion_counts(
     scored: DataFrame, label: str, prediction: str, classes: int, count_name: str = "count"
 ) -> DataFrame:

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions import fraction_cut, seeded_u32
-from tessera.operators.classify import as_features, confusion_counts, fit_forest
+from tessera.operators.classify import confusion_counts
+from tessera.operators.forest import fit_forest
 from tessera.session import file_states, run_dir
 from tessera.sources.tables import read_table, table_path, write_parquet
 
@@ -49,11 +50,11 @@ def digit_forest_classify(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fit on training images only; write and return predictions for test and score rows."""
     key = _input_key(spark, base_dir)
     if key not in _WRITTEN:
-        data = as_features(split_images(spark, base_dir), "pixels")
+        data = split_images(spark, base_dir)
         # Without bootstrap resampling each tree uses every training image; on
         # small labelled sets this scores several points higher.
-        model = fit_forest(data.where(F.col("split") == "train"), "label", trees=TREES, seed=SPLIT_SEED,
-                           bootstrap=False)
+        model = fit_forest(data.where(F.col("split") == "train"), "label", "pixels", trees=TREES,
+                           seed=SPLIT_SEED, bootstrap=False)
         scored = model.transform(data.where(F.col("split") != "train")).select(
             "image_id", "split", "label", F.col("prediction").cast("long").alias("prediction")
         )
