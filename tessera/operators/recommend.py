recommend_titles: look up each user's rated titles once

Symptom: recommend_titles spent most of its CPU on joining the same ratings with the titles again and again, and on comparing tastes with tag sets.
Evidence: The plan read the distinct ratings three times, and counted ratings per title in three jobs; Python took 433 CPU seconds per input GB on 1.5 million ratings.
Fix: The places of a user's rated titles travel with the user through the comparison, which replaces a join and an anti join. Titles with their popularity are written once, and scores are summed per user in flat arrays instead of wide temporary ones.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1194 -> 621 s, shuffle 1.05 -> 0.81 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 57 -> 15 s, peak JVM execution memory of a task 192 -> 192 MB; at 6 GB of input CPU 6768 -> 2346 s, shuffle 7.20 -> 6.46 GB, spill 0.51 -> 0.51 GB, read 1.85 -> 1.84 GB, longest task 407 -> 82 s, peak JVM execution memory of a task 1191 -> 1191 MB; with hot keys, at 1 GB of input CPU 1130 -> 606 s, shuffle 0.93 -> 0.73 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 56 -> 17 s, peak JVM execution memory of a task 192 -> 192 MB.

@@ -120,20 +120,22 @@ def _scored_shelves(profile: DataFrame, shelves: DataFrame, known: DataFrame, k:
 
     Each of those ``k`` has a title to offer that goes before all titles of the shelves left
     out.  Groups of users meet groups of shelves, and only the best ones leave a task, so no
-    row is made per user and shelf.
+    row is made per user and shelf.  ``known`` has the places of the titles that a user rated;
+    each shelf comes with the list of its own.
     """
     users = profile.groupBy(user).agg(F.collect_list(F.struct("tag", "score")).alias("tastes"))
-    seen = known.groupBy(user).agg(F.collect_list(F.xxhash64("shelf")).alias("seen"))
-    users = users.join(seen, user, "left").withColumn("seen", F.coalesce("seen", F.array().cast("array<long>")))
+    seen = known.groupBy(user).agg(F.collect_list(F.struct(F.xxhash64("shelf").alias("id"), "known")).alias("seen"))
     n_users, n_shelves = (
         df.agg(F.approx_count_distinct(key)).first()[0] for df, key in ((profile, user), (shelves, "shelf"))
     )
     parts, blocks = math.ceil(n_users / USERS_AT_ONCE) or 1, math.ceil(n_shelves / SHELVES_AT_ONCE) or 1
     kind = profile.schema[user].dataType
-    people = users.select(
+    people = users.join(seen, user, "left").select(
         F.pmod(F.xxhash64(user), F.lit(parts)).alias("part"),
         F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))).alias("block"),
-        F.col(user).cast("string").alias("who"), "tastes.tag", "tastes.score", "seen",
+        F.col(user).cast("string").alias("who"), "tastes.tag", "tastes.score",
+        F.coalesce("seen.id", F.array().cast("array<long>")).alias("seen"),
+        F.coalesce(F.col("seen.known").cast("array<int>"), F.array().cast("array<int>")).alias("known"),
     )
     offers = shelves.select(
         F.explode(F.sequence(F.lit(0).cast("long"), F.lit(parts - 1).cast("long"))).alias("part"),
@@ -145,40 +147,47 @@ def _scored_shelves(profile: DataFrame, shelves: DataFrame, known: DataFrame, k:
         return _best_of_block(people, offers, k)
 
     groups = people.groupBy("part", "block").cogroup(offers.groupBy("part", "block"))
-    best = groups.applyInPandas(compare, "who string, shelf string, size long, score double")
-    return best.select(F.col("who").cast(kind).alias(user), "shelf", "size", "score")
+    best = groups.applyInPandas(compare, "who string, shelf string, size long, score double, known array<int>")
+    return best.select(F.col("who").cast(kind).alias(user), "shelf", "size", "score", "known")
 
 
-def _best_of_block(people: pd.DataFrame, offers: pd.DataFrame, k: int, at_once: int = 16) -> pd.DataFrame:
-    found = [pd.DataFrame({"who": [], "shelf": [], "size": [], "score": []})]
+def _positions(index: pd.Index, lists: pd.Series) -> list[np.ndarray]:
+    """Where the values of each list stand in ``index``, -1 for those that it lacks."""
+    at = index.get_indexer(np.concatenate(lists.to_numpy()))
+    return np.split(at, np.cumsum(lists.map(len).to_numpy())[:-1])
+
+
+def _best_of_block(people: pd.DataFrame, offers: pd.DataFrame, k: int) -> pd.DataFrame:
+    n, lowest = len(offers), np.iinfo(np.int64).min
+    if not n or people.empty:
+        return pd.DataFrame({"who": [], "shelf": [], "size": [], "score": [], "known": []})
     offers = offers.sort_values(["unpopular", "first"], ignore_index=True)
-    n = len(offers)
-    if n:
-        codes, tags = pd.factorize(np.concatenate(offers["tags"].to_numpy()))
-        starts = np.concatenate([[0], np.cumsum(offers["tags"].map(len).to_numpy())[:-1]])
-        tags, ids = pd.Index(tags), pd.Index(offers["id"])
-    for begin in range(0, len(people) if n else 0, at_once):
-        some = people.iloc[begin:begin + at_once]
-        liking, has = np.zeros((len(tags), len(some))), np.zeros((len(tags), len(some)))
-        rated = np.zeros((n, len(some)), bool)
-        for i, (names, scores, seen) in enumerate(zip(some["tag"], some["score"], some["seen"])):
-            at = tags.get_indexer(names)
-            liking[at[at >= 0], i], has[at[at >= 0], i] = scores[at >= 0], 1
-            at = ids.get_indexer(seen)
-            rated[at[at >= 0], i] = True
-        count = np.add.reduceat(has[codes], starts)
-        mean = np.add.reduceat(liking[codes], starts) / np.maximum(count, 1)
+    codes, tags = pd.factorize(np.concatenate(offers["tags"].to_numpy()))
+    shelf = np.repeat(np.arange(n), offers["tags"].map(len))
+    liked, seen = _positions(pd.Index(tags), people["tag"]), _positions(pd.Index(offers["id"]), people["seen"])
+    chosen, scores, known = [], [], []
+    for at, likes, rated, places in zip(liked, people["score"], seen, people["known"]):
+        liking, has = np.zeros(len(tags)), np.zeros(len(tags))
+        liking[at[at >= 0]], has[at[at >= 0]] = likes[at >= 0], 1
+        count = np.bincount(shelf, has[codes], n)
+        mean = np.bincount(shelf, liking[codes], n) / np.maximum(count, 1)
         billionths = (np.sign(mean) * np.floor(np.abs(mean) * 1e9 + 0.5)).astype(np.int64)
         # Higher is better; of equal scores, the shelf with the more popular first title.
-        order = np.where(count > 0, billionths * n - np.arange(n)[:, None], np.iinfo(np.int64).min)
-        unseen = np.where(rated, np.iinfo(np.int64).min, order)
-        last = np.partition(unseen.T, n - k, axis=1)[:, n - k] if n > k else np.iinfo(np.int64).min
-        who, shelf = np.nonzero(((order >= last) & (count > 0)).T)
-        found.append(pd.DataFrame({
-            "who": some["who"].to_numpy()[who], "shelf": offers["shelf"].to_numpy()[shelf],
-            "size": offers["size"].to_numpy()[shelf], "score": billionths[shelf, who] / 1e9,
-        }))
-    return pd.concat(found[1:] or found)
+        order = np.where(count > 0, billionths * n - np.arange(n), lowest)
+        unseen = order.copy()
+        unseen[rated[rated >= 0]] = lowest
+        last = np.partition(unseen, n - k)[n - k] if n > k else lowest
+        best = np.flatnonzero((order >= last) & (count > 0))
+        chosen.append(best)
+        scores.append(billionths[best] / 1e9)
+        by_shelf = np.argsort(rated)
+        begin, end = (np.searchsorted(rated, best, side, by_shelf) for side in ("left", "right"))
+        known += [places[by_shelf[i:j]] for i, j in zip(begin, end)]
+    best = offers.iloc[np.concatenate(chosen)]
+    return pd.DataFrame({
+        "who": np.repeat(people["who"].to_numpy(), [len(c) for c in chosen]), "shelf": best["shelf"].to_numpy(),
+        "size": best["size"].to_numpy(), "score": np.concatenate(scores), "known": known,
+    })
 
 
 def best_titles(
@@ -201,17 +210,17 @@ def best_titles(
     lead = F.min(F.struct((-F.col("popular")).alias("unpopular"), F.col(item).alias("first")))
     shelves = placed.groupBy("shelf").agg(F.count(F.lit(1)).alias("size"), F.first("tags").alias("tags"), lead.alias("lead"))
 
-    known = rated.join(placed.select(item, "shelf"), item).groupBy(user, "shelf").agg(F.count(F.lit(1)).alias("known"))
-    scored = _scored_shelves(profile, shelves, known, k, user)
-    open_shelves = scored.join(known, [user, "shelf"], "left").withColumn("known", F.coalesce("known", F.lit(0)))
+    known = rated.join(placed.select(item, "shelf", F.col("place").alias("known")), item).select(user, "shelf", "known")
+    open_shelves = _scored_shelves(profile, shelves, known, k, user)
     # How many titles a user can still take from strictly better shelves.
     better = Window.partitionBy(user).orderBy("key").rangeBetween(Window.unboundedPreceding, -1)
     open_shelves = open_shelves.withColumn("key", -F.round(F.col("score") * 1_000_000_000).cast("long"))
-    open_shelves = open_shelves.withColumn("before", F.coalesce(F.sum(F.col("size") - F.col("known")).over(better), F.lit(0)))
+    open_shelves = open_shelves.withColumn("before", F.coalesce(F.sum(F.col("size") - F.size("known")).over(better), F.lit(0)))
 
-    reach = F.least(F.col("size"), F.col("known") + k)
-    taken = open_shelves.where(F.col("before") < k).select(user, "shelf", "score", F.explode(F.sequence(F.lit(1), reach.cast("int"))).alias("place"))
-    candidates = taken.join(placed.drop("tags"), ["shelf", "place"]).join(rated, [user, item], "left_anti")
+    reach = F.least(F.col("size"), F.size("known") + k).cast("int")
+    unrated = F.array_except(F.sequence(F.lit(1), reach), "known")
+    taken = open_shelves.where(F.col("before") < k).select(user, "shelf", "score", F.explode(unrated).alias("place"))
+    candidates = taken.join(placed.drop("tags"), ["shelf", "place"])
     rank = F.row_number().over(Window.partitionBy(user).orderBy(F.desc("score"), F.desc("popular"), item))
     return candidates.withColumn("rank", rank).where(F.col("rank") <= k).select(user, "rank", item, "score")
 

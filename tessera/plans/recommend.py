@@ -150,6 +150,8 @@ def recommend_titles(spark: SparkSession, base_dir: str, k: int = 10) -> DataFra
     profile = spark.read.parquet(f"{path}/profile")
     popular = ratings.groupBy("movie_id").agg(F.count(F.lit(1)).alias("n"))
     titles = movies.join(popular, "movie_id", "left").select("movie_id", "tags", F.coalesce("n", F.lit(0)).alias("popular"))
+    write_parquet(titles, f"{path}/titles")
+    titles = spark.read.parquet(f"{path}/titles")
     best = rec.best_titles(profile, titles.where(F.size("tags") > 0), ratings.select("user_id", "movie_id").distinct(), k)
     named = best.join(movies.select("movie_id", strip_space("title").alias("title")), "movie_id")
     write_parquet(named.select("user_id", "rank", "movie_id", "title", "score"), f"{path}/recommendations")

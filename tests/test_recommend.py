@@ -54,6 +54,32 @@ def test_best_titles_equals_scoring_every_pair(spark):
     assert sorted(map(tuple, found)) == expected
 
 
+def test_rated_titles_are_read_once(spark):
+    """Each shelf brings the places that its user has rated, so nothing is looked up among the ratings again."""
+    found = best_titles(
+        spark.createDataFrame([(u, "a", 3.0) for u in range(7)], "user_id long, tag string, score double"),
+        spark.createDataFrame([(i, ["a"], 0) for i in range(80)], "movie_id long, tags array<string>, popular long"),
+        spark.range(0, 77).selectExpr("id % 7 AS user_id", "id AS movie_id"),
+        2,
+    )
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("Range (0, 77") == 1
+    assert {(r.user_id, r.rank): r.movie_id for r in found.where("user_id < 2").collect()} == {(0, 1): 1, (0, 2): 2, (1, 1): 0, (1, 2): 2}
+
+
+def test_titles_listed_twice_and_users_without_id(spark):
+    """Made-up rows: a repeated title is offered twice or, once rated, not at all; a null user has rated nothing."""
+    titles = [(1, ["a"], 5), (1, ["a"], 5), (2, ["a"], 3), (2, ["a"], 3), (3, ["a", "b"], 9), (4, ["b"], 0)]
+    found = best_titles(
+        spark.createDataFrame([(7, "a", 4.0), (None, "a", 2.0)], "user_id long, tag string, score double"),
+        spark.createDataFrame(titles, "movie_id long, tags array<string>, popular long"),
+        spark.createDataFrame([(7, 1), (None, 3)], "user_id long, movie_id long"),
+        3,
+    ).collect()
+    assert sorted((r.user_id or 0, r["rank"], r.movie_id, r.score) for r in found) == [
+        (0, 1, 3, 2.0), (0, 2, 1, 2.0), (0, 3, 1, 2.0), (7, 1, 3, 4.0), (7, 2, 2, 4.0), (7, 3, 2, 4.0)
+    ]
+
+
 def test_users_keep_few_of_many_shelves(spark, monkeypatch):
     """Made-up users and shelves, compared in several groups: no row for every pair of them."""
     monkeypatch.setattr(operators, "USERS_AT_ONCE", 7)
