predictor_cross_validation: take fold errors from sums, read ratings once

Symptom: predictor_cross_validation shuffled many times what it reads.
Evidence: The plan removed repeated ratings and picked the latest ones twice over, sent every rating with a 32-character hash, and then joined all ratings with the means of their fold, user and title.
Fix: Each fold's squared error follows from the count, sum and sum of squares per user or title, so ratings meet no means row by row. The current ratings are written once, and rows are dealt out before they get their hashes. The latest rating per pair travels once instead of twice. The two broadcast tables have at most one row per fold and 65,536 rows.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 544 -> 397 s, shuffle 1.51 -> 0.62 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.22 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 2092 -> 1204 s, shuffle 9.33 -> 3.78 GB, spill 0.00 -> 0.00 GB, read 2.27 -> 1.52 GB, longest task 19 -> 18 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 547 -> 384 s, shuffle 1.27 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.20 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -229,14 +229,26 @@ def left_out_means(rows: DataFrame, fold: str, by: str | None = None, rating: st
     """Mean rating outside each fold, in all or per value of ``by``, for every fold with rows.
 
     Taken from sums per fold, so all folds are trained in one pass.  Null where the
-    other folds hold no rating.
+    other folds hold no rating.  With it come the number, sum and sum of squares of the
+    fold's own ratings (``ratings``, ``total``, ``squares``).
     """
     keys = [by] if by else []
-    sums = rows.groupBy(*keys, fold).agg(F.sum(rating).alias("s"), F.count(rating).alias("n"))
+    value = F.col(rating)
+    sums = rows.groupBy(*keys, fold).agg(
+        F.count(value).alias("ratings"), F.sum(value).alias("total"), F.sum(value * value).alias("squares")
+    )
     # One row per fold in each window.
     whole = Window.partitionBy(*keys) if by else Window.partitionBy(F.lit(0))
-    others = F.sum("n").over(whole) - F.col("n")
-    return sums.select(*keys, fold, F.when(others > 0, F.try_divide(F.sum("s").over(whole) - F.col("s"), others)).alias("mean"))
+    others = F.sum("ratings").over(whole) - F.col("ratings")
+    mean = F.when(others > 0, F.try_divide(F.sum("total").over(whole) - F.col("total"), others)).alias("mean")
+    return sums.select(*keys, fold, mean, "ratings", "total", "squares")
+
+
+def squared_error_of(prediction: Column) -> Column:
+    """Summed squared error of one prediction for all ratings behind ``ratings``, ``total`` and ``squares``."""
+    # Their spread around their own mean, and how far that mean is off.
+    own = F.col("total") / F.col("ratings")
+    return F.col("squares") - F.col("total") * own + F.col("ratings") * F.pow(own - prediction, 2)
 
 
 def squared_error_summary(df: DataFrame, actual: str, predictions: dict[str, Column],

@@ -43,12 +43,15 @@ def _with_hash_rank(df: DataFrame, seed: int, keys: list[str]) -> tuple[DataFram
     earlier ranges and its place in its own range, so no task sorts more than one of
     65,536 ranges.
     """
-    hashed = df.withColumn("__hash", seeded_md5(seed, *keys)).withColumn("__range", F.substring("__hash", 1, 4))
+    digest = seeded_md5(seed, *keys)
+    first = F.substring(digest, 1, 4)
     earlier = Window.orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
-    sizes = hashed.groupBy("__range").agg(F.count(F.lit(1)).alias("__size"))
+    sizes = df.groupBy(first.alias("__range")).agg(F.count(F.lit(1)).alias("__size"))
     starts = sizes.select("__range", F.coalesce(F.sum("__size").over(earlier), F.lit(0)).alias("__start"))
+    # Rows are dealt out before they get their hashes, which are longer than most rows and hardly compress.
+    hashed = df.repartition(first).withColumns({"__hash": digest, "__range": first})
     place = F.row_number().over(Window.partitionBy("__range").orderBy("__hash"))
-    ranked = hashed.join(starts, "__range").withColumn("__rank", F.col("__start") + place - 1)
+    ranked = hashed.join(F.broadcast(starts), "__range").withColumn("__rank", F.col("__start") + place - 1)
     return ranked.drop("__hash", "__range", "__start"), sizes.select(F.sum("__size")).scalar()
 
 

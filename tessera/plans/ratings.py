@@ -104,9 +104,8 @@ def newest_ratings(spark: SparkSession, base_dir: str, n: int = 5) -> DataFrame:
 
 def latest_per_pair(events: DataFrame) -> DataFrame:
     """Latest event per (user, title), the highest rating breaking a time tie, and the event count."""
-    order = F.struct(F.col("rated_at"), F.col("rating"))
     return events.groupBy("user_id", "movie_id").agg(
-        F.max_by(F.struct("rating", "rated_at"), order).alias("latest"),
+        F.max(F.struct("rated_at", "rating")).alias("latest"),
         F.count(F.lit(1)).alias("events"),
     ).select("user_id", "movie_id", "latest.rating", "latest.rated_at", "events")
 

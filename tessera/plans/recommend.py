@@ -18,7 +18,7 @@ from tessera.operators.sampling import exact_folds, seeded_split
 from tessera.plans.movies import movie_tags, with_tags
 from tessera.plans.ratings import EVENTS_CTE, latest_per_pair, rating_events
 from tessera.session import run_dir
-from tessera.sources.tables import read_table, write_parquet
+from tessera.sources.tables import read_table, snapshot, write_parquet
 
 SPLIT_SEED = 33
 TEST_FRACTION = 0.1
@@ -181,21 +181,21 @@ def predictor_cross_validation(spark: SparkSession, base_dir: str, folds: int =
 
     Writes every rating with its fold.  Each fold is predicted from all others.
     """
-    path = f"{run_dir(spark, 'cross_validation')}/folds"
-    current = latest_per_pair(rating_events(spark, base_dir)).select("user_id", "movie_id", "rating")
-    write_parquet(exact_folds(current, SPLIT_SEED, ["user_id", "movie_id"], folds), path)
-    rows = spark.read.parquet(path)
-    means = rows.join(rec.left_out_means(rows, "fold").withColumnRenamed("mean", "overall"), "fold")
-    for key, name in (("user_id", "of_user"), ("movie_id", "of_item")):
-        means = means.join(rec.left_out_means(rows, "fold", key).withColumnRenamed("mean", name), ["fold", key])
-    predictors = {
-        "global_mean": F.col("overall"),
-        "user_mean": F.coalesce("of_user", "overall"),
-        "item_mean": F.coalesce("of_item", "overall"),
-    }
-    entries = [F.struct(F.lit(name).alias("predictor"), F.pow(F.col("rating") - p, 2).alias("error")) for name, p in predictors.items()]
-    return means.select("fold", F.inline(F.array(*entries))).groupBy("fold", "predictor").agg(
-        F.count(F.lit(1)).alias("test_rows"), F.sqrt(F.avg("error")).alias("rmse")
+    path = run_dir(spark, "cross_validation")
+    # Dealing out the folds reads the ratings several times.
+    current = snapshot(latest_per_pair(rating_events(spark, base_dir)).select("user_id", "movie_id", "rating"), f"{path}/current")
+    write_parquet(exact_folds(current, SPLIT_SEED, ["user_id", "movie_id"], folds), f"{path}/folds")
+    rows = spark.read.parquet(f"{path}/folds")
+    overall = rec.left_out_means(rows, "fold")
+    means = overall.withColumn("predictor", F.lit("global_mean"))
+    for key, name in (("user_id", "user_mean"), ("movie_id", "item_mean")):
+        of_key = rec.left_out_means(rows, "fold", key).drop(key)
+        means = means.unionByName(of_key.withColumn("predictor", F.lit(name)))
+    # One row per fold, so it stays small.
+    means = means.join(F.broadcast(overall.select("fold", F.col("mean").alias("overall"))), "fold")
+    error = rec.squared_error_of(F.coalesce("mean", "overall"))
+    return means.groupBy("fold", "predictor").agg(
+        F.sum("ratings").alias("test_rows"), F.sqrt(F.sum(error) / F.sum("ratings")).alias("rmse")
     )
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import os
 import random
 
 import numpy as np
@@ -30,6 +31,41 @@ def test_exact_folds_of_repeated_rows_differ_by_one(spark):
     assert len(sizes) == 7 and sum(sizes) == 100 and sizes[-1] - sizes[0] == 1
 
 
+def test_fold_errors_follow_from_sums(spark, sf0001):
+    """No rating meets a mean row by row, and the errors are those of doing so."""
+    found = recommend.predictor_cross_validation(spark, sf0001)
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join ") == 1
+    folder = os.path.dirname(found.inputFiles()[0])
+    rows = spark.read.parquet(folder).toPandas()
+    errors = {(r.fold, r.predictor): (r.test_rows, r.rmse) for r in found.collect()}
+    assert len(errors) == 3 * rows.fold.nunique()
+    for fold, test in rows.groupby("fold"):
+        train = rows[rows.fold != fold]
+        overall = train.rating.mean()
+        for name, predicted in (
+            ("global_mean", overall),
+            ("user_mean", test.user_id.map(train.groupby("user_id").rating.mean()).fillna(overall)),
+            ("item_mean", test.movie_id.map(train.groupby("movie_id").rating.mean()).fillna(overall)),
+        ):
+            assert errors[fold, name] == (len(test), pytest.approx(((test.rating - predicted) ** 2).mean() ** 0.5, rel=1e-12))
+
+
+def test_errors_are_exact_for_equal_ratings_and_null_without_training(spark):
+    rows = spark.createDataFrame([(0, 1, 3.5), (0, 2, 3.5), (1, 1, 3.5), (1, 1, 3.5)], "fold int, user_id long, rating double")
+    error = operators.squared_error_of(F.col("mean"))
+    found = operators.left_out_means(rows, "fold", "user_id").select("fold", "user_id", "ratings", error.alias("error")).collect()
+    assert sorted(map(tuple, found)) == [(0, 1, 1, 0.0), (0, 2, 1, None), (1, 1, 2, 0.0)]
+
+
+def test_rows_are_dealt_out_without_their_hashes(spark):
+    """Ranking by hash has one exchange of the rows, which carries their own columns only."""
+    plan = exact_folds(spark.range(50), 5, ["id"], 7)._jdf.queryExecution().executedPlan().toString()
+    dealt = [line for line in plan.split("\n") if "Exchange hashpartitioning(substring(md5(" in line]
+    window = plan[:plan.index("Exchange hashpartitioning(substring(md5(")]
+    assert dealt and "Exchange hashpartitioning(__range" not in window
+
+
 def test_best_titles_equals_scoring_every_pair(spark):
     rng = random.Random(8)
     tags = "abcde"
