@@ -83,6 +83,7 @@ def distinct_totals(stream: DataFrame, group: str, member: str, row: list[str],
     Every row also stands for its member, with nothing else: whichever comes first is
     counted, and repeats of either are dropped, however far apart they arrive.
     """
+    row = [c for c in row if c != member]  # It stands in each row already.
     alone = [F.lit(None).cast(stream.schema[c].dataType).alias(c) for c in row]
     both = F.array(F.struct(F.lit(False).alias("__alone"), *row), F.struct(F.lit(True).alias("__alone"), *alone))
     once = stream.select(group, F.col(member).alias("__member"), F.inline(both)).dropDuplicates()

@@ -67,6 +67,16 @@ def test_user_rating_means_skip_invalid_and_repeats(spark, source, scratch_dir):
         assert r.ratings == row.n and abs(r.mean_rating - row.m) < 1e-9 and r.last_rated_epoch == row["last"]
 
 
+def test_distinct_totals_keep_each_member_once(spark):
+    """Made-up visits with repeats and nulls; a row that is told apart names its visitor once."""
+    rows = [("d", "a", "1", "x"), ("d", "a", "1", "x"), ("d", "a", "1", None), ("d", None, "1", "x"), ("d", None, None, None), ("e", "a", "1", "x")]
+    visits = spark.createDataFrame(rows, "day string, visitor string, time string, name string")
+    totals = jobs.distinct_totals(visits, "day", "visitor", ["visitor", "time", "name"], "visitors", "visits")
+    assert _as_set(totals) == [("d", 2, 4), ("e", 1, 1)]
+    told_apart = [line for line in totals._jdf.queryExecution().analyzed().toString().split("\n") if "Deduplicate" in line]
+    assert len(told_apart) == 1 and "visitor#" not in told_apart[0] and "__member#" in told_apart[0]
+
+
 def test_many_runs_with_repeats_and_very_late_rows(spark, source, scratch_dir):
     raw = pd.read_parquet(f"{source}/web_event_params.parquet")
     table = f"{scratch_dir}/web_event_params.parquet"
